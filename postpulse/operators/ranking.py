@@ -29,6 +29,16 @@ def top_n(
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
+def top_n_global(df: DataFrame, order: list[Column], n: int, rank_col: str = "rank") -> DataFrame:
+    """The first ``n`` rows of the whole frame by ``order``, ranked 1..n.
+
+    ``orderBy().limit()`` runs as a take-ordered: every partition keeps its first n
+    and only those are merged, so the rank pass sees at most n rows.
+    """
+    head = df.orderBy(*order).limit(n)
+    return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+
+
 def top_n_arrays(
     df: DataFrame,
     group_cols: list[str],
