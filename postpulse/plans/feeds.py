@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions import text as tx
 from postpulse.functions import time as tm
-from postpulse.operators import ranking, running, windows
+from postpulse.operators import ranking, running, sketches, windows
 from postpulse.sources import tables
 
 # Window, hop and top-N settings of the dashboard feeds.
@@ -174,3 +174,24 @@ def windowed_user_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def windowed_language_counts(spark: SparkSession, folder: str) -> DataFrame:
     return windowed_language_counts_rows(tables.read_posts(spark, folder))
+
+
+# ----------------------------------------------------------------------------- estimated top-N
+
+
+def top_hashtags_approx_rows(posts: DataFrame, size=HASHTAG_WINDOW, hop=HASHTAG_HOP, n=HASHTAG_TOP,
+                             max_tracked: int = sketches.DEFAULT_MAX_TRACKED) -> DataFrame:
+    return sketches.approx_top_n(hashtag_rows(posts), "hashtag", size, hop, n, max_tracked)
+
+
+def top_users_approx_rows(posts: DataFrame, size=USER_WINDOW, hop=USER_HOP, n=USER_TOP,
+                          max_tracked: int = sketches.DEFAULT_MAX_TRACKED) -> DataFrame:
+    return sketches.approx_top_n(user_rows(posts), "user_name", size, hop, n, max_tracked)
+
+
+def top_hashtags_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return top_hashtags_approx_rows(tables.read_posts(spark, folder))
+
+
+def top_users_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return top_users_approx_rows(tables.read_posts(spark, folder))
