@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse import session as ps
+from postpulse.operators import classifier as clf
 from postpulse.operators import sentiment as sn
 from postpulse.sources import tables
 
@@ -63,3 +65,45 @@ def lexicon_sentiment_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentiment_counts_lexicon(spark: SparkSession, folder: str) -> DataFrame:
     return sentiment_counts_lexicon_rows(tables.read_posts(spark, folder), tables.read_sentiment_lexicon(spark, folder))
+
+
+# ----------------------------------------------------------------------------- learned scorer
+
+
+def is_held_out() -> F.Column:
+    """Samples kept out of training to measure the classifier."""
+    return F.col("sample_id") % 5 == 0
+
+
+def train_sentiment_model(train: DataFrame, model_path: str):
+    """Fit the classifier on the non-held-out samples and save it to ``model_path``."""
+    model = clf.fit(train.where(~is_held_out()))
+    clf.save(model, model_path)
+    return model
+
+
+def sentiment_model_train_rows(train: DataFrame, model_path: str) -> DataFrame:
+    """Train, save, and return (sample_id, polarity, predicted) for held-out samples."""
+    model = train_sentiment_model(train, model_path)
+    held = train.where(is_held_out() & F.col("text").isNotNull())
+    return clf.predict(model, held).select("sample_id", F.col("polarity").cast("int").alias("polarity"), "predicted")
+
+
+def sentiment_counts_learned_rows(posts: DataFrame, model_path: str, size=SENTIMENT_WINDOW) -> DataFrame:
+    """Per 10 s window, English rows predicted negative (class 0) and positive (otherwise)."""
+    english = sn.english_rows(posts).select("event_time", "text")
+    labelled = clf.predict(clf.load(model_path), english).withColumn(
+        "label", F.when(F.col("predicted") == 0, F.lit("negative")).otherwise(F.lit("positive"))
+    )
+    return sn.class_tally(labelled, size)
+
+
+def sentiment_model_train(spark: SparkSession, folder: str) -> DataFrame:
+    path = ps.scratch_path(spark, "sentiment-model")
+    return sentiment_model_train_rows(tables.read_sentiment_train(spark, folder), path)
+
+
+def sentiment_counts_learned(spark: SparkSession, folder: str) -> DataFrame:
+    path = ps.scratch_path(spark, "sentiment-model")
+    train_sentiment_model(tables.read_sentiment_train(spark, folder), path)
+    return sentiment_counts_learned_rows(tables.read_posts(spark, folder), path)

@@ -74,3 +74,28 @@ def test_large_lexicon_path_matches_inline(spark, monkeypatch):
     monkeypatch.setattr(sn, "INLINE_LEXICON_WORDS", 0)
     joined = sorted(tuple(r) for r in sn.score_with_lexicon(texts, lex).collect())
     assert inline == joined
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_learned_scorer_quality_on_held_out_samples(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    out = sentiment.sentiment_model_train(spark, path).toPandas()
+    train = duck(path).execute(
+        "SELECT sample_id, polarity FROM sentiment_train WHERE text IS NOT NULL").df()
+    held = train[train.sample_id % 5 == 0]
+    assert sorted(out.sample_id) == sorted(held.sample_id)
+    assert set(out.predicted) <= {0, 2, 4}
+    if len(train) - len(held) >= 400:
+        assert (out.predicted == out.polarity).mean() >= 0.62
+        neg = out[out.polarity == 0]
+        assert (neg.predicted == 0).mean() >= 0.60
+
+
+def test_learned_counts_cover_every_english_row(spark, sf001):
+    got = sentiment.sentiment_counts_learned(spark, sf001).toPandas()
+    expected = duck(sf001).execute(
+        "SELECT (epoch_ms(event_time) // 10000 + 1) * 10000 AS window_end, count(*) AS n "
+        "FROM posts WHERE lang = 'en' AND text IS NOT NULL GROUP BY 1").df()
+    merged = got.merge(expected, on="window_end", how="outer")
+    assert len(merged) == len(got) == len(expected)
+    assert ((merged.positive + merged.negative) == merged.n).all()
