@@ -121,9 +121,10 @@ def top_languages_rows(posts: DataFrame, size=LANG_WINDOW, hop=LANG_HOP, n=LANG_
     return _top(windowed_language_counts_rows(posts, size, hop), "lang", n)
 
 
-def geo_posts_rows(posts: DataFrame) -> DataFrame:
-    """One map marker per geotagged row; coordinates as Java prints doubles."""
+def geo_markers(posts: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """One map marker per geotagged row (repeats kept); coordinates as Java prints doubles."""
     return posts.where(F.col("geo").isNotNull()).select(
+        *(keep or []),
         "id",
         tx.java_double_text(F.col("geo.lat")).alias("lat"),
         tx.java_double_text(F.col("geo.lng")).alias("lng"),
@@ -133,6 +134,10 @@ def geo_posts_rows(posts: DataFrame) -> DataFrame:
     )
 
 
+def geo_posts_rows(posts: DataFrame) -> DataFrame:
+    return geo_markers(posts)
+
+
 # ----------------------------------------------------------------------------- (spark, folder)
 
 

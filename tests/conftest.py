@@ -41,8 +41,7 @@ def spark():
     )
     s.sparkContext.setLogLevel("ERROR")
     ps.configure(s)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
+    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
         s.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield s
     s.stop()
