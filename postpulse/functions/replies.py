@@ -10,47 +10,51 @@ checked exactly instead of being coerced.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NEGATIVE, POSITIVE = "negative", "positive"
 
 
-def _type(v: Column) -> Column:
-    return F.schema_of_variant(v)
+LAYERS = ["_reply_v1", "_reply_t1", "_reply_v2", "_reply_t2", "_reply_v3", "_reply_t3"]
 
 
-def reply_layers(body: Column) -> dict[str, Column]:
-    """The three JSON layers of a reply body and the type of each."""
-    v1 = F.try_parse_json(body)
-    t1 = F.when(v1.isNotNull(), _type(v1))
-    s1 = F.when(t1 == "STRING", F.variant_get(v1, "$", "string"))
-    v2 = F.try_parse_json(s1)
-    t2 = F.when(v2.isNotNull(), _type(v2))
-    s2 = F.when(t2 == "STRING", F.variant_get(v2, "$", "string"))
-    v3 = F.try_parse_json(s2)
-    t3 = F.when(v3.isNotNull(), _type(v3))
-    return {"v1": v1, "t1": t1, "v2": v2, "t2": t2, "v3": v3, "t3": t3}
+def with_reply_layers(df: DataFrame, body_col: str = "body") -> DataFrame:
+    """Add the three JSON layers of a reply body and their types, each parsed once.
+
+    Every layer is its own projection, so a parse is computed once per row and
+    shared by the reason, the class and the label.
+    """
+    out = df.withColumn("_reply_v1", F.try_parse_json(F.col(body_col)))
+    out = out.withColumn("_reply_t1", F.schema_of_variant("_reply_v1"))
+    out = out.withColumn(
+        "_reply_v2",
+        F.try_parse_json(F.when(F.col("_reply_t1") == "STRING", F.variant_get("_reply_v1", "$", "string"))),
+    )
+    out = out.withColumn("_reply_t2", F.schema_of_variant("_reply_v2"))
+    out = out.withColumn(
+        "_reply_v3",
+        F.try_parse_json(F.when(F.col("_reply_t2") == "STRING", F.variant_get("_reply_v2", "$", "string"))),
+    )
+    return out.withColumn("_reply_t3", F.schema_of_variant("_reply_v3"))
 
 
 def failure_reason(body: Column) -> Column:
-    """Why a reply gives no label, or null for a usable reply."""
-    L = reply_layers(body)
+    """Why a reply gives no label, or null for a usable reply (needs ``with_reply_layers``)."""
     return (
         F.when(body.isNull() | (body == ""), F.lit("no_body"))
-        .when(L["v1"].isNull(), F.lit("not_json"))
-        .when(L["t1"] != "STRING", F.lit("not_string"))
-        .when(L["v2"].isNull() | (L["t2"] != "STRING"), F.lit("single_encoded"))
-        .when(L["v3"].isNull() | ~L["t3"].startswith("ARRAY"), F.lit("not_array"))
+        .when(F.col("_reply_v1").isNull(), F.lit("not_json"))
+        .when(F.col("_reply_t1") != "STRING", F.lit("not_string"))
+        .when(F.col("_reply_v2").isNull() | (F.col("_reply_t2") != "STRING"), F.lit("single_encoded"))
+        .when(F.col("_reply_v3").isNull() | ~F.col("_reply_t3").startswith("ARRAY"), F.lit("not_array"))
     )
 
 
-def reply_class(body: Column) -> Column:
+def reply_class() -> Column:
     """The first array element when it is an integer that fits an INT, else null."""
-    L = reply_layers(body)
-    first = F.try_variant_get(L["v3"], "$[0]", "variant")
+    first = F.try_variant_get("_reply_v3", "$[0]", "variant")
     is_int = F.schema_of_variant(first).isin("BIGINT", "INT", "SMALLINT", "TINYINT")
-    return F.when(is_int, F.try_variant_get(L["v3"], "$[0]", "int"))
+    return F.when(is_int, F.try_variant_get("_reply_v3", "$[0]", "int"))
 
 
 def class_label(cls: Column) -> Column:

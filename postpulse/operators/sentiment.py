@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import replies as rp
+from postpulse.functions import rows
 from postpulse.functions import text as tx
 
 ENGLISH = "en"
@@ -23,28 +24,29 @@ def english_rows(posts: DataFrame) -> DataFrame:
 def reply_labels(replies: DataFrame) -> DataFrame:
     """One row per post_id: its earliest usable reply (by requested_at, reply_id),
     class and label; nulls when the post has no usable reply."""
-    usable = rp.failure_reason(F.col("body")).isNull()
-    cls = rp.reply_class(F.col("body"))
-    pick = F.when(
-        usable,
-        F.struct(
-            F.col("requested_at"), F.col("reply_id"), cls.alias("class"), rp.class_label(cls).alias("label")
-        ),
+    layered = rp.with_reply_layers(replies.select("post_id", "reply_id", "requested_at", "body"))
+    decoded = layered.select(
+        "post_id",
+        "reply_id",
+        "requested_at",
+        rp.failure_reason(F.col("body")).isNull().alias("usable"),
+        rp.reply_class().alias("class"),
     )
-    best = replies.groupBy("post_id").agg(F.min(pick).alias("b"))
+    pick = F.when(F.col("usable"), F.struct("requested_at", "reply_id", "class"))
+    best = decoded.groupBy("post_id").agg(F.min(pick).alias("b"))
     return best.select(
         "post_id",
         F.col("b.reply_id").alias("reply_id"),
         F.col("b.class").alias("class"),
-        F.col("b.label").alias("label"),
+        F.when(F.col("b").isNotNull(), rp.class_label(F.col("b.class"))).alias("label"),
     )
 
 
 def reply_failures(replies: DataFrame) -> DataFrame:
+    layered = rp.with_reply_layers(replies)
     reason = rp.failure_reason(F.col("body"))
-    return replies.select("reply_id", "post_id", "status_code", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+    checked = rows.fence(layered.select("reply_id", "post_id", "status_code", reason.alias("reason")))
+    return checked.where(F.col("reason").isNotNull())
 
 
 def lexicon_words(lexicon: DataFrame) -> DataFrame:

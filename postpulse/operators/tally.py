@@ -19,8 +19,12 @@ Plan, designed so that no group of raw rows is bounded only by the data size:
 3. Roots that never mix are additive: they are summed per (author, pane) before the
    pane rows are expanded to the windows that contain them.
 4. Mixed roots are expanded per (author, root, pane) and reduced per window with
-   plain aggregates: the window's first pane and first pane holding an original give
-   e = prefix(first original pane) - prefix(first pane) + early(first original pane).
+   plain long aggregates.  With prefix(p) the retweets of the root before pane p,
+   prefix is non-decreasing in p, and so is prefix(p) + early(p) over the panes
+   holding an original; hence
+   e = min(prefix + early over panes with an original) - min(prefix),
+   and every per-window aggregate has a fixed-width buffer (hash aggregation,
+   no sort-based fallback).
 5. Both paths are summed per (window, author).
 """
 
@@ -143,16 +147,14 @@ def retweet_tally(
     per_root_aggs = [F.sum("o").alias("o_w"), F.sum("r").alias("r_w")]
     if ordered:
         per_root_aggs += [
-            F.min(F.struct(F.col("pane"), F.col("r_before"))).alias("first"),
-            F.min(F.when(F.col("o") > 0, F.struct(F.col("pane"), F.col("r_before"), F.col("early")))).alias(
-                "star"
-            ),
+            F.min("r_before").alias("first_before"),
+            F.min(F.when(F.col("o") > 0, F.col("r_before") + F.col("early"))).alias("tweets_before_first"),
         ]
     per_root_aggs += [F.max(c).alias(c) for c in last_cols]
     mixed_w = mixed.groupBy("window_end", *keys, "root").agg(*per_root_aggs)
     if ordered:
-        e_w = F.when(F.col("star").isNull(), F.col("r_w")).otherwise(
-            F.col("star.r_before") - F.col("first.r_before") + F.col("star.early")
+        e_w = F.when(F.col("tweets_before_first").isNull(), F.col("r_w")).otherwise(
+            F.col("tweets_before_first") - F.col("first_before")
         )
         tweets = F.col("o_w") + e_w
     else:

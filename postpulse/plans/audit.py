@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.functions import keys
+from postpulse.functions import keys, rows
 from postpulse.functions import time as tm
 from postpulse.operators import running
 from postpulse.sources import tables
@@ -60,13 +60,12 @@ def record_key_audit_rows(posts: DataFrame) -> DataFrame:
         .when(st == "null_id", F.lit("null_key_id"))
         .otherwise(st)
     )
-    return decoded.select(
-        "kafka_partition",
-        "kafka_offset",
-        "id",
-        F.col("key_decoded.id").alias("key_id"),
-        problem.alias("problem"),
-    ).where(F.col("problem").isNotNull())
+    checked = rows.fence(
+        decoded.select(
+            "kafka_partition", "kafka_offset", "id", F.col("key_decoded.id").alias("key_id"), problem.alias("problem")
+        )
+    )
+    return checked.where(F.col("problem").isNotNull())
 
 
 def stream_time(posts: DataFrame) -> DataFrame:

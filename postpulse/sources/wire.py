@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse import schema as S
+from postpulse.functions import rows
 
 INTEGER = ("BIGINT",)
 NUMBER = ("BIGINT", "DOUBLE", "FLOAT")
@@ -54,49 +55,54 @@ def _user_ok(u: Column) -> Column:
     )
 
 
-def _hashtags_ok(v: Column) -> Column:
-    h = _get(v, "$.HashtagEntities")
-    elems = F.try_variant_get(h, "$", "array<variant>")
-    each = F.forall(
-        elems, lambda e: _absent(e) | (_is_object(e) & _leaf_ok(_get(e, "$.Text"), STRING))
-    )
-    return _absent(h) | (elems.isNotNull() & each)
+# Sub-documents extracted once per record into their own columns.
+_PARTS = {
+    "_w_id": "$.Id",
+    "_w_user": "$.User",
+    "_w_rs": "$.RetweetedStatus",
+    "_w_geo": "$.GeoLocation",
+    "_w_tags": "$.HashtagEntities",
+}
 
 
-def _fields_ok(v: Column) -> Column:
-    rs = _get(v, "$.RetweetedStatus")
-    geo = _get(v, "$.GeoLocation")
-    return (
+def with_parsed_value(wire: DataFrame, value_col: str = "value") -> DataFrame:
+    """Add ``_status`` (the parsed JSON as VARIANT), its sub-documents and ``reason``
+    (null when the record decodes).  Each parse and extraction is its own projection,
+    so it runs once per record."""
+    value = F.col(value_col)
+    out = wire.withColumn("_w_text", F.when(F.is_valid_utf8(value), value.cast("string")))
+    is_object = F.regexp_like(F.col("_w_text"), F.lit(r"^[ \t\r\n]*\{"))
+    out = out.withColumn("_status", F.when(is_object, F.try_parse_json(F.col("_w_text"))))
+    out = out.withColumns({name: _get(F.col("_status"), path) for name, path in _PARTS.items()})
+    out = out.withColumns(
+        {
+            "_w_rs_user": _get(F.col("_w_rs"), "$.User"),
+            "_w_tag_list": F.try_variant_get(F.col("_w_tags"), "$", "array<variant>"),
+        }
+    )
+    tags, tag_list, rs, geo = F.col("_w_tags"), F.col("_w_tag_list"), F.col("_w_rs"), F.col("_w_geo")
+    v, id_ = F.col("_status"), F.col("_w_id")
+    tags_ok = _absent(tags) | (
+        tag_list.isNotNull()
+        & F.forall(tag_list, lambda e: _absent(e) | (_is_object(e) & _leaf_ok(_get(e, "$.Text"), STRING)))
+    )
+    fields_ok = (
         _leaf_ok(_get(v, "$.Text"), STRING)
         & _leaf_ok(_get(v, "$.Lang"), STRING)
         & _leaf_ok(_get(v, "$.Retweet"), BOOLEAN)
-        & _user_ok(_get(v, "$.User"))
-        & (
-            _absent(rs)
-            | (_is_object(rs) & _leaf_ok(_get(rs, "$.Id"), INTEGER) & _user_ok(_get(rs, "$.User")))
-        )
-        & _hashtags_ok(v)
+        & _user_ok(F.col("_w_user"))
+        & (_absent(rs) | (_is_object(rs) & _leaf_ok(_get(rs, "$.Id"), INTEGER) & _user_ok(F.col("_w_rs_user"))))
+        & tags_ok
         & (
             _absent(geo)
             | (_is_object(geo) & _leaf_ok(_get(geo, "$.Latitude"), NUMBER) & _leaf_ok(_get(geo, "$.Longitude"), NUMBER))
         )
     )
-
-
-def with_parsed_value(wire: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``_status`` (the parsed JSON as VARIANT) and ``reason`` (null when it decodes)."""
-    value = F.col(value_col)
-    text = F.when(F.is_valid_utf8(value), value.cast("string"))
-    parsed = F.try_parse_json(text)
-    is_object = F.regexp_like(text, F.lit(r"^[ \t\r\n]*\{"))
-    out = wire.withColumn("_status", F.when(is_object, parsed))
-    v = F.col("_status")
-    id_ = _get(v, "$.Id")
     reason = (
         F.when(value.isNull(), F.lit("null_value"))
         .when(v.isNull(), F.lit("not_json"))
         .when(_absent(id_) | ~_kind(id_).isin(*INTEGER), F.lit("no_id"))
-        .when(~_fields_ok(v), F.lit("bad_type"))
+        .when(~fields_ok, F.lit("bad_type"))
     )
     return out.withColumn("reason", reason)
 
@@ -113,22 +119,20 @@ def _user(u: Column) -> Column:
     )
 
 
-def status_to_post(v: Column) -> dict[str, Column]:
-    """Typed posts columns (all but time, key and offsets) of a decoded status, by name."""
-    rs = _get(v, "$.RetweetedStatus")
-    geo = _get(v, "$.GeoLocation")
-    tags = F.try_variant_get(v, "$.HashtagEntities", "array<variant>")
+def status_to_post() -> dict[str, Column]:
+    """Typed posts columns (all but time, key and offsets) of a parsed status, by name."""
+    v, rs, geo = F.col("_status"), F.col("_w_rs"), F.col("_w_geo")
     return {
-        "id": F.variant_get(v, "$.Id", "bigint"),
+        "id": F.variant_get(F.col("_w_id"), "$", "bigint"),
         "text": F.variant_get(v, "$.Text", "string"),
         "lang": F.variant_get(v, "$.Lang", "string"),
         "is_retweet": F.variant_get(v, "$.Retweet", "boolean"),
-        "user": _user(_get(v, "$.User")),
+        "user": _user(F.col("_w_user")),
         "retweeted": F.when(
             ~_absent(rs),
-            F.struct(F.variant_get(rs, "$.Id", "bigint").alias("id"), _user(_get(rs, "$.User")).alias("user")),
+            F.struct(F.variant_get(rs, "$.Id", "bigint").alias("id"), _user(F.col("_w_rs_user")).alias("user")),
         ),
-        "hashtags": F.transform(tags, lambda e: F.variant_get(e, "$.Text", "string")),
+        "hashtags": F.transform(F.col("_w_tag_list"), lambda e: F.variant_get(e, "$.Text", "string")),
         "geo": F.when(
             ~_absent(geo),
             F.struct(
@@ -139,18 +143,25 @@ def status_to_post(v: Column) -> dict[str, Column]:
     }
 
 
-def decoded_posts(wire: DataFrame) -> DataFrame:
-    """Records that decode, as posts rows (event_time = the record timestamp)."""
-    parsed = with_parsed_value(wire).where(F.col("reason").isNull())
-    cols = status_to_post(F.col("_status"))
+def decode_records(wire: DataFrame) -> DataFrame:
+    """Every record with ``reason`` (null when it decodes), the posts columns (null
+    when it does not) and the raw ``value``; each record is parsed once."""
+    parsed = with_parsed_value(wire)
+    cols = status_to_post()
     cols["event_time"] = F.col("record_ts")
     for copied in ("key", "kafka_partition", "kafka_offset"):
         cols[copied] = F.col(copied)
-    return parsed.select(*[cols[f].cast(S.POSTS[f].dataType).alias(f) for f in S.POSTS.fieldNames()])
+    posts_cols = [cols[f].cast(S.POSTS[f].dataType).alias(f) for f in S.POSTS.fieldNames()]
+    return rows.fence(parsed.select("reason", F.col("value").alias("raw_value"), *posts_cols))
+
+
+def decoded_posts(wire: DataFrame) -> DataFrame:
+    """Records that decode, as posts rows (event_time = the record timestamp)."""
+    return decode_records(wire).where(F.col("reason").isNull()).select(*S.POSTS.fieldNames())
 
 
 def quarantined_records(wire: DataFrame) -> DataFrame:
     """Records that do not decode: kafka_partition, kafka_offset, reason, raw value."""
-    return with_parsed_value(wire).where(F.col("reason").isNotNull()).select(
-        "kafka_partition", "kafka_offset", "reason", "value"
+    return decode_records(wire).where(F.col("reason").isNotNull()).select(
+        "kafka_partition", "kafka_offset", "reason", F.col("raw_value").alias("value")
     )

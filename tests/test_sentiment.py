@@ -46,8 +46,8 @@ BODIES = [
 
 
 def test_reply_decoding(spark):
-    df = spark.createDataFrame([(b,) for b, _, _ in BODIES], "body string")
-    got = df.select(rp.failure_reason(F.col("body")).alias("r"), rp.reply_class(F.col("body")).alias("c")).collect()
+    df = rp.with_reply_layers(spark.createDataFrame([(i, b) for i, (b, _, _) in enumerate(BODIES)], "i int, body string"))
+    got = df.orderBy("i").select(rp.failure_reason(F.col("body")).alias("r"), rp.reply_class().alias("c")).collect()
     for (body, reason, cls), row in zip(BODIES, got):
         assert row["r"] == reason, body
         if reason is None:
