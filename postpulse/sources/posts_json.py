@@ -11,18 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse import schema as S
-
-TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+from postpulse.sources import json_tables
 
 
 def export_posts_json(posts: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    posts.write.mode(mode).option("timestampFormat", TIMESTAMP_FORMAT).json(path)
+    json_tables.export_json(posts, path, mode)
 
 
 def load_posts_json(spark: SparkSession, path: str) -> DataFrame:
-    return (
-        spark.read.schema(S.POSTS)
-        .option("mode", "FAILFAST")
-        .option("timestampFormat", TIMESTAMP_FORMAT)
-        .json(path)
-    )
+    return json_tables.load_json(spark, path, S.POSTS)

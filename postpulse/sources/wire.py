@@ -165,3 +165,13 @@ def quarantined_records(wire: DataFrame) -> DataFrame:
     return decode_records(wire).where(F.col("reason").isNotNull()).select(
         "kafka_partition", "kafka_offset", "reason", F.col("raw_value").alias("value")
     )
+
+
+def decode_registry_avro(raw: DataFrame, writer_schema_json: str, value_col: str = "value") -> DataFrame:
+    """Decode schema-registry framed Avro values (magic byte, 4-byte schema id, body)
+    with a supplied writer schema; adds ``status`` as a struct.  Needs the spark-avro
+    package on the classpath."""
+    from pyspark.sql.avro.functions import from_avro
+
+    body = F.expr(f"substring({value_col}, 6, octet_length({value_col}) - 5)")
+    return raw.withColumn("status", from_avro(body, writer_schema_json, {"mode": "PERMISSIVE"}))
