@@ -200,3 +200,33 @@ def top_hashtags_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_users_approx(spark: SparkSession, folder: str) -> DataFrame:
     return top_users_approx_rows(tables.read_posts(spark, folder))
+
+
+# ----------------------------------------------------------------------------- trends
+
+TREND_WINDOW, TREND_TOP = "10 minutes", 10
+
+
+def trending_hashtags_rows(posts: DataFrame, size=TREND_WINDOW, n=TREND_TOP) -> DataFrame:
+    """Per tumbling window, the n hashtags whose count rose most over the previous window.
+
+    Counts come from the tumbling windowed counts; the previous window's count is
+    joined on (hashtag, window end - size), both sides already aggregated, so a hot
+    hashtag is one row per window.  Only rises (delta > 0) are listed; a hashtag new in
+    the window rises by its whole count.
+    """
+    size_ms = tm.to_ms(size)
+    counts = windows.windowed_counts(hashtag_rows(posts), ["hashtag"], size_ms, size_ms)
+    previous = counts.select(
+        (F.col("window_end") + F.lit(size_ms)).alias("window_end"), "hashtag", F.col("count").alias("previous")
+    )
+    joined = counts.join(previous, ["window_end", "hashtag"], "left").withColumn(
+        "previous", F.coalesce(F.col("previous"), F.lit(0)).cast("long")
+    )
+    rising = joined.withColumn("delta", F.col("count") - F.col("previous")).where(F.col("delta") > 0)
+    ranked = ranking.top_n(rising, ["window_end"], [F.col("delta").desc(), F.col("hashtag").asc()], n)
+    return ranked.select("window_end", F.col("rank").cast("int").alias("rank"), "hashtag", "count", "previous", "delta")
+
+
+def trending_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    return trending_hashtags_rows(tables.read_posts(spark, folder))

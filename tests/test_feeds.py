@@ -16,6 +16,7 @@ CASES = {
     "windowed_language_counts": (feeds.windowed_language_counts, []),
     "windowed_post_counts": (feeds.windowed_post_counts, []),
     "geo_posts": (feeds.geo_posts, []),
+    "trending_hashtags": (feeds.trending_hashtags, []),
 }
 
 
