@@ -7,6 +7,7 @@ system (HDFS, S3, ...), never a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,19 +31,20 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or set with setCheckpointDir).
 
-    Raises if the session names none: the library never falls back to a
-    machine-local folder.
+    On a cluster an unset folder is an error: a machine-local folder is not shared by
+    the executors.  A local-mode session without one gets a fresh temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example an HDFS or object-store path)"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="postpulse-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an HDFS or object-store path)"
-        )
     return root.rstrip("/")
 
 
