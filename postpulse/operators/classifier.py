@@ -53,3 +53,16 @@ def save(model: PipelineModel, path: str) -> None:
 
 def load(path: str) -> PipelineModel:
     return PipelineModel.load(path)
+
+
+def scorer(model_path: str):
+    """A scorer for the live sentiment feed: the saved model's class, labelled
+    negative for 0 and positive otherwise."""
+
+    def score(rows: DataFrame) -> DataFrame:
+        predicted = predict(load(model_path), rows)
+        return predicted.withColumn(
+            "label", F.when(F.col("predicted") == 0, F.lit("negative")).otherwise(F.lit("positive"))
+        )
+
+    return score

@@ -60,3 +60,12 @@ def score_remotely(df: DataFrame, client: Client, text_col: str = "text") -> Dat
     cls = F.when(usable, rp.reply_class())
     scored = layered.withColumn("class", cls).withColumn("label", F.when(usable, rp.class_label(F.col("class"))))
     return scored.drop(*rp.LAYERS)
+
+
+def scorer(client: Client, text_col: str = "text"):
+    """A scorer for the live sentiment feed: one remote call per English post."""
+
+    def score(rows: DataFrame) -> DataFrame:
+        return score_remotely(rows, client, text_col)
+
+    return score

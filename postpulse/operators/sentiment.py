@@ -122,3 +122,12 @@ def class_tally(labelled: DataFrame, size="10 seconds", label_col: str = "label"
         F.count_if(F.col(label_col) == rp.POSITIVE).alias("positive"),
         F.count_if(F.col(label_col) == rp.NEGATIVE).alias("negative"),
     )
+
+
+def lexicon_scorer(lexicon: DataFrame, text_col: str = "text"):
+    """A scorer for the live sentiment feed: word-list labels added row by row."""
+
+    def score(rows: DataFrame) -> DataFrame:
+        return score_with_lexicon(rows, lexicon, text_col)
+
+    return score

@@ -193,16 +193,24 @@ def influence_messages(posts: DataFrame, **_) -> DataFrame:
 # ----------------------------------------------------------------------------- sentiment
 
 
-def sentiment_typed(posts: DataFrame, replies: DataFrame | None = None, **_) -> DataFrame:
-    """Labels come from the scorer's recorded replies (a batch table joined to the stream)."""
-    if replies is None:
-        raise ValueError("the sentiment feed needs the scorer replies")
-    labelled = sp.label_posts_with_replies(posts, replies)
+def sentiment_typed(posts: DataFrame, replies: DataFrame | None = None, scorer=None, **_) -> DataFrame:
+    """Positive/negative English rows per window.
+
+    Labels come from ``scorer`` (a function adding ``label`` to English rows: the word
+    list, the trained model or a remote client, all applied row by row with no join)
+    or, without one, from the scorer's recorded ``replies`` joined on post id.
+    """
+    if scorer is not None:
+        labelled = scorer(sentiment.english_rows(posts).select("id", "event_time", "text"))
+    elif replies is not None:
+        labelled = sp.label_posts_with_replies(posts, replies)
+    else:
+        raise ValueError("the sentiment feed needs a scorer or the recorded scorer replies")
     return sentiment.class_tally(labelled, sp.SENTIMENT_WINDOW).select("window_end", "positive", "negative")
 
 
-def sentiment_messages(posts: DataFrame, replies: DataFrame | None = None, **_) -> DataFrame:
-    return M.sentiment_messages(sentiment_typed(posts, replies), tm.to_ms(sp.SENTIMENT_WINDOW))
+def sentiment_messages(posts: DataFrame, replies: DataFrame | None = None, scorer=None, **_) -> DataFrame:
+    return M.sentiment_messages(sentiment_typed(posts, replies, scorer), tm.to_ms(sp.SENTIMENT_WINDOW))
 
 
 # ----------------------------------------------------------------------------- locations

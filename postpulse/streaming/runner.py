@@ -48,18 +48,20 @@ def start_dashboard(
     trigger: dict | None = None,
     sink: str = "parquet",
     sink_options: dict | None = None,
+    scorer=None,
 ) -> dict[str, StreamingQuery]:
     """Start the chosen feeds (all by default) writing (label, key, value) messages.
 
     ``output`` is a folder for file sinks (one subfolder per feed) or ignored for
-    ``sink='kafka'``, where ``sink_options`` carries the broker and topic.
+    ``sink='kafka'``, where ``sink_options`` carries the broker and topic.  The
+    sentiment feed labels posts with ``scorer`` when given, else with ``replies``.
     """
     _prepare(posts.sparkSession)
     trigger = trigger or {"processingTime": "1 second"}
     started = {}
     for label in labels or list(FEEDS):
         feed = FEEDS[label]
-        msgs = feed.messages(_watermarked(posts, feed), replies=replies)
+        msgs = feed.messages(_watermarked(posts, feed), replies=replies, scorer=scorer)
         opts = dict(sink_options or {})
         if sink == "kafka":
             msgs = msgs.select("key", "value")
@@ -77,6 +79,7 @@ def start_typed_tables(
     replies: DataFrame | None = None,
     trigger: dict | None = None,
     sink: str = "parquet",
+    scorer=None,
 ) -> dict[str, StreamingQuery]:
     """Start the chosen feeds (all by default) appending typed rows to ``output/<query>``."""
     _prepare(posts.sparkSession)
@@ -84,7 +87,7 @@ def start_typed_tables(
     started = {}
     for query in queries or list(BY_QUERY):
         feed = BY_QUERY[query]
-        rows = feed.typed(_watermarked(posts, feed), replies=replies)
+        rows = feed.typed(_watermarked(posts, feed), replies=replies, scorer=scorer)
         started[query] = _writer(
             rows, f"table-{query}", f"{checkpoint_root}/{query}", trigger, sink, {"path": f"{output}/{query}"}
         ).start()
@@ -138,9 +141,10 @@ def read_dashboard(spark: SparkSession, output: str, labels: list[str] | None =
     return out
 
 
-def batch_dashboard(posts: DataFrame, labels: list[str] | None = None, replies: DataFrame | None = None) -> DataFrame:
+def batch_dashboard(posts: DataFrame, labels: list[str] | None = None, replies: DataFrame | None = None,
+                    scorer=None) -> DataFrame:
     """Messages of the chosen feeds over a batch of history; every window counts as closed."""
-    frames = [FEEDS[label].messages(posts, replies=replies) for label in labels or list(FEEDS)]
+    frames = [FEEDS[label].messages(posts, replies=replies, scorer=scorer) for label in labels or list(FEEDS)]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

@@ -131,3 +131,25 @@ def test_feed_stream_equals_batch_on_ordered_input(spark, sf0001, label):
 
     got = runner.read_dashboard(spark, f"{out}/m", [label]).collect()
     assert norm(got) == norm(runner.batch_dashboard(posts, [label]).collect())
+
+
+def test_live_sentiment_with_word_list_scorer_equals_batch(spark, sf0001):
+    from postpulse.operators import sentiment as sn
+    from postpulse.plans import sentiment as sp
+
+    posts = tables.read_posts(spark, sf0001)
+    scorer = sn.lexicon_scorer(tables.read_sentiment_lexicon(spark, sf0001))
+    src = tempfile.mkdtemp(prefix="senti-", dir="/tmp")
+    posts.orderBy("event_time").coalesce(1).write.mode("append").parquet(src)
+    last = posts.agg(F.max("event_time")).first()[0]
+    for i in range(2):
+        spark.createDataFrame([_row(-1 - i, last + dt.timedelta(days=1))], S.POSTS).coalesce(1).write.mode(
+            "append").parquet(src)
+    out = tempfile.mkdtemp(prefix="senti-out-", dir="/tmp")
+    started = runner.start_typed_tables(_stream(spark, src), f"{out}/t", f"{out}/c", ["sentiment_counts"],
+                                        trigger={"availableNow": True}, scorer=scorer)
+    runner.await_all(started)
+    got = sorted(tuple(r) for r in spark.read.parquet(f"{out}/t/sentiment_counts").collect())
+    expected = sorted(tuple(r) for r in sp.sentiment_counts_lexicon_rows(
+        posts, tables.read_sentiment_lexicon(spark, sf0001)).collect())
+    assert got == expected
