@@ -19,10 +19,6 @@ from pyspark.sql import functions as F
 from postpulse.functions import time as tm
 
 
-def _names(keys) -> list[str]:
-    return [k if isinstance(k, str) else None for k in keys]
-
-
 def pane_counts(
     df: DataFrame,
     keys: list[str],

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions import text as tx
@@ -125,8 +125,6 @@ def profile_changes_rows(posts: DataFrame) -> DataFrame:
 
 def language_by_hour_rows(posts: DataFrame) -> DataFrame:
     """Rows per hour and exact lang (all codes), with the lang's share of the hour."""
-    from pyspark.sql import Window
-
     counts = windows.windowed_counts(
         posts.select("event_time", "lang").where(F.col("lang").isNotNull()), ["lang"], "1 hour", "1 hour"
     )

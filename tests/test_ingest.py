@@ -1,14 +1,12 @@
 """Raw-topic decoding against a plain Python decoder; streaming ingest resumes
 without loss or repeats; the posts JSON round trip is exact."""
 
-import datetime as dt
 import json
 import os
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from postpulse import schema as S
 from postpulse.plans import ingest
