@@ -55,6 +55,13 @@ def test_late_rows_are_dropped_from_closed_windows_only(spark):
     assert [(r["window_end"] - BASE_MS, r["count"]) for r in rows] == [(5000, 1), (10000, 3)]
 
 
+def test_late_row_still_counts_while_its_window_is_open(spark):
+    src = tempfile.mkdtemp(prefix="late2-", dir="/tmp")
+    _write_batches(spark, src, [[_row(1, 1000), _row(2, 6000)], [_row(3, 2000)]] + _end_of_input(100))
+    rows = _typed(spark, src, ["post_rate"])["post_rate"].orderBy("window_end").collect()
+    assert [(r["window_end"] - BASE_MS, r["count"]) for r in rows] == [(5000, 2), (10000, 1)]
+
+
 def test_gauge_peak_survives_restart_and_stream_equals_batch(spark, sf0001):
     posts = tables.read_posts(spark, sf0001)
     ordered = posts.orderBy("event_time")
