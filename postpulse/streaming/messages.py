@@ -1,7 +1,7 @@
 """Dashboard messages: ``label``, ``key`` and a JSON ``value`` of the form
 ``{"label": ..., "data": ...}`` for each feed.
 
-Keys follow the consumer's contract: windowed feeds use UTF-8 text followed by the
+Keys are what the dashboard expects: windowed feeds use UTF-8 text followed by the
 window start as 8 big-endian bytes ('tweets' for the rate, 'all' for the gauge and
 the top lists, 'en' for sentiment); the influence feed uses the window end alone;
 map markers keep the post's record key.  The builders work on batch and streaming
