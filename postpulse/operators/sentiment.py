@@ -3,6 +3,7 @@ per-window class tally."""
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +13,10 @@ from postpulse.functions import text as tx
 from postpulse.functions import time as tm
 
 ENGLISH = "en"
-# Lexicons up to this many distinct words are scored inline as array literals in a
-# map-only stage; larger ones go through an explode and hash join.
-INLINE_LEXICON_WORDS = 5_000
+# Lexicons up to this many distinct words are inlined as array literals (a linear
+# scan per word); larger ones, up to MAX_LEXICON_WORDS, use hashed set lookups.
+INLINE_LEXICON_WORDS = 256
+MAX_LEXICON_WORDS = 2_000_000
 
 
 def english_rows(posts: DataFrame) -> DataFrame:
@@ -69,33 +71,44 @@ def _scored(df: DataFrame, pos_words: Column, neg_words: Column) -> DataFrame:
     )
 
 
+def _lexicon_counts_udf(positive: frozenset, negative: frozenset):
+    """Arrow-batched counter of lexicon hits in arrays of words (set lookups)."""
+
+    @F.pandas_udf("struct<p:int,n:int>")
+    def count(words: pd.Series) -> pd.DataFrame:
+        pos = [0 if ws is None else sum(1 for w in ws if w in positive) for ws in words]
+        neg = [0 if ws is None else sum(1 for w in ws if w in negative) for ws in words]
+        return pd.DataFrame({"p": pos, "n": neg})
+
+    return count
+
+
 def score_with_lexicon(df: DataFrame, lexicon: DataFrame, text_col: str = "text") -> DataFrame:
     """Add positive_words, negative_words, class (0 when negatives outnumber positives,
-    else 4) and label to each row of ``df``.
+    else 4) and label to each row of ``df``; a map-only stage, no shuffle.
 
-    Words are maximal runs of Unicode letters, lower-cased; every occurrence counts.
-    A lexicon of at most INLINE_LEXICON_WORDS words (checked by counting it) is
-    inlined into the expressions; a larger one is joined.
+    Words are maximal runs of Unicode letters, lower-cased, extracted in the JVM;
+    every occurrence counts.  The lexicon's size is checked before it is shipped to
+    the tasks: up to INLINE_LEXICON_WORDS words it is inlined into the expressions;
+    up to MAX_LEXICON_WORDS it goes to an Arrow-batched counter with set lookups;
+    beyond that the job refuses rather than ship an unbounded table.
     """
     words = lexicon_words(lexicon)
     n_words = words.count()
+    if n_words > MAX_LEXICON_WORDS:
+        raise ValueError(f"lexicon of {n_words} words exceeds {MAX_LEXICON_WORDS}")
+    rows = words.collect()
+    positive = [r["word"] for r in rows if r["positive"]]
+    negative = [r["word"] for r in rows if r["negative"]]
+    w = tx.words(F.col(text_col))
     if n_words <= INLINE_LEXICON_WORDS:
-        rows = words.collect()
-        pos = F.array(*[F.lit(r["word"]) for r in rows if r["positive"]]).cast("array<string>")
-        neg = F.array(*[F.lit(r["word"]) for r in rows if r["negative"]]).cast("array<string>")
-        w = tx.words(F.col(text_col))
+        pos = F.array(*[F.lit(x) for x in positive]).cast("array<string>")
+        neg = F.array(*[F.lit(x) for x in negative]).cast("array<string>")
         pos_n = F.coalesce(F.size(F.filter(w, lambda x: F.array_contains(pos, x))), F.lit(0))
         neg_n = F.coalesce(F.size(F.filter(w, lambda x: F.array_contains(neg, x))), F.lit(0))
         return _scored(df, pos_n, neg_n)
-    # The row key only links a row to its own words within this plan.
-    keyed = df.withColumn("_row", F.monotonically_increasing_id())
-    exploded = keyed.select("_row", F.explode(tx.words(F.col(text_col))).alias("word"))
-    hits = exploded.join(words, "word").groupBy("_row").agg(
-        F.count_if("positive").alias("_p"), F.count_if("negative").alias("_n")
-    )
-    joined = keyed.join(hits, "_row", "left")
-    out = _scored(joined, F.coalesce(F.col("_p"), F.lit(0)), F.coalesce(F.col("_n"), F.lit(0)))
-    return out.drop("_row", "_p", "_n")
+    counted = df.withColumn("_hits", _lexicon_counts_udf(frozenset(positive), frozenset(negative))(w))
+    return _scored(counted, F.col("_hits.p"), F.col("_hits.n")).drop("_hits")
 
 
 def class_tally(labelled: DataFrame, size="10 seconds", label_col: str = "label") -> DataFrame:

@@ -99,3 +99,10 @@ def test_learned_counts_cover_every_english_row(spark, sf001):
     merged = got.merge(expected, on="window_end", how="outer")
     assert len(merged) == len(got) == len(expected)
     assert ((merged.positive + merged.negative) == merged.n).all()
+
+
+def test_set_lookup_path_matches_reference_sql(spark, sf001, monkeypatch):
+    monkeypatch.setattr(sn, "INLINE_LEXICON_WORDS", 0)
+    actual = sentiment.lexicon_sentiment_scores(spark, sf001).toPandas()
+    expected = duck(sf001).execute(sql.text("lexicon_sentiment_scores")).df()
+    assert_same_rows(actual, expected)
