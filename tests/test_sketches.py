@@ -1,6 +1,10 @@
 """Estimated top-N per window: error and coverage bounds against exact counts."""
 
+import datetime as dt
+
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from postpulse.plans import feeds
@@ -61,3 +65,43 @@ def test_small_sketch_still_finds_heavy_hitters(spark):
     total = 3000 + 2000 + 5000
     heavy = [r["count"] for r in out if r["user_name"] == "heavy"][0]
     assert abs(heavy - 3000) <= 0.002 * total
+
+
+def test_exact_counts_when_the_sketch_holds_every_item(spark, sf001):
+    # Counts are exact; names may differ only among items tied at the window's cut.
+    posts = tables.read_posts(spark, sf001)
+
+    def by_window(rows):
+        out = {}
+        for r in rows:
+            out.setdefault(r["window_end"], []).append((r["rank"], r["count"], r["hashtag"]))
+        return {w: sorted(v) for w, v in out.items()}
+
+    approx = by_window(feeds.top_hashtags_approx_rows(posts).collect())
+    exact = by_window(feeds.top_hashtags_rows(posts).collect())
+    assert approx.keys() == exact.keys()
+    for w in exact:
+        assert [c for _, c, _ in approx[w]] == [c for _, c, _ in exact[w]]
+        cut = exact[w][-1][1]
+        assert [h for _, c, h in approx[w] if c > cut] == [h for _, c, h in exact[w] if c > cut]
+
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    ms=st.lists(st.tuples(st.integers(0, 400_000), st.sampled_from(["a", "b", "c", "d", "e"])), min_size=1,
+                max_size=80),
+    shape=st.sampled_from([(60_000, 10_000), (30_000, 20_000), (100_000, 5_000), (20_000, 20_000)]),
+)
+def test_block_decomposition_counts_each_pane_once(spark, ms, shape):
+    from postpulse.operators import ranking, sketches, windows
+
+    size, hop = shape
+    rows = [(dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(milliseconds=t), k) for t, k in ms]
+    df = spark.createDataFrame(rows, "event_time timestamp, user_name string")
+    approx = sorted(tuple(r) for r in sketches.approx_top_n(df, "user_name", size, hop, 3).collect())
+    counts = windows.windowed_counts(df, ["user_name"], size, hop)
+    exact = ranking.top_n(counts, ["window_end"], [F.col("count").desc(), F.col("user_name").asc()], 3)
+    expected = sorted(tuple(r) for r in exact.select("window_end", F.col("rank").cast("int"), "user_name",
+                                                     "count").collect())
+    assert approx == expected
