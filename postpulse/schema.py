@@ -77,3 +77,32 @@ TABLES = {
     "sentiment_train": SENTIMENT_TRAIN,
     "sentiment_lexicon": SENTIMENT_LEXICON,
 }
+
+# The JSON value of a raw status record: the fields the jobs read (others are ignored).
+STATUS_USER = T.StructType(
+    [
+        T.StructField("ScreenName", T.StringType()),
+        T.StructField("Verified", T.BooleanType()),
+        T.StructField("FollowersCount", T.LongType()),
+        T.StructField("ProfileImageURL", T.StringType()),
+    ]
+)
+
+STATUS_VALUE = T.StructType(
+    [
+        T.StructField("Id", T.LongType()),
+        T.StructField("Text", T.StringType()),
+        T.StructField("Lang", T.StringType()),
+        T.StructField("Retweet", T.BooleanType()),
+        T.StructField("User", STATUS_USER),
+        T.StructField(
+            "RetweetedStatus",
+            T.StructType([T.StructField("Id", T.LongType()), T.StructField("User", STATUS_USER)]),
+        ),
+        T.StructField("HashtagEntities", T.ArrayType(T.StructType([T.StructField("Text", T.StringType())]))),
+        T.StructField(
+            "GeoLocation",
+            T.StructType([T.StructField("Latitude", T.DoubleType()), T.StructField("Longitude", T.DoubleType())]),
+        ),
+    ]
+)

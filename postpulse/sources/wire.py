@@ -109,36 +109,38 @@ def with_parsed_value(wire: DataFrame, value_col: str = "value") -> DataFrame:
 
 def _user(u: Column) -> Column:
     return F.when(
-        ~_absent(u),
+        u.isNotNull(),
         F.struct(
-            F.variant_get(u, "$.ScreenName", "string").alias("screen_name"),
-            F.variant_get(u, "$.Verified", "boolean").alias("verified"),
-            F.variant_get(u, "$.FollowersCount", "bigint").alias("followers_count"),
-            F.variant_get(u, "$.ProfileImageURL", "string").alias("profile_image_url"),
+            u["ScreenName"].alias("screen_name"),
+            u["Verified"].alias("verified"),
+            u["FollowersCount"].alias("followers_count"),
+            u["ProfileImageURL"].alias("profile_image_url"),
         ),
     )
 
 
 def status_to_post() -> dict[str, Column]:
-    """Typed posts columns (all but time, key and offsets) of a parsed status, by name."""
-    v, rs, geo = F.col("_status"), F.col("_w_rs"), F.col("_w_geo")
+    """Typed posts columns (all but time, key and offsets) of a validated status, by name.
+
+    Reads ``_w_value``, the parsed value cast to the declared ``STATUS_VALUE``
+    schema; validation has already checked every field's JSON type, so the cast
+    coerces nothing.
+    """
+    v = F.col("_w_value")
     return {
-        "id": F.variant_get(F.col("_w_id"), "$", "bigint"),
-        "text": F.variant_get(v, "$.Text", "string"),
-        "lang": F.variant_get(v, "$.Lang", "string"),
-        "is_retweet": F.variant_get(v, "$.Retweet", "boolean"),
-        "user": _user(F.col("_w_user")),
+        "id": v["Id"],
+        "text": v["Text"],
+        "lang": v["Lang"],
+        "is_retweet": v["Retweet"],
+        "user": _user(v["User"]),
         "retweeted": F.when(
-            ~_absent(rs),
-            F.struct(F.variant_get(rs, "$.Id", "bigint").alias("id"), _user(F.col("_w_rs_user")).alias("user")),
+            v["RetweetedStatus"].isNotNull(),
+            F.struct(v["RetweetedStatus"]["Id"].alias("id"), _user(v["RetweetedStatus"]["User"]).alias("user")),
         ),
-        "hashtags": F.transform(F.col("_w_tag_list"), lambda e: F.variant_get(e, "$.Text", "string")),
+        "hashtags": F.transform(v["HashtagEntities"], lambda e: e["Text"]),
         "geo": F.when(
-            ~_absent(geo),
-            F.struct(
-                F.variant_get(geo, "$.Latitude", "double").alias("lat"),
-                F.variant_get(geo, "$.Longitude", "double").alias("lng"),
-            ),
+            v["GeoLocation"].isNotNull(),
+            F.struct(v["GeoLocation"]["Latitude"].alias("lat"), v["GeoLocation"]["Longitude"].alias("lng")),
         ),
     }
 
@@ -147,6 +149,8 @@ def decode_records(wire: DataFrame) -> DataFrame:
     """Every record with ``reason`` (null when it decodes), the posts columns (null
     when it does not) and the raw ``value``; each record is parsed once."""
     parsed = with_parsed_value(wire)
+    typed = F.variant_get(F.col("_status"), "$", S.STATUS_VALUE.simpleString())
+    parsed = parsed.withColumn("_w_value", F.when(F.col("reason").isNull(), typed))
     cols = status_to_post()
     cols["event_time"] = F.col("record_ts")
     for copied in ("key", "kafka_partition", "kafka_offset"):
