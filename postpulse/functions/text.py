@@ -10,11 +10,10 @@ WORD_PATTERN = r"\p{L}+"
 
 
 def hashtag_occurrences(hashtags: Column | str = "hashtags") -> Column:
-    """Generator of one lower-cased hashtag per non-null element; repeats are kept.
-
-    ``lower`` applies the full Unicode case mapping without a locale, so 'İ' becomes
-    'i' followed by U+0307; nothing is trimmed.
-    """
+    """Generator of one row per hashtag element (null elements included; callers
+    drop them); repeats within a post are kept.  Callers lower-case with ``lower``,
+    the full Unicode case mapping without a locale ('İ' becomes 'i' followed by
+    U+0307); nothing is trimmed."""
     return F.explode(F.col(hashtags) if isinstance(hashtags, str) else hashtags)
 
 

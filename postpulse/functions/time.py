@@ -78,10 +78,3 @@ def window_ends_of_pane(pane_start: Column, size_ms: int, hop_ms: int) -> Column
     first_start = ceil_to(pane_start + F.lit(g - size_ms), hop_ms)
     last_start = floor_to(pane_start, hop_ms)
     return F.sequence(first_start + F.lit(size_ms), last_start + F.lit(size_ms), F.lit(hop_ms))
-
-
-def window_ends_of_instant(t_ms: Column, size_ms: int, hop_ms: int) -> Column:
-    """Array of the ends of all windows that contain the instant ``t_ms``."""
-    first_start = ceil_to(t_ms + F.lit(1 - size_ms), hop_ms)
-    last_start = floor_to(t_ms, hop_ms)
-    return F.sequence(first_start + F.lit(size_ms), last_start + F.lit(size_ms), F.lit(hop_ms))
