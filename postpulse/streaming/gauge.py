@@ -18,31 +18,38 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-class RunningPeak(StatefulProcessor):
-    """Emits (window_end, ratio, max) with max = peak of ratio over all windows so far."""
+def running_peak_processor() -> StatefulProcessor:
+    """A processor emitting (window_end, ratio, max), max = peak of ratio so far.
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.peak = handle.getValueState("peak", T.StructType([T.StructField("value", T.LongType())]))
+    The class is built inside this function so that it is shipped to the Python
+    workers by value: they need pandas and PySpark, not this package.
+    """
 
-    def handleInputRows(self, key, rows, timerValues):
-        batch = pd.concat(list(rows), ignore_index=True).sort_values("window_end", kind="stable")
-        before = int(self.peak.get()[0]) if self.peak.exists() else 0
-        peaks = batch["ratio"].astype("int64").cummax().clip(lower=before)
-        self.peak.update((int(peaks.iloc[-1]),))
-        yield pd.DataFrame(
-            {"window_end": batch["window_end"].astype("int64"), "ratio": batch["ratio"].astype("int64"),
-             "max": peaks.astype("int64")}
-        )
+    class RunningPeak(StatefulProcessor):
+        def init(self, handle: StatefulProcessorHandle) -> None:
+            self.peak = handle.getValueState("peak", T.StructType([T.StructField("value", T.LongType())]))
 
-    def close(self) -> None:
-        pass
+        def handleInputRows(self, key, rows, timerValues):
+            batch = pd.concat(list(rows), ignore_index=True).sort_values("window_end", kind="stable")
+            before = int(self.peak.get()[0]) if self.peak.exists() else 0
+            peaks = batch["ratio"].astype("int64").cummax().clip(lower=before)
+            self.peak.update((int(peaks.iloc[-1]),))
+            yield pd.DataFrame(
+                {"window_end": batch["window_end"].astype("int64"), "ratio": batch["ratio"].astype("int64"),
+                 "max": peaks.astype("int64")}
+            )
+
+        def close(self) -> None:
+            pass
+
+    return RunningPeak()
 
 
 def running_peak_stream(counts: DataFrame) -> DataFrame:
     """(window_end, ratio) closed-window stream -> (window_end, ratio, max)."""
     keyed = counts.select(F.lit(0).alias("_k"), "window_end", "ratio")
     return keyed.groupBy("_k").transformWithStateInPandas(
-        statefulProcessor=RunningPeak(),
+        statefulProcessor=running_peak_processor(),
         outputStructType="window_end long, ratio long, max long",
         outputMode="Append",
         timeMode="None",
