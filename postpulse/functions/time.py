@@ -74,7 +74,17 @@ def window_ends_of_pane(pane_start: Column, size_ms: int, hop_ms: int) -> Column
 
     A window starting at s contains the pane [p, p+g) when s <= p and s + size >= p + g.
     """
+    return F.sequence(
+        first_window_end(pane_start, size_ms, hop_ms), last_window_end(pane_start, size_ms, hop_ms), F.lit(hop_ms)
+    )
+
+
+def first_window_end(pane_start: Column, size_ms: int, hop_ms: int) -> Column:
+    """End of the earliest window (size, hop) that contains the pane at ``pane_start``."""
     g = pane_size(size_ms, hop_ms)
-    first_start = ceil_to(pane_start + F.lit(g - size_ms), hop_ms)
-    last_start = floor_to(pane_start, hop_ms)
-    return F.sequence(first_start + F.lit(size_ms), last_start + F.lit(size_ms), F.lit(hop_ms))
+    return ceil_to(pane_start + F.lit(g - size_ms), hop_ms) + F.lit(size_ms)
+
+
+def last_window_end(pane_start: Column, size_ms: int, hop_ms: int) -> Column:
+    """End of the latest window (size, hop) that contains the pane at ``pane_start``."""
+    return floor_to(pane_start, hop_ms) + F.lit(size_ms)

@@ -142,6 +142,13 @@ def retweet_tally(
         "window_end", *keys, "tweets", F.lit(0).cast("long").alias("rts"), *last_cols
     )
 
+    if not whole:
+        swept = mixed_root_windows(panes.where(F.col("mixed")), keys, size_ms, hop_ms, ordered, last_cols)
+        out_aggs = [F.sum("tweets").cast("long").alias("nb_tweets"), F.sum("rts").cast("long").alias("nb_rt")]
+        if by_name:
+            out_aggs.append(F.max("last").getField("f").alias("nb_followers"))
+        return simple_w.unionByName(swept).groupBy("window_end", *keys).agg(*out_aggs)
+
     mixed_cols = keys + ["root", "pane", "o", "r"] + (["early", "r_before"] if ordered else []) + last_cols
     mixed = to_windows(panes.where(F.col("mixed")), mixed_cols)
     per_root_aggs = [F.sum("o").alias("o_w"), F.sum("r").alias("r_w")]
@@ -173,6 +180,89 @@ def retweet_tally(
     return simple_w.unionByName(mixed_w).groupBy("window_end", *keys).agg(*out_aggs)
 
 
+def mixed_root_windows(
+    mixed: DataFrame, keys: list[str], size_ms: int, hop_ms: int, ordered: bool, last_cols: list[str]
+) -> DataFrame:
+    """(window_end, *keys, tweets, rts[, last]) per window and mixed root, each window built once.
+
+    Input: one row per (author, root, pane) with o, r (and early, r_before when
+    ordered).  Windows of a root are owned by their first pane of the root: pane i
+    emits the window ends from its first window up to its last one, skipping those
+    that already hold the root's previous pane.  Each pane also emits one *enter*
+    event at its first window end carrying the root's running totals through it.
+    Ordered by window end within the root, the running maximum of those totals is
+    the total through the window's last pane; minus the totals before the owning
+    pane it is the window's o and r.  The retweets before the window's first
+    original are those of the window's panes before the first pane with an original
+    plus that pane's ``early``: a forward-looking minimum over the pane rows finds it.
+
+    So a root that lives in k panes emits (number of its windows + k) rows instead of
+    k times the windows per pane, and both window functions run on the partitioning
+    (author, root) of the pane rows, so this path adds no shuffle of its own.
+    """
+    by_pane = Window.partitionBy(*keys, "root").orderBy("pane")
+    before = by_pane.rowsBetween(Window.unboundedPreceding, -1)
+    after = by_pane.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    first_end = tm.first_window_end(F.col("pane"), size_ms, hop_ms)
+    last_end = tm.last_window_end(F.col("pane"), size_ms, hop_ms)
+    frame = mixed.withColumn("o_before", F.coalesce(F.sum("o").over(before), F.lit(0)))
+    if not ordered:
+        frame = frame.withColumn("r_before", F.coalesce(F.sum("r").over(before), F.lit(0)))
+    frame = frame.withColumn("_prev_last", F.lag(last_end).over(by_pane))
+    carried = ["o_before", "r_before"]
+    if ordered:
+        first_orig = F.struct(F.col("pane").alias("p"), (F.col("r_before") + F.col("early")).alias("v"))
+        frame = frame.withColumn("_next_orig", F.min(F.when(F.col("o") > 0, first_orig)).over(after))
+        carried.append("_next_orig")
+
+    own_from = F.greatest(first_end, F.coalesce(F.col("_prev_last") + F.lit(hop_ms), first_end))
+    owned = F.when(own_from <= last_end, F.sequence(own_from, last_end, F.lit(hop_ms))).otherwise(
+        F.array().cast("array<bigint>")
+    )
+    last_types = {c: frame.schema[c].dataType for c in last_cols}
+    enter = F.struct(
+        first_end.alias("e"),
+        F.lit(True).alias("enter"),
+        (F.col("o_before") + F.col("o")).alias("o_cum"),
+        (F.col("r_before") + F.col("r")).alias("r_cum"),
+        *[F.col(c).alias(c) for c in last_cols],
+    )
+
+    def own(e):
+        return F.struct(
+            e.alias("e"),
+            F.lit(False).alias("enter"),
+            F.lit(None).cast("bigint").alias("o_cum"),
+            F.lit(None).cast("bigint").alias("r_cum"),
+            *[F.lit(None).cast(last_types[c]).alias(c) for c in last_cols],
+        )
+
+    events = frame.select(
+        *keys, "root", *carried, F.explode(F.concat(F.array(enter), F.transform(owned, own))).alias("ev")
+    ).select(*keys, "root", *carried, "ev.*")
+
+    upto = Window.partitionBy(*keys, "root").orderBy("e").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    o_w = F.max("o_cum").over(upto) - F.col("o_before")
+    r_w = F.max("r_cum").over(upto) - F.col("r_before")
+    swept = events.select(
+        "e", "enter", *keys, *carried, o_w.alias("o_w"), r_w.alias("r_w"),
+        *[F.max(c).over(upto).alias(c) for c in last_cols],
+    ).where(~F.col("enter"))
+    if ordered:
+        nxt = F.col("_next_orig")
+        in_window = nxt.isNotNull() & (tm.first_window_end(nxt.getField("p"), size_ms, hop_ms) <= F.col("e"))
+        tweets = F.col("o_w") + F.when(in_window, nxt.getField("v") - F.col("r_before")).otherwise(F.col("r_w"))
+    else:
+        tweets = F.col("o_w")
+    return swept.select(
+        F.col("e").alias("window_end"),
+        *keys,
+        tweets.cast("long").alias("tweets"),
+        F.when(F.col("o_w") > 0, F.col("r_w")).otherwise(F.lit(0)).cast("long").alias("rts"),
+        *last_cols,
+    )
+
+
 def retweet_tally_stream(
     posts: DataFrame,
     size="1 hour",
