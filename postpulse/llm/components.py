@@ -1,0 +1,35 @@
+"""Connected components of a graph given by its edges."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from postpulse.llm.tables import stored
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """(node, root) for every node of ``edges`` (columns a, b); root is the smallest node
+    that can be reached.
+
+    Alternates the two star steps of Kiveris et al. ("Connected Components in MapReduce and
+    Beyond"): each hangs the neighbours of a node on its smallest neighbour, so the depth
+    shrinks by a constant factor a round and no neighbour list is ever gathered.
+    """
+    pairs = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).filter("u > v").distinct()
+    pairs, before = stored(pairs, "links"), None
+    while (now := _signature(pairs)) != before:
+        before = now
+        both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
+        large = both.join(least, "u").filter("v > u").select(F.col("v").alias("u"), F.col("low").alias("v"))
+        least = large.groupBy("u").agg(F.min("v").alias("low"))
+        small = large.join(least, "u").filter("v > low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+        pairs = stored(small.unionByName(least.select("u", F.col("low").alias("v"))).distinct(), "links")
+    return pairs.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(
+        pairs.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
+    )
+
+
+def _signature(pairs: DataFrame) -> tuple:
+    return tuple(pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.hash("v", "u").cast("long"))).first())
