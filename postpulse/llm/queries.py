@@ -69,7 +69,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     found = secrets.scan(docs).groupBy("doc_id").agg(F.array_sort(F.collect_list(span)).alias("all"))
     listed = F.coalesce("all", F.array().cast("array<struct<start:int,place:int,span:string>>"))
     base = F.filter(listed, lambda s: s["place"] <= 3)
-    counts = {f"n_{k}": F.size(F.filter(listed, lambda s, i=i: s["place"] == i)).cast("long") for i, k in enumerate(("assign", "access", "hex"), 1)}
+    counts = {f"n_{k}": F.size(F.array_remove(F.transform(base, lambda s: s["place"] != F.lit(i)), True)).cast("long") for i, k in enumerate(("assign", "access", "hex"), 1)}
     return docs.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id",
         *(c.alias(n) for n, c in counts.items()),
