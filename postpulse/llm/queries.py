@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postpulse.llm import chat, secrets
+from postpulse.llm import chat, html_text, secrets
+from postpulse.llm.decontamination import leaks
+from postpulse.llm.language import identify, train
 from postpulse.llm.near_duplicates import near_duplicates
+from postpulse.llm.packing import pack
 from postpulse.llm.sharding import assign_shards
 from postpulse.llm.topk import top_k
 
@@ -76,3 +81,29 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.transform(base, lambda s: s["span"]), ","), 256).alias("base_sha256"),
         F.array_join(F.transform(listed, lambda s: s["span"]), ",").alias("spans"),
     )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into training sequences of 4096 tokens, similar documents together."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = pack(_table(spark, folder, "documents"), vocabulary, end_id=2, length=4096)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of all web pages."""
+    return html_text.extract(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Find all documents that repeat benchmark items, verbatim or edited."""
+    return leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), least=0.6)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict the language of all documents; a fifth of them is held out from training."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = train(docs.filter(~held_out), per_language=1000)
+    found = identify(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "language.*")
