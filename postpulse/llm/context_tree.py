@@ -1,8 +1,8 @@
 """Context-tree weighting over the bytes of words.
 
 A word is coded byte by byte, each byte as eight binary decisions, and ends with a space; the
-empty word ends a text.  The contexts of a byte are those before it in its word: none, the last
-one, the last two, the last three, and the whole beginning of the word.  Each context keeps a
+empty word ends a text.  The contexts of a byte are the bytes before it in its word: none, the last
+one, two or three, and the whole beginning of the word.  Each context keeps a
 Krichevsky-Trofimov estimate at each binary decision.  Going from the shortest context to the longest, an
 estimate is mixed with what the shorter contexts say; its weight is the posterior
 probability that the context needs an estimate of its own, given the training counts.
@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import numpy as np
 
-SPACE = 0x20
+DEPTHS = 4  # contexts that words share: none to three bytes
+# Chance given beforehand to a decision always going one way, in contexts that words share and in whole beginnings.
+SURE, SURE_OWN = 0.2, 0.9
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -26,12 +28,13 @@ class Positions:
         self.lengths, self.byte = lengths, text[1:].astype(np.uint64)
         at = np.arange(len(self.byte)) - np.repeat(self.starts, lengths)
         before = text[:-1].astype(np.uint64)
-        one = before
-        two = one | np.where(at >= 1, np.r_[np.uint64(0), before[:-1]] << np.uint64(8), np.uint64(0))
-        three = two | np.where(at >= 2, np.r_[np.zeros(min(2, len(before)), dtype=np.uint64), before[:-2]] << np.uint64(16), np.uint64(0))
-        self.last = three
-        #: Contexts by depth; the deepest shared one is hashed to 16 bits, which bounds its table.
-        self.shared = [np.zeros_like(one), one, two, (three * _FACTOR) >> np.uint64(48)]
+        #: Contexts by depth.  From three bytes on they are hashed to 16 bits, which bounds their tables.
+        self.shared, last = [np.zeros_like(before), before], before
+        for depth in range(2, DEPTHS):
+            earlier = np.r_[np.zeros(min(depth - 1, len(before)), dtype=np.uint64), before[: 1 - depth]]
+            last = last | np.where(at >= depth - 1, earlier << np.uint64(8 * (depth - 1)), np.uint64(0))
+            self.shared.append(last if depth == 2 else (last * _FACTOR) >> np.uint64(48))
+        self.last = last
         powers = np.cumprod(np.full(int(lengths.max(initial=1)), _FACTOR, dtype=np.uint64))
         sums = np.cumsum(before * powers[at])  # modulo 2^64
         base = np.r_[np.uint64(0), sums][self.starts]
@@ -60,17 +63,40 @@ def refine(prior: np.ndarray, counts: Counts, keys: np.ndarray) -> np.ndarray:
     total = counts.between(keys >> np.uint64(8) << np.uint64(8), 256)
     for bit in range(8):
         width = 128 >> bit
-        node = keys & ~np.uint64(2 * width - 1)
-        ones = counts.between(node + np.uint64(width), width)
-        p = prior[bit]
-        own = _log_kt(total - ones, ones)
-        shorter = ones * np.log(p) + (total - ones) * np.log1p(-p)
-        weight = np.where(total > 0, 1 / (1 + np.exp(np.clip(shorter - own, -50, 50))), 0)
-        out[bit] = weight * (ones + 0.5) / (total + 1) + (1 - weight) * p
+        ones = counts.between((keys & ~np.uint64(2 * width - 1)) + np.uint64(width), width)
+        out[bit] = _weighted(prior[bit], total - ones, ones, SURE)
         total = np.where(keys & np.uint64(width) > 0, ones, total - ones)
     return out
 
 
+def log10_in_own_context(prior: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """log10 probability of each pair's byte, for sorted distinct pairs that hold all training counts of their contexts."""
+    if not len(keys):
+        return np.zeros(0)
+    out, sums = np.zeros(len(keys)), np.r_[0, np.cumsum(counts)]
+    for bit in range(8):
+        one = (keys >> np.uint64(7 - bit)) & np.uint64(1) > 0
+        node = keys >> np.uint64(8 - bit)
+        starts = np.flatnonzero(np.r_[True, node[1:] != node[:-1]])
+        sizes = np.diff(np.r_[starts, len(keys)])
+        total = sums[starts + sizes] - sums[starts]
+        ones = np.add.reduceat(counts * one, starts)
+        p = np.repeat(_weighted(prior[bit, starts], total - ones, ones, SURE_OWN), sizes)
+        out += np.log10(np.where(one, p, 1 - p))
+    return out
+
+
+def _weighted(prior: np.ndarray, zeros: np.ndarray, ones: np.ndarray, sure: float) -> np.ndarray:
+    """Mix of a context's own estimate with ``prior``, by how well each explains the counts."""
+    out, seen = prior.copy(), np.flatnonzero(zeros + ones > 0)
+    p, zeros, ones = prior[seen], zeros[seen], ones[seen]
+    own = _log_estimate(zeros, ones, sure)
+    shorter = ones * np.log(p) + zeros * np.log1p(-p)
+    weight = 1 / (1 + np.exp(np.clip(shorter - own, -50, 50)))
+    out[seen] = np.clip(weight * np.exp(_log_estimate(zeros, ones + 1, sure) - own) + (1 - weight) * p, 1e-9, 1 - 1e-9)
+    return out
+
+
 def log10_of_bytes(ones: np.ndarray, byte: np.ndarray) -> np.ndarray:
     """log10 probability of each byte from the probabilities of a one at its eight decisions."""
     out = np.zeros(len(byte))
@@ -80,12 +106,34 @@ def log10_of_bytes(ones: np.ndarray, byte: np.ndarray) -> np.ndarray:
     return out
 
 
-def _log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Log of the Krichevsky-Trofimov probability of a sequence with these counts."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
+def _log_estimate(zeros: np.ndarray, ones: np.ndarray, sure: float) -> np.ndarray:
+    """Log probability of a sequence with these counts: the Krichevsky-Trofimov estimate, mixed with
+    the chance ``sure`` that all decisions go one way, either one."""
+    mixed = _HALF(zeros) + _HALF(ones) - _WHOLE(zeros + ones) - np.log(np.pi) + np.log(1 - sure)
+    return np.where((zeros == 0) | (ones == 0), np.logaddexp(mixed, np.log(sure / 2)), mixed)
+
+
+def log10_rising(x: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """log10 of (1 + 0/x)(1 + 1/x)...(1 + (times - 1)/x)."""
+    return (_LogGamma._series(x + times) - _LogGamma._series(x) - times * np.log(x)) / np.log(10)
+
+
+class _LogGamma:
+    """log Gamma(n + shift) for whole numbers n, from a table where they are small."""
+
+    def __init__(self, shift: float) -> None:
+        self.shift, self.table = shift, self._series(np.arange(1 << 16) + shift)
+
+    @staticmethod
+    def _series(x: np.ndarray) -> np.ndarray:
+        y = x + 3
+        return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - np.log(x * (x + 1) * (x + 2))
+
+    def __call__(self, n: np.ndarray) -> np.ndarray:
+        out = self.table[np.minimum(n, len(self.table) - 1).astype(np.int64)]
+        large = np.flatnonzero(n >= len(self.table))
+        out[large] = self._series(n[large] + self.shift)
+        return out
 
 
-def _log_gamma(x: np.ndarray) -> np.ndarray:
-    """Stirling's series three steps up, accurate to about 1e-7."""
-    y = x + 3
-    return (y - 0.5) * np.log(y) - y + 0.9189385332046727 + 1 / (12 * y) - 1 / (360 * y**3) - np.log(x * (x + 1) * (x + 2))
+_HALF, _WHOLE = _LogGamma(0.5), _LogGamma(1.0)

@@ -12,6 +12,7 @@ from postpulse.llm.decontamination import leaks
 from postpulse.llm.language import identify, train
 from postpulse.llm.near_duplicates import near_duplicates
 from postpulse.llm.packing import pack
+from postpulse.llm.scoring import score_texts
 from postpulse.llm.sharding import assign_shards
 from postpulse.llm.topk import top_k
 
@@ -107,3 +108,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = train(docs.filter(~held_out), per_language=1000)
     found = identify(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "language.*")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents with a byte-level language model; a seventh of them is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    found = score_texts(_table(spark, folder, "documents"), learn=~held_out, group="lang")
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
