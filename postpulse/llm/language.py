@@ -107,7 +107,7 @@ def train(labelled: DataFrame, per_language: int = 1000) -> LanguageModel:
         return pa.table({"lang": [rows.column("lang")[0].as_py()], "counts": [total.astype("<i8").tobytes()]},
                         schema=pa.schema({"lang": pa.string(), "counts": pa.binary()}))
 
-    sample = labelled.select("doc_id", "text").join(picked.select("doc_id", "lang"), "doc_id")
+    sample = labelled.select("doc_id", "text").join(F.broadcast(picked.select("doc_id", "lang")), "doc_id")
     rows = sample.groupBy("lang").applyInArrow(count, "lang string, counts binary").orderBy("lang").collect()
     return LanguageModel([r["lang"] for r in rows], np.array([np.frombuffer(r["counts"], "<i8") for r in rows], dtype=np.float64).reshape(-1, SLOTS))
 
