@@ -61,7 +61,10 @@ class LanguageModel:
 
     def __init__(self, languages: list[str], counts: np.ndarray) -> None:
         """``counts``: a row of trigram counts for each language."""
-        self.languages, self.code = languages, codewords(len(languages))
+        self.languages = languages
+        if not languages:
+            return
+        self.code = codewords(len(languages))
         rates = (counts + 0.5) / (counts + 0.5).sum(axis=1, keepdims=True)  # each language counts alike
         self.weights = np.stack([
             np.log(rates[bit == 1].mean(axis=0) / rates[bit == 0].mean(axis=0)) if 0 < bit.sum() < len(bit) else np.zeros(SLOTS)

@@ -80,7 +80,9 @@ def scan(docs: DataFrame, repository: str = "source", owner: str = "source", mos
 def redact(docs: DataFrame, mark: str = "[SECRET]", **options) -> DataFrame:
     """``docs`` with every live-looking value replaced by ``mark``; no row is dropped."""
     live = scan(docs, **options).filter("live").groupBy("doc_id").agg(F.collect_set("value").alias("values"))
-    longest = F.array_sort("values", lambda a, b: F.length(b) - F.length(a))
+    longest = F.array_sort("secrets.values", lambda a, b: F.length(b) - F.length(a))
     any_of = F.concat(F.lit(r"\Q"), F.array_join(longest, r"\E|\Q"), F.lit(r"\E"))
-    text = F.when(F.col("values").isNull(), F.col("text")).otherwise(F.regexp_replace("text", any_of, F.lit(mark.replace("$", r"\$"))))
-    return docs.join(live, "doc_id", "left").withColumn("text", text).select(docs.columns)
+    redacted = F.regexp_replace("docs.text", any_of, F.lit(mark.replace("$", r"\$")))
+    text = F.when(F.col("secrets.values").isNull(), F.col("docs.text")).otherwise(redacted).alias("text")
+    joined = docs.alias("docs").join(live.alias("secrets"), F.col("docs.doc_id") == F.col("secrets.doc_id"), "left")
+    return joined.select(*(text if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns))

@@ -1,8 +1,8 @@
 """Shards of near-equal bytes, tokens and rows, by vector bin packing.
 
 Rows with equal texts form a group and stay together.  Each group is a vector (bytes,
-tokens, rows); it goes to the shard whose residual capacity has the highest dot product
-with that vector.  Placing millions of groups one by one would need one process to see
+tokens, rows); it goes to the shard whose residual capacity has the highest weighted dot
+product with that vector.  Placing millions of groups one by one would need one process to see
 them all, so small groups are first merged into a fixed number of hash buckets; groups
 large enough to matter are placed on their own.  The placing step therefore sees a few
 ten thousand vectors at most, whatever the size of the corpus.
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from postpulse.llm.tables import stored
 
 SIZES = ["size", "tokens", "rows"]
+# Readers wait for the shard with the most bytes, so these count more in the dot product.
+WEIGHTS = np.array([20.0, 1.0, 1.0])
 
 
 def assign_shards(docs: DataFrame, shards: int = 16, buckets: int = 4096) -> DataFrame:
@@ -78,10 +80,10 @@ def _place(cells: list, total: np.ndarray, shards: int) -> list[tuple[int, int,
     for i, c in enumerate(cells):
         together = c["part"] >= 0 and max(whole[c["unit"]]) <= 1
         units.setdefault((c["unit"], -2) if together else (c["unit"], c["part"]), []).append(i)
-    items = sorted(((vectors[at].sum(axis=0), at) for at in units.values()), key=lambda x: (-x[0].max(), x[1][0]))
+    items = sorted(((vectors[at].sum(axis=0), at) for at in units.values()), key=lambda x: (-float(WEIGHTS @ x[0]), x[1][0]))
     left, rows, out = np.ones((shards, 3)), [0] * shards, []
     for vector, at in items:
-        shard = int(np.argmax(left @ vector))
+        shard = int(np.argmax(left @ (WEIGHTS * vector)))
         left[shard] -= vector
         for i in at:
             out.append((cells[i]["unit"], cells[i]["part"], shard, rows[shard]))
