@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.functions.json_value import one_json_value
+
 NEGATIVE, POSITIVE = "negative", "positive"
 
 
@@ -25,16 +27,16 @@ def with_reply_layers(df: DataFrame, body_col: str = "body") -> DataFrame:
     Every layer is its own projection, so a parse is computed once per row and
     shared by the reason, the class and the label.
     """
-    out = df.withColumn("_reply_v1", F.try_parse_json(F.col(body_col)))
+    out = df.withColumn("_reply_v1", one_json_value(F.col(body_col)))
     out = out.withColumn("_reply_t1", F.schema_of_variant("_reply_v1"))
     out = out.withColumn(
         "_reply_v2",
-        F.try_parse_json(F.when(F.col("_reply_t1") == "STRING", F.variant_get("_reply_v1", "$", "string"))),
+        one_json_value(F.when(F.col("_reply_t1") == "STRING", F.variant_get("_reply_v1", "$", "string"))),
     )
     out = out.withColumn("_reply_t2", F.schema_of_variant("_reply_v2"))
     out = out.withColumn(
         "_reply_v3",
-        F.try_parse_json(F.when(F.col("_reply_t2") == "STRING", F.variant_get("_reply_v2", "$", "string"))),
+        one_json_value(F.when(F.col("_reply_t2") == "STRING", F.variant_get("_reply_v2", "$", "string"))),
     )
     return out.withColumn("_reply_t3", F.schema_of_variant("_reply_v3"))
 

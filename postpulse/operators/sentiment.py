@@ -54,7 +54,7 @@ def reply_failures(replies: DataFrame) -> DataFrame:
 
 def lexicon_words(lexicon: DataFrame) -> DataFrame:
     """(word, positive, negative): trimmed, lower-cased, one row per word."""
-    word = F.lower(F.regexp_replace(F.col("word"), r"^\s+|\s+$", ""))
+    word = F.lower(F.regexp_replace(F.col("word"), r"(?U)^\s+|\s+$", ""))
     return lexicon.groupBy(word.alias("word")).agg(
         F.max(F.col("polarity") == "positive").alias("positive"),
         F.max(F.col("polarity") == "negative").alias("negative"),

@@ -42,11 +42,13 @@ def approx_top_n(
     size_ms, hop_ms = tm.to_ms(size), tm.to_ms(hop)
     g = tm.pane_size(size_ms, hop_ms)
     pane = tm.floor_to(tm.epoch_ms(time_col), g).alias("pane_start")
-    panes = rows.groupBy(pane).agg(F.expr(f"approx_top_k_accumulate({entity}, {max_tracked})").alias("sk"))
+    panes = rows.groupBy(pane).agg(
+        F.expr(f"approx_top_k_accumulate({entity}, {max_tracked})").alias("sk"), F.min(F.col(entity).cast("string")).alias("one")
+    )
     m = max(1, round(math.sqrt(size_ms / g)))
     if m == 1:
         pieces = panes.select(
-            F.explode(tm.window_ends_of_pane(F.col("pane_start"), size_ms, hop_ms)).alias("window_end"), "sk"
+            F.explode(tm.window_ends_of_pane(F.col("pane_start"), size_ms, hop_ms)).alias("window_end"), "sk", "one"
         )
     else:
         block_ms = m * g
@@ -57,21 +59,26 @@ def approx_top_n(
             return (e - F.lit(size_ms) <= block) & (e >= block + F.lit(block_ms))
 
         pane_ends = F.filter(tm.window_ends_of_pane(start, size_ms, hop_ms), lambda e: ~holds_block(e))
-        single = panes.select(F.explode(pane_ends).alias("window_end"), "sk")
-        blocks = panes.groupBy("block").agg(F.expr(f"approx_top_k_combine(sk, {max_tracked})").alias("sk"))
+        single = panes.select(F.explode(pane_ends).alias("window_end"), "sk", "one")
+        blocks = panes.groupBy("block").agg(F.expr(f"approx_top_k_combine(sk, {max_tracked})").alias("sk"), F.min("one").alias("one"))
         first = tm.ceil_to(block + F.lit(block_ms - size_ms), hop_ms) + F.lit(size_ms)
         last = tm.floor_to(block, hop_ms) + F.lit(size_ms)
         block_ends = F.when(first <= last, F.sequence(first, last, F.lit(hop_ms))).otherwise(
             F.array().cast("array<long>")
         )
-        whole = blocks.select(F.explode(block_ends).alias("window_end"), "sk")
+        whole = blocks.select(F.explode(block_ends).alias("window_end"), "sk", "one")
         pieces = single.unionByName(whole)
-    merged = pieces.groupBy("window_end").agg(F.expr(f"approx_top_k_combine(sk, {max_tracked})").alias("sk"))
+    merged = pieces.groupBy("window_end").agg(F.expr(f"approx_top_k_combine(sk, {max_tracked})").alias("sk"), F.min("one").alias("one"))
     # Ask for more candidates than n so that ties at the cut are broken by entity.
     k = min(max_tracked, max(4 * n, n + 16))
-    candidates = merged.select("window_end", F.explode(F.expr(f"approx_top_k_estimate(sk, {k})")).alias("e"))
-    flat = candidates.select(
-        "window_end", F.col("e.item").cast("string").alias(entity), F.col("e.count").cast("long").alias("count")
+    # Among very many equally rare entities the sketch names none.  Any of them, counted once, is then
+    # within the error bound, so no window is lost.
+    estimated = merged.select("window_end", "one", F.expr(f"approx_top_k_estimate(sk, {k})").alias("es"))
+    candidates = estimated.select("window_end", "one", F.explode_outer("es").alias("e"))
+    flat = candidates.where("e IS NOT NULL OR one IS NOT NULL").select(
+        "window_end",
+        F.coalesce(F.col("e.item").cast("string"), "one").alias(entity),
+        F.coalesce(F.col("e.count").cast("long"), F.lit(1)).alias("count"),
     )
     ranked = ranking.top_n(flat, ["window_end"], [F.col("count").desc(), F.col(entity).asc()], n)
     return ranked.select("window_end", F.col("rank").cast("int").alias("rank"), entity, "count")

@@ -131,8 +131,9 @@ def retweet_tally(
 
     last_cols = ["last"] if by_name else []
 
-    # Additive roots: only originals (o tweets) or only retweets (r tweets when ordered).
-    simple_tweets = F.col("o") + F.col("r") if ordered else F.col("o")
+    # Additive roots: only originals (o tweets) or only retweets, which are all early (r tweets when
+    # ordered).  The same columns as for mixed roots let both branches share one scan.
+    simple_tweets = F.col("o") + F.col("early") if ordered else F.col("o")
     simple = (
         panes.where(~F.col("mixed"))
         .groupBy(*keys, "pane")

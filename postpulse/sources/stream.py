@@ -23,12 +23,22 @@ def read_table_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream the files of ``folder`` (matching ``file_glob``, default ``<table>.<fmt>``
-    and ``<table>-*.<fmt>``) with the declared schema of ``table``."""
+    and ``<table>-*.<fmt>``) with the declared schema of ``table``.
+
+    If ``<folder>/<table>.<fmt>`` is itself a folder of part files, these are streamed."""
     reader = spark.readStream.schema(S.TABLES[table]).format(fmt)
-    reader = reader.option("pathGlobFilter", file_glob or f"{{{table}.{fmt},{table}-*.{fmt}}}")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+    parts = f"{folder.rstrip('/')}/{table}.{fmt}"
+    if not file_glob and _is_folder(spark, parts):
+        return reader.load(parts)
+    return reader.option("pathGlobFilter", file_glob or f"{{{table}.{fmt},{table}-*.{fmt}}}").load(folder)
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(path) and files.getFileStatus(path).isDirectory()
 
 
 def read_posts_stream(spark: SparkSession, folder: str, **kw) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.functions.json_value import one_json_value
 from postpulse import schema as S
 from postpulse.functions import rows
 
@@ -72,7 +73,7 @@ def with_parsed_value(wire: DataFrame, value_col: str = "value") -> DataFrame:
     value = F.col(value_col)
     out = wire.withColumn("_w_text", F.when(F.is_valid_utf8(value), value.cast("string")))
     is_object = F.regexp_like(F.col("_w_text"), F.lit(r"^[ \t\r\n]*\{"))
-    out = out.withColumn("_status", F.when(is_object, F.try_parse_json(F.col("_w_text"))))
+    out = out.withColumn("_status", F.when(is_object, one_json_value(F.col("_w_text"))))
     out = out.withColumns({name: _get(F.col("_status"), path) for name, path in _PARTS.items()})
     out = out.withColumns(
         {

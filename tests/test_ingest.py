@@ -8,6 +8,8 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 from postpulse import schema as S
 from postpulse.plans import ingest
 from postpulse.sources import posts_json, stream, tables, wire
@@ -142,3 +144,23 @@ def test_malformed_json_line_fails(spark):
         f.write('{"id": 2, "event_time": "2025-06-14T08:00:0\n')
     with pytest.raises(Exception):
         posts_json.load_posts_json(spark, folder).collect()
+
+
+def test_exactly_one_json_value_decodes(spark):
+    from postpulse.functions.json_value import one_json_value
+
+    # Deliberately malformed JSON, made up for the test.
+    bad = ['{"Id":1} trailing', '{"Id":1}{"Id":2}', '{"Id":1},{"Id":2}', '{"Id":1}]', '{"Id":1}],[1', "", "{", None]
+    good = ['{"Id":1}', ' {"a":[1,{"b":null}]} ', "[4]", '"x"', "0"]
+    found = spark.createDataFrame([(t,) for t in bad + good], "t string").select("t", one_json_value(F.col("t")).isNotNull().alias("ok"))
+    assert {r["t"]: r["ok"] for r in found.collect()} == dict.fromkeys(bad, False) | dict.fromkeys(good, True)
+
+
+def test_raw_stream_reads_a_table_of_part_files(spark, sf0001, tmp_path):
+    from postpulse.sources.stream import read_status_wire_stream
+
+    raw = spark.read.parquet(f"{sf0001}/status_wire.parquet")
+    raw.repartition(3).write.parquet(f"{tmp_path}/in/status_wire.parquet")
+    stream = read_status_wire_stream(spark, f"{tmp_path}/in").writeStream.format("parquet").option("checkpointLocation", f"{tmp_path}/c")
+    stream.trigger(availableNow=True).start(f"{tmp_path}/out").awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/out").count() == raw.count()

@@ -105,3 +105,11 @@ def test_block_decomposition_counts_each_pane_once(spark, ms, shape):
     expected = sorted(tuple(r) for r in exact.select("window_end", F.col("rank").cast("int"), "user_name",
                                                      "count").collect())
     assert approx == expected
+
+
+def test_a_window_of_equally_rare_names_is_kept(spark):
+    from postpulse.operators.sketches import approx_top_n
+
+    rows = spark.range(60_000).selectExpr("timestamp'2025-06-14 08:00:01' AS event_time", "concat('name', id) AS name")
+    found = approx_top_n(rows, "name", "10 seconds", "10 seconds", 20).collect()
+    assert found and all(r["name"].startswith("name") and 1 <= r["count"] < 60 for r in found)
