@@ -119,7 +119,7 @@ def _linked(task: np.ndarray, prints: np.ndarray, reach: int) -> pa.RecordBatch:
     sizes = np.diff(np.r_[starts, len(task)])
     left, right = [], []
     inside = np.repeat((sizes > 1) & (sizes <= FEW), sizes)
-    values_in, task_in, = values[inside], task[inside]
+    values_in, task_in = values[inside], task[inside]
     table = _distances(values_in)
     for step in range(1, FEW):
         i = np.flatnonzero(task_in[step:] == task_in[:-step])
