@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse import session as ps
 from postpulse.functions import keys, rows
 from postpulse.functions import time as tm
 from postpulse.operators import running
@@ -101,7 +102,10 @@ def late_rows_dropped_rows(posts: DataFrame, size="10 minutes", hop="10 seconds"
 
 
 def invalid_posts_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return invalid_posts_quarantine_rows(tables.read_posts(spark, folder))
+    """Write the posts that the feeds cannot read, with every reason, to a quarantine folder and return them."""
+    path = ps.scratch_path(spark, "posts-quarantine")
+    invalid_posts_quarantine_rows(tables.read_posts(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def record_key_audit(spark: SparkSession, folder: str) -> DataFrame:
