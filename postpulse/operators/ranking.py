@@ -1,14 +1,9 @@
 """Top-N per group with a total order.
 
-Batch: ``row_number`` over the group ordered by the caller's columns, cut at N.
-Spark plans this as a WindowGroupLimit, which keeps only N rows per group and map
-partition before the shuffle, so a window with millions of distinct entities never
-moves more than N rows per partition.
-
-Stream: a second stateful aggregation per window gathers (sort key, entity) pairs,
-sorts them and keeps the first N.  To bound the list a single window has to hold,
-entities are first reduced to their top N inside ``buckets`` hash buckets per window,
-and the buckets' winners are merged; the result is exact.
+``row_number`` over the group ordered by the caller's columns, cut at N.  Spark plans this
+as a WindowGroupLimit, which keeps only N rows per group and map partition before the
+shuffle, so a window with millions of distinct entities never moves more than N rows per
+partition.  A stream ranks each micro-batch of closed windows the same way.
 """
 
 from __future__ import annotations
@@ -37,49 +32,3 @@ def top_n_global(df: DataFrame, order: list[Column], n: int, rank_col: str = "ra
     """
     head = df.orderBy(*order).limit(n)
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
-
-
-def top_n_arrays(
-    df: DataFrame,
-    group_cols: list[str],
-    sort_fields: list[tuple[str, Column]],
-    value_fields: list[tuple[str, Column]],
-    n: int,
-    out_col: str = "top",
-    buckets: int = 0,
-    bucket_key: Column | None = None,
-) -> DataFrame:
-    """Per group, an array of the first ``n`` structs in ascending ``sort_fields`` order.
-
-    Works on streams (aggregations only).  ``sort_fields`` must give a total order;
-    negate a column to sort it descending.  With ``buckets`` > 1 the entities are
-    first cut to ``n`` inside each hash bucket of ``bucket_key``.
-    """
-    fields = [c.alias(name) for name, c in sort_fields + value_fields]
-
-    def cut(frame: DataFrame, keys: list) -> DataFrame:
-        return frame.groupBy(*keys).agg(
-            F.slice(F.array_sort(F.collect_list(F.struct(*fields))), 1, n).alias(out_col)
-        )
-
-    if buckets and buckets > 1:
-        assert bucket_key is not None
-        first = cut(df.withColumn("_bucket", F.pmod(F.xxhash64(bucket_key), F.lit(buckets))),
-                    group_cols + ["_bucket"])
-        flat = first.select(*group_cols, F.explode(out_col).alias("_e")).select(
-            *group_cols, *[F.col("_e." + name).alias(name) for name, _ in sort_fields + value_fields]
-        )
-        fields = [F.col(name) for name, _ in sort_fields + value_fields]
-        return cut(flat, group_cols)
-    return cut(df, group_cols)
-
-
-def explode_ranked(df: DataFrame, keep_cols: list[str], array_col: str, fields: list[str],
-                   rank_col: str = "rank") -> DataFrame:
-    """Turn an array of ranked structs into one row per element with a 1-based rank."""
-    exploded = df.select(*keep_cols, F.posexplode(array_col).alias("_pos", "_e"))
-    return exploded.select(
-        *keep_cols,
-        (F.col("_pos") + 1).cast("int").alias(rank_col),
-        *[F.col("_e." + f).alias(f) for f in fields],
-    )

@@ -264,67 +264,41 @@ def mixed_root_windows(
     )
 
 
-def retweet_tally_stream(
-    posts: DataFrame,
-    size="1 hour",
-    hop="30 seconds",
-    verified_only: bool = False,
-    ordered: bool = True,
-) -> DataFrame:
-    """Streaming form of ``retweet_tally`` (author = whole profile), for append mode.
-
-    Chained stateful aggregations on a watermarked stream:
+def windowed_events(posts: DataFrame, size="1 hour", hop="30 seconds", verified_only: bool = False) -> DataFrame:
+    """Streaming half of the tally: o originals and r retweets per (window, author profile, root, instant, id).
 
-    1. per pane (tumbling gcd(size, hop)), author and root: o, r, and the pane-local
-       count of retweets before the pane's first original (the retweet order keys are
-       gathered per pane only, so the list is bounded by one pane of one root);
-    2. per window (re-windowed on ``window_time`` of the pane), author and root: the
-       at most size/hop pane summaries, folded in pane order into o, r and e;
-    3. per window and author: nb_tweets and nb_rt.
+    Rows are grouped by the window itself, so a late row still counts in each window that is
+    open.  The counts only add up, so no state row holds a list.  In append mode all rows of a
+    window arrive in the micro-batch that closes it, ready for ``tally_of_events``.
     """
-    size_ms, hop_ms = tm.to_ms(size), tm.to_ms(hop)
-    pane_ms = tm.pane_size(size_ms, hop_ms)
-    keys = list(PROFILE_FIELDS)
-    rows = credited_rows(posts, "profile", verified_only)
-    ord_ = F.struct(tm.epoch_us("event_time").alias("us"), F.col("id"))
-    orig = ~F.col("is_rt")
-    s1 = rows.groupBy(F.window("event_time", tm.interval_text(pane_ms)).alias("pane"), *keys, "root").agg(
-        F.count_if(orig).alias("o"),
-        F.count_if(F.col("is_rt")).alias("r"),
-        F.min(F.when(orig, ord_)).alias("fo"),
-        F.collect_list(F.when(F.col("is_rt"), ord_)).alias("rts"),
-    )
-    s1 = s1.select(
-        "pane",
-        *keys,
-        "root",
-        "o",
-        "r",
-        F.size(F.filter("rts", lambda x: F.col("fo").isNull() | (x < F.col("fo")))).alias("early"),
+    rows = credited_rows(posts, "profile", verified_only).withColumn("us", tm.epoch_us("event_time"))
+    window = F.window("event_time", tm.interval_text(tm.to_ms(size)), tm.interval_text(tm.to_ms(hop)))
+    counted = rows.groupBy(window.alias("window"), *PROFILE_FIELDS, "root", "us", "id").agg(
+        F.count_if(~F.col("is_rt")).alias("o"), F.count_if(F.col("is_rt")).alias("r")
     )
-    win = F.window(F.window_time("pane"), tm.interval_text(size_ms), tm.interval_text(hop_ms))
-    s2 = s1.groupBy(win.alias("window"), *keys, "root").agg(
-        F.array_sort(
-            F.collect_list(F.struct(F.col("pane.start").alias("p"), "o", "r", "early"))
-        ).alias("panes")
+    return counted.select(tm.epoch_ms(F.col("window.end")).alias("window_end"), *PROFILE_FIELDS, "root", "us", "id", "o", "r")
+
+
+def tally_of_events(events: DataFrame, size="1 hour", hop="30 seconds") -> DataFrame:
+    """The ordered tally per window and author profile, from the rows of ``windowed_events``.
+
+    The retweets before a root's first original are found pane by pane and then over the
+    root's pane totals, so a viral root is split by time.  ``events`` is read once.
+    """
+    root = ["window_end", *PROFILE_FIELDS, "root"]
+    pane = tm.floor_to(F.floor(F.col("us") / 1000).cast("long"), tm.pane_size(tm.to_ms(size), tm.to_ms(hop)))
+    order = F.struct("us", "id")
+    first = F.min(F.when(F.col("o") > 0, order)).over(Window.partitionBy(*root, "pane"))
+    panes = (
+        events.withColumn("pane", pane).withColumn("early", F.when(first.isNull() | (order < first), F.col("r")).otherwise(0))
+        .groupBy(*root, "pane").agg(*(F.sum(c).alias(c) for c in ("o", "r", "early")))
     )
-    init = F.struct(F.lit(False).alias("seen"), F.lit(0).cast("long").alias("e"))
-    folded = F.aggregate(
-        "panes",
-        init,
-        lambda acc, x: F.when(acc["seen"], acc)
-        .when(x["o"] > 0, F.struct(F.lit(True).alias("seen"), (acc["e"] + x["early"]).alias("e")))
-        .otherwise(F.struct(F.lit(False).alias("seen"), (acc["e"] + x["r"]).alias("e"))),
+    first_pane = F.min(F.when(F.col("o") > 0, F.col("pane"))).over(Window.partitionBy(*root))
+    roots = (
+        panes.withColumn("early", F.when(F.col("pane") > first_pane, 0).otherwise(F.col("early")))
+        .groupBy(*root).agg(*(F.sum(c).alias(c) for c in ("o", "r", "early")))
     )
-    o_w = F.aggregate("panes", F.lit(0).cast("long"), lambda a, x: a + x["o"])
-    r_w = F.aggregate("panes", F.lit(0).cast("long"), lambda a, x: a + x["r"])
-    tweets = (o_w + folded["e"]) if ordered else o_w
-    s2 = s2.select(
-        "window",
-        *keys,
-        tweets.alias("tweets"),
-        F.when(o_w > 0, r_w).otherwise(F.lit(0).cast("long")).alias("rts"),
+    return roots.groupBy("window_end", *PROFILE_FIELDS).agg(
+        F.sum(F.col("o") + F.col("early")).alias("nb_tweets"),
+        F.sum(F.when(F.col("o") > 0, F.col("r")).otherwise(0)).alias("nb_rt"),
     )
-    return s2.groupBy("window", *keys).agg(
-        F.sum("tweets").cast("long").alias("nb_tweets"), F.sum("rts").cast("long").alias("nb_rt")
-    ).withColumn("window_end", tm.epoch_ms(F.col("window.end")))

@@ -104,21 +104,22 @@ def rate_gauge_rows(posts: DataFrame, size=GAUGE_WINDOW, hop=GAUGE_HOP) -> DataF
     return peaked.select("window_end", "ratio", "max")
 
 
-def _top(counts: DataFrame, entity: str, n: int) -> DataFrame:
+def top_of_counts(counts: DataFrame, entity: str, n: int) -> DataFrame:
+    """Each window's ``n`` highest counts, ties by the entity's name."""
     ranked = ranking.top_n(counts, ["window_end"], [F.col("count").desc(), F.col(entity).asc()], n)
     return ranked.select("window_end", F.col("rank").cast("int").alias("rank"), entity, "count")
 
 
 def top_hashtags_rows(posts: DataFrame, size=HASHTAG_WINDOW, hop=HASHTAG_HOP, n=HASHTAG_TOP) -> DataFrame:
-    return _top(windowed_hashtag_counts_rows(posts, size, hop), "hashtag", n)
+    return top_of_counts(windowed_hashtag_counts_rows(posts, size, hop), "hashtag", n)
 
 
 def top_users_rows(posts: DataFrame, size=USER_WINDOW, hop=USER_HOP, n=USER_TOP) -> DataFrame:
-    return _top(windowed_user_counts_rows(posts, size, hop), "user_name", n)
+    return top_of_counts(windowed_user_counts_rows(posts, size, hop), "user_name", n)
 
 
 def top_languages_rows(posts: DataFrame, size=LANG_WINDOW, hop=LANG_HOP, n=LANG_TOP) -> DataFrame:
-    return _top(windowed_language_counts_rows(posts, size, hop), "lang", n)
+    return top_of_counts(windowed_language_counts_rows(posts, size, hop), "lang", n)
 
 
 def geo_markers(posts: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -47,12 +47,20 @@ def retweet_tally_rows(posts: DataFrame, size=INFLUENCE_WINDOW, hop=INFLUENCE_HO
 
 def influence_scores_rows(posts: DataFrame, size=INFLUENCE_WINDOW, hop=INFLUENCE_HOP, ordered=True) -> DataFrame:
     """Scores of every verified original author profile per window, before the cut."""
-    t = tally.retweet_tally(posts, size, hop, identity="profile", verified_only=True, ordered=ordered)
-    return _scored(t, "followers_count").select(
+    return _profile_scores(tally.retweet_tally(posts, size, hop, identity="profile", verified_only=True, ordered=ordered))
+
+
+def _profile_scores(tallied: DataFrame) -> DataFrame:
+    return _scored(tallied, "followers_count").select(
         "window_end", "screen_name", "profile_image_url", *LEADERBOARD_COLUMNS[1:]
     )
 
 
+def influential_users_of_events(events: DataFrame, size=INFLUENCE_WINDOW, hop=INFLUENCE_HOP, n=INFLUENCE_TOP) -> DataFrame:
+    """Leaderboards of closed windows, from the events that a stream counted in them."""
+    return _cut(_profile_scores(tally.tally_of_events(events, size, hop)), n, ["window_end"])
+
+
 def influential_users_rows(posts: DataFrame, size=INFLUENCE_WINDOW, hop=INFLUENCE_HOP,
                            n=INFLUENCE_TOP, ordered=True) -> DataFrame:
     return _cut(influence_scores_rows(posts, size, hop, ordered), n, ["window_end"])

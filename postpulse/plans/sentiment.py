@@ -24,15 +24,19 @@ def scorer_reply_failures_rows(replies: DataFrame) -> DataFrame:
     return sn.reply_failures(replies)
 
 
-def label_posts_with_replies(posts: DataFrame, replies: DataFrame) -> DataFrame:
-    """English rows with the label of their post's earliest usable reply (or null)."""
-    labels = sn.reply_labels(replies).select(F.col("post_id").alias("id"), "label")
+def labels_of_replies(replies: DataFrame) -> DataFrame:
+    """(id, label) per post: the label of its earliest usable reply, or null."""
+    return sn.reply_labels(replies).select(F.col("post_id").alias("id"), "label")
+
+
+def label_posts(posts: DataFrame, labels: DataFrame) -> DataFrame:
+    """English rows with their post's label (or null)."""
     english = sn.english_rows(posts).select("id", "event_time")
     return english.join(labels, "id", "left")
 
 
 def sentiment_counts_rows(posts: DataFrame, replies: DataFrame, size=SENTIMENT_WINDOW) -> DataFrame:
-    return sn.class_tally(label_posts_with_replies(posts, replies), size)
+    return sn.class_tally(label_posts(posts, labels_of_replies(replies)), size)
 
 
 def lexicon_sentiment_scores_rows(posts: DataFrame, lexicon: DataFrame) -> DataFrame:

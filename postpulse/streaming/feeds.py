@@ -3,7 +3,9 @@ posts DataFrame that is either a batch over history or a watermarked stream.
 
 Batch forms reuse the plans in ``postpulse.plans``; stream forms use window()
 aggregations in append mode, so each window is published once, when the watermark
-(event time minus the feed's grace) passes its end.
+(event time minus the feed's grace) passes its end.  Feeds that rank entities keep only
+counts in their state (``closed``).  All counts of a window leave it in one micro-batch,
+which is ranked by the batch plan (``rank``).
 """
 
 from __future__ import annotations
@@ -14,17 +16,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.functions import scores
 from postpulse.functions import time as tm
-from postpulse.operators import ranking, sentiment, tally, windows
+from postpulse.operators import sentiment, tally, windows
 from postpulse.plans import feeds as bf
 from postpulse.plans import influence as inf
 from postpulse.plans import sentiment as sp
+from postpulse.session import stored
 from postpulse.streaming import gauge, messages as M
 
-# Per-window lists of one top-N feed are first cut per hash bucket, then merged.
-TOP_BUCKETS = 16
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -65,129 +64,44 @@ def gauge_messages(posts: DataFrame, **_) -> DataFrame:
     return M.gauge_messages(gauge_typed(posts), tm.to_ms(bf.GAUGE_WINDOW))
 
 
-# ----------------------------------------------------------------------------- top lists
-
-
-def _top_arrays(posts: DataFrame, entity: str, rows_of, size, hop, n, batch_rows) -> DataFrame:
-    """(window_end, top) with top = array<struct<entity, count>> in rank order."""
-    if not posts.isStreaming:
-        return M.ranked_to_arrays(batch_rows(posts), [entity, "count"])
-    counts = windows.windowed_counts(rows_of(posts), [entity], size, hop)
-    arrays = ranking.top_n_arrays(
-        counts,
-        ["window"],
-        sort_fields=[("neg_count", -F.col("count")), (entity, F.col(entity))],
-        value_fields=[("count", F.col("count"))],
-        n=n,
-        buckets=TOP_BUCKETS,
-        bucket_key=F.col(entity),
-    )
-    return arrays.select(
-        tm.epoch_ms(F.col("window.end")).alias("window_end"),
-        F.transform("top", lambda e: F.struct(e[entity].alias(entity), e["count"].alias("count"))).alias("top"),
-    )
-
-
-def _top_typed(arrays: DataFrame, entity: str) -> DataFrame:
-    return ranking.explode_ranked(arrays, ["window_end"], "top", [entity, "count"]).select(
-        "window_end", "rank", entity, "count"
-    )
-
-
-def hashtag_arrays(posts: DataFrame) -> DataFrame:
-    return _top_arrays(posts, "hashtag", bf.hashtag_rows, bf.HASHTAG_WINDOW, bf.HASHTAG_HOP, bf.HASHTAG_TOP,
-                       bf.top_hashtags_rows)
-
-
-def user_arrays(posts: DataFrame) -> DataFrame:
-    return _top_arrays(posts, "user_name", bf.user_rows, bf.USER_WINDOW, bf.USER_HOP, bf.USER_TOP,
-                       bf.top_users_rows)
-
-
-def language_arrays(posts: DataFrame) -> DataFrame:
-    return _top_arrays(posts, "lang", bf.language_rows, bf.LANG_WINDOW, bf.LANG_HOP, bf.LANG_TOP,
-                       bf.top_languages_rows)
+# ----------------------------------------------------------------------------- ranked feeds
 
 
-def hashtag_typed(posts: DataFrame, **_) -> DataFrame:
-    return bf.top_hashtags_rows(posts) if not posts.isStreaming else _top_typed(hashtag_arrays(posts), "hashtag")
-
-
-def user_typed(posts: DataFrame, **_) -> DataFrame:
-    return bf.top_users_rows(posts) if not posts.isStreaming else _top_typed(user_arrays(posts), "user_name")
-
-
-def language_typed(posts: DataFrame, **_) -> DataFrame:
-    return bf.top_languages_rows(posts) if not posts.isStreaming else _top_typed(language_arrays(posts), "lang")
-
-
-def hashtag_messages(posts: DataFrame, **_) -> DataFrame:
-    return M.top_messages(hashtag_arrays(posts), M.HASHTAG_COUNT, tm.to_ms(bf.HASHTAG_WINDOW))
-
-
-def user_messages(posts: DataFrame, **_) -> DataFrame:
-    return M.top_messages(user_arrays(posts), M.USER_COUNT, tm.to_ms(bf.USER_WINDOW))
+@dataclass(frozen=True)
+class RankedFeed(Feed):
+    """A feed of lists per window; ``typed`` and ``messages`` are its batch forms."""
 
+    closed: Callable[[DataFrame], DataFrame] | None = None
+    rank: Callable[[DataFrame], DataFrame] | None = None
+    publish: Callable[[DataFrame], DataFrame] | None = None
 
-def language_messages(posts: DataFrame, **_) -> DataFrame:
-    return M.top_messages(language_arrays(posts), M.LANGUAGE_COUNT, tm.to_ms(bf.LANG_WINDOW))
 
+def _ranked(label: str, query: str, grace_ms: int, typed, closed, rank, publish) -> RankedFeed:
+    return RankedFeed(
+        label, query, grace_ms, lambda posts, **_: typed(posts), lambda posts, **_: publish(typed(posts)),
+        closed=closed, rank=rank, publish=publish,
+    )
 
-# ----------------------------------------------------------------------------- influence
 
-LEADER_FIELDS = inf.LEADERBOARD_COLUMNS
+def _top_feed(label: str, query: str, grace_ms: int, entity: str, counts, size, n: int) -> RankedFeed:
+    def rank(counted: DataFrame) -> DataFrame:
+        return bf.top_of_counts(counted, entity, n)
 
+    def publish(rows: DataFrame) -> DataFrame:
+        return M.top_messages(M.ranked_to_arrays(rows, [entity, "count"]), label, tm.to_ms(size))
 
-def influence_arrays(posts: DataFrame) -> DataFrame:
-    """(window_end, top) with the window's leaderboard entries in rank order."""
-    if not posts.isStreaming:
-        return M.ranked_to_arrays(inf.influential_users_rows(posts), LEADER_FIELDS)
-    t = tally.retweet_tally_stream(posts, inf.INFLUENCE_WINDOW, inf.INFLUENCE_HOP, verified_only=True)
-    scored = t.select(
-        "window",
-        "screen_name",
-        F.col("followers_count").alias("nb_followers"),
-        "nb_tweets",
-        "nb_rt",
-        scores.influence_index(F.col("nb_rt"), F.col("nb_tweets"), F.col("followers_count")).alias(
-            "indice_influence"
-        ),
-        scores.mean_retweets(F.col("nb_rt"), F.col("nb_tweets")).alias("rt_moyen"),
-        "profile_image_url",
-    )
-    arrays = ranking.top_n_arrays(
-        scored,
-        ["window"],
-        sort_fields=[
-            ("neg_index", -F.col("indice_influence")),
-            ("screen_name", F.col("screen_name")),
-            ("nb_followers", F.col("nb_followers")),
-            ("nb_tweets", F.col("nb_tweets")),
-            ("nb_rt", F.col("nb_rt")),
-        ],
-        value_fields=[
-            ("indice_influence", F.col("indice_influence")),
-            ("rt_moyen", F.col("rt_moyen")),
-            ("profile_image_url", F.col("profile_image_url")),
-        ],
-        n=inf.INFLUENCE_TOP,
-        buckets=TOP_BUCKETS,
-        bucket_key=F.col("screen_name"),
-    )
-    return arrays.select(
-        tm.epoch_ms(F.col("window.end")).alias("window_end"),
-        F.transform("top", lambda e: F.struct(*[e[f].alias(f) for f in LEADER_FIELDS])).alias("top"),
-    )
+    return _ranked(label, query, grace_ms, lambda posts: rank(counts(posts)), counts, rank, publish)
 
 
-def influence_typed(posts: DataFrame, **_) -> DataFrame:
-    if not posts.isStreaming:
-        return inf.influential_users_rows(posts)
-    return ranking.explode_ranked(influence_arrays(posts), ["window_end"], "top", LEADER_FIELDS)
+def _influence_feed() -> RankedFeed:
+    def closed(posts: DataFrame) -> DataFrame:
+        return tally.windowed_events(posts, inf.INFLUENCE_WINDOW, inf.INFLUENCE_HOP, verified_only=True)
 
+    def publish(rows: DataFrame) -> DataFrame:
+        return M.influence_messages(M.ranked_to_arrays(rows, inf.LEADERBOARD_COLUMNS))
 
-def influence_messages(posts: DataFrame, **_) -> DataFrame:
-    return M.influence_messages(influence_arrays(posts))
+    return _ranked(M.INFLUENCIAL_USERS, "influential_users", 1000, inf.influential_users_rows, closed,
+                   inf.influential_users_of_events, publish)
 
 
 # ----------------------------------------------------------------------------- sentiment
@@ -198,12 +112,14 @@ def sentiment_typed(posts: DataFrame, replies: DataFrame | None = None, scorer=N
 
     Labels come from ``scorer`` (a function adding ``label`` to English rows: the word
     list, the trained model or a remote client, all applied row by row with no join)
-    or, without one, from the scorer's recorded ``replies`` joined on post id.
+    or, without one, from the scorer's recorded ``replies`` joined on post id.  A stream
+    decodes the replies once, when it starts.
     """
     if scorer is not None:
         labelled = scorer(sentiment.english_rows(posts).select("id", "event_time", "text"))
     elif replies is not None:
-        labelled = sp.label_posts_with_replies(posts, replies)
+        labels = sp.labels_of_replies(replies)
+        labelled = sp.label_posts(posts, stored(labels, "reply-labels") if posts.isStreaming else labels)
     else:
         raise ValueError("the sentiment feed needs a scorer or the recorded scorer replies")
     return sentiment.class_tally(labelled, sp.SENTIMENT_WINDOW).select("window_end", "positive", "negative")
@@ -229,10 +145,10 @@ FEEDS: dict[str, Feed] = {
     for f in [
         Feed(M.TWEET_COUNT, "post_rate", 0, rate_typed, rate_messages),
         Feed(M.TWEET_COUNT_GAUGE, "rate_gauge", 0, gauge_typed, gauge_messages),
-        Feed(M.HASHTAG_COUNT, "top_hashtags", 100, hashtag_typed, hashtag_messages),
-        Feed(M.USER_COUNT, "top_users", 100, user_typed, user_messages),
-        Feed(M.LANGUAGE_COUNT, "top_languages", 500, language_typed, language_messages),
-        Feed(M.INFLUENCIAL_USERS, "influential_users", 1000, influence_typed, influence_messages),
+        _top_feed(M.HASHTAG_COUNT, "top_hashtags", 100, "hashtag", bf.windowed_hashtag_counts_rows, bf.HASHTAG_WINDOW, bf.HASHTAG_TOP),
+        _top_feed(M.USER_COUNT, "top_users", 100, "user_name", bf.windowed_user_counts_rows, bf.USER_WINDOW, bf.USER_TOP),
+        _top_feed(M.LANGUAGE_COUNT, "top_languages", 500, "lang", bf.windowed_language_counts_rows, bf.LANG_WINDOW, bf.LANG_TOP),
+        _influence_feed(),
         Feed(M.SENTIMENT_ANALYSIS, "sentiment_counts", 500, sentiment_typed, sentiment_messages, needs_replies=True),
         Feed(M.TWEET_LOCATION, "geo_posts", 0, location_typed, location_messages),
     ]

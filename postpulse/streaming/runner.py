@@ -5,7 +5,8 @@ failing or restarting one feed never changes another's output, and each resumes
 from its checkpoint without loss or repeats.  Messages of all feeds go to one
 dashboard destination: one Kafka topic, or one folder with a subfolder per feed
 (a file sink owns its folder's commit log).  Typed result rows go to one table
-folder per feed.
+folder per feed.  Feeds that rank entities write each micro-batch of closed windows under
+its number, so that a repeated one replaces itself.
 """
 
 from __future__ import annotations
@@ -14,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from postpulse import schema as S
 from postpulse.functions import time as tm
 from postpulse.streaming import gauge
 from postpulse.streaming import messages as M
-from postpulse.streaming.feeds import BY_QUERY, FEEDS, Feed
+from postpulse.streaming.feeds import BY_QUERY, FEEDS, Feed, RankedFeed
+
+BATCH = "micro_batch"  # partition column of the tables of ranked feeds
 
 
 def _watermarked(posts: DataFrame, feed: Feed) -> DataFrame:
@@ -32,6 +36,30 @@ def _writer(df: DataFrame, name: str, checkpoint: str, trigger: dict, sink: str,
     return w.format(sink)
 
 
+def _start(feed: Feed, posts: DataFrame, as_messages: bool, name: str, checkpoint: str, trigger: dict, sink: str,
+           options: dict, **labelling) -> StreamingQuery:
+    live = _watermarked(posts, feed)
+    if not isinstance(feed, RankedFeed):
+        rows = (feed.messages if as_messages else feed.typed)(live, **labelling)
+        return _writer(_for_sink(rows, sink), name, checkpoint, trigger, sink, options).start()
+
+    def write(closed: DataFrame, batch: int) -> None:
+        ranked = feed.rank(closed)
+        rows = _for_sink(feed.publish(ranked) if as_messages else ranked, sink)
+        if sink == "kafka":
+            rows.write.format(sink).options(**options).save()
+        else:  # a repeated micro-batch replaces what it wrote before
+            (rows.withColumn(BATCH, F.lit(batch)).write.format(sink).partitionBy(BATCH).mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").options(**options).save())
+
+    counted = feed.closed(live).writeStream.queryName(name).outputMode("append")
+    return counted.option("checkpointLocation", checkpoint).trigger(**trigger).foreachBatch(write).start()
+
+
+def _for_sink(rows: DataFrame, sink: str) -> DataFrame:
+    return rows.select("key", "value") if sink == "kafka" else rows
+
+
 def _prepare(spark: SparkSession) -> None:
     # RocksDB keeps large window state off the JVM heap; the gauge's stateful
     # processor requires it.
@@ -61,13 +89,11 @@ def start_dashboard(
     started = {}
     for label in labels or list(FEEDS):
         feed = FEEDS[label]
-        msgs = feed.messages(_watermarked(posts, feed), replies=replies, scorer=scorer)
         opts = dict(sink_options or {})
-        if sink == "kafka":
-            msgs = msgs.select("key", "value")
-        else:
+        if sink != "kafka":
             opts["path"] = f"{output}/{label}"
-        started[label] = _writer(msgs, f"dashboard-{label}", f"{checkpoint_root}/{label}", trigger, sink, opts).start()
+        started[label] = _start(feed, posts, True, f"dashboard-{label}", f"{checkpoint_root}/{label}", trigger, sink, opts,
+                                replies=replies, scorer=scorer)
     return started
 
 
@@ -87,10 +113,8 @@ def start_typed_tables(
     started = {}
     for query in queries or list(BY_QUERY):
         feed = BY_QUERY[query]
-        rows = feed.typed(_watermarked(posts, feed), replies=replies, scorer=scorer)
-        started[query] = _writer(
-            rows, f"table-{query}", f"{checkpoint_root}/{query}", trigger, sink, {"path": f"{output}/{query}"}
-        ).start()
+        started[query] = _start(feed, posts, False, f"table-{query}", f"{checkpoint_root}/{query}", trigger, sink,
+                                {"path": f"{output}/{query}"}, replies=replies, scorer=scorer)
     return started
 
 
@@ -117,11 +141,9 @@ def start_custom_feed(
         M.envelope(label, data).alias("value"),
     )
     opts = dict(sink_options or {})
-    if sink == "kafka":
-        msgs = msgs.select("key", "value")
-    else:
+    if sink != "kafka":
         opts["path"] = output
-    return _writer(msgs, f"dashboard-{label}", checkpoint, trigger or {"processingTime": "1 second"}, sink, opts).start()
+    return _writer(_for_sink(msgs, sink), f"dashboard-{label}", checkpoint, trigger or {"processingTime": "1 second"}, sink, opts).start()
 
 
 def await_all(queries: dict[str, StreamingQuery] | list[StreamingQuery]) -> None:
@@ -132,7 +154,7 @@ def await_all(queries: dict[str, StreamingQuery] | list[StreamingQuery]) -> None
 def read_dashboard(spark: SparkSession, output: str, labels: list[str] | None = None) -> DataFrame:
     """All messages written to a dashboard folder (the union of its feed subfolders)."""
     frames = [
-        spark.read.schema("label string, key binary, value string").parquet(f"{output}/{label}")
+        spark.read.schema("label string, key binary, value string").parquet(f"{output}/{label}").select(M.MESSAGE_COLUMNS)
         for label in labels or list(FEEDS)
     ]
     out = frames[0]
@@ -141,6 +163,15 @@ def read_dashboard(spark: SparkSession, output: str, labels: list[str] | None =
     return out
 
 
+def read_typed(spark: SparkSession, output: str, query: str) -> DataFrame:
+    """The typed rows that a feed wrote below ``output``."""
+    feed, path = BY_QUERY[query], f"{output}/{query}"
+    if not isinstance(feed, RankedFeed):
+        return spark.read.parquet(path)
+    rows = feed.typed(spark.createDataFrame([], S.POSTS))  # names the columns even if no window closed
+    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
 def batch_dashboard(posts: DataFrame, labels: list[str] | None = None, replies: DataFrame | None = None,
                     scorer=None) -> DataFrame:
     """Messages of the chosen feeds over a batch of history; every window counts as closed."""

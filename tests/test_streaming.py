@@ -44,7 +44,7 @@ def _typed(spark, folder, queries):
     started = runner.start_typed_tables(_stream(spark, folder), f"{out}/t", f"{out}/c", queries,
                                         trigger={"availableNow": True})
     runner.await_all(started)
-    return {q: spark.read.parquet(f"{out}/t/{q}") for q in queries}
+    return {q: runner.read_typed(spark, f"{out}/t", q) for q in queries}
 
 
 def test_late_rows_are_dropped_from_closed_windows_only(spark):
@@ -62,6 +62,26 @@ def test_late_row_still_counts_while_its_window_is_open(spark):
     assert [(r["window_end"] - BASE_MS, r["count"]) for r in rows] == [(5000, 2), (10000, 1)]
 
 
+def test_late_retweet_counts_in_open_influence_windows(spark):
+    # Made-up posts of one verified author; the retweet of post 1 comes ten minutes late.
+    def original(i, seconds):
+        return _row(i, seconds * 1000)
+
+    retweet = spark.createDataFrame([original(50, 60)], S.POSTS).select(
+        "*", F.struct(F.lit(1).cast("long").alias("id"), F.col("user")).alias("of")
+    )
+    retweeted = S.POSTS["retweeted"].dataType
+    parts = {f.name: F.col(f"of.{f.name}") if f.name in ("id", "user") else F.lit(None).cast(f.dataType) for f in retweeted.fields}
+    retweet = retweet.withColumns({"is_retweet": F.lit(True), "retweeted": F.struct(*(c.alias(n) for n, c in parts.items()))}).drop("of")
+    src = tempfile.mkdtemp(prefix="late-rt-", dir="/tmp")
+    _write_batches(spark, src, [[original(1, 0), original(2, 600)], [original(3, 660)], [original(4, 720)]])
+    retweet.coalesce(1).write.mode("append").parquet(src)
+    _write_batches(spark, src, [[original(5, 780)]] + _end_of_input(100))
+    rows = _typed(spark, src, ["influential_users"])["influential_users"]
+    hour = rows.where(F.col("window_end") == BASE_MS + 3_600_000).collect()
+    assert [(r["nb_tweets"], r["nb_rt"]) for r in hour] == [(5, 1)]
+
+
 def test_gauge_peak_survives_restart_and_stream_equals_batch(spark, sf0001):
     posts = tables.read_posts(spark, sf0001)
     ordered = posts.orderBy("event_time")
