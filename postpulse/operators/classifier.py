@@ -1,7 +1,7 @@
 """A text sentiment classifier trained with Spark MLlib, to replace the remote scorer.
 
 Tokens are maximal runs of letters plus single emoji and other symbols,
-lower-cased; features are binary token counts; the model is a multinomial logistic
+lower-cased; features say which hashed tokens a text has; the model is a multinomial logistic
 regression with an L1 penalty, which keeps only the informative words (the labelled
 texts are mostly filler words around a few cue words, and about 8% of labels are
 noise).  Training and scoring are ordinary distributed MLlib stages.
@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TOKEN_PATTERN = r"\p{L}+|[\p{So}\p{Sk}]"
 CLASSES = (0, 2, 4)
+FEATURES = 1 << 18  # width of the hashed tokens; no vocabulary is gathered or cut
 
 
 def _pipeline(text_col: str) -> Pipeline:
@@ -24,7 +25,7 @@ def _pipeline(text_col: str) -> Pipeline:
         stages=[
             RegexTokenizer(inputCol=text_col, outputCol="_tokens", pattern=TOKEN_PATTERN, gaps=False,
                            toLowercase=True),
-            CountVectorizer(inputCol="_tokens", outputCol="_features", binary=True),
+            HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=FEATURES, binary=True),
             LogisticRegression(featuresCol="_features", labelCol="_label", predictionCol="_prediction",
                                probabilityCol="_probability", rawPredictionCol="_raw",
                                family="multinomial", regParam=0.02, elasticNetParam=1.0, maxIter=300),

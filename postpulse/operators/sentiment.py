@@ -3,7 +3,6 @@ per-window class tally."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,10 +12,6 @@ from postpulse.functions import text as tx
 from postpulse.functions import time as tm
 
 ENGLISH = "en"
-# Lexicons up to this many distinct words are inlined as array literals (a linear
-# scan per word); larger ones, up to MAX_LEXICON_WORDS, use hashed set lookups.
-INLINE_LEXICON_WORDS = 256
-MAX_LEXICON_WORDS = 2_000_000
 
 
 def english_rows(posts: DataFrame) -> DataFrame:
@@ -71,58 +66,39 @@ def _scored(df: DataFrame, pos_words: Column, neg_words: Column) -> DataFrame:
     )
 
 
-def _lexicon_counts_udf(positive: frozenset, negative: frozenset):
-    """Arrow-batched counter of lexicon hits in arrays of words (set lookups)."""
-
-    @F.pandas_udf("struct<p:int,n:int>")
-    def count(words: pd.Series) -> pd.DataFrame:
-        pos = [0 if ws is None else sum(1 for w in ws if w in positive) for ws in words]
-        neg = [0 if ws is None else sum(1 for w in ws if w in negative) for ws in words]
-        return pd.DataFrame({"p": pos, "n": neg})
-
-    return count
-
-
 def score_with_lexicon(df: DataFrame, lexicon: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add positive_words, negative_words, class (0 when negatives outnumber positives,
-    else 4) and label to each row of ``df``; a map-only stage, no shuffle.
-
-    Words are maximal runs of Unicode letters, lower-cased, extracted in the JVM;
-    every occurrence counts.  The lexicon's size is checked before it is shipped to
-    the tasks: up to INLINE_LEXICON_WORDS words it is inlined into the expressions;
-    up to MAX_LEXICON_WORDS it goes to an Arrow-batched counter with set lookups;
-    beyond that the job refuses rather than ship an unbounded table.
+    """Each distinct row of ``df`` with ``copies`` (how often it occurs), positive_words,
+    negative_words, class (0 when negatives outnumber positives, else 4) and label.
+
+    Words are maximal runs of Unicode letters, lower-cased; every occurrence counts.  They are
+    joined with the word list, whatever its size, and summed per row before the shuffle.
     """
-    words = lexicon_words(lexicon)
-    n_words = words.count()
-    if n_words > MAX_LEXICON_WORDS:
-        raise ValueError(f"lexicon of {n_words} words exceeds {MAX_LEXICON_WORDS}")
-    rows = words.collect()
-    positive = [r["word"] for r in rows if r["positive"]]
-    negative = [r["word"] for r in rows if r["negative"]]
-    w = tx.words(F.col(text_col))
-    if n_words <= INLINE_LEXICON_WORDS:
-        pos = F.array(*[F.lit(x) for x in positive]).cast("array<string>")
-        neg = F.array(*[F.lit(x) for x in negative]).cast("array<string>")
-        pos_n = F.coalesce(F.size(F.filter(w, lambda x: F.array_contains(pos, x))), F.lit(0))
-        neg_n = F.coalesce(F.size(F.filter(w, lambda x: F.array_contains(neg, x))), F.lit(0))
-        return _scored(df, pos_n, neg_n)
-    counted = df.withColumn("_hits", _lexicon_counts_udf(frozenset(positive), frozenset(negative))(w))
-    return _scored(counted, F.col("_hits.p"), F.col("_hits.n")).drop("_hits")
+    words = df.select(*df.columns, F.posexplode_outer(tx.words(F.col(text_col))).alias("_at", "_word"))
+    listed = lexicon_words(lexicon).withColumnsRenamed({"word": "_word", "positive": "_positive", "negative": "_negative"})
+    copies = F.count_if(F.coalesce(F.col("_at"), F.lit(0)) == 0)
+    counted = words.join(listed, "_word", "left").groupBy(*df.columns).agg(
+        copies.alias("copies"), F.count_if("_positive").alias("_p"), F.count_if("_negative").alias("_n")
+    )
+    # Copies of a row were summed up together.
+    each = [F.expr(f"{c} div copies") for c in ("_p", "_n")]
+    return _scored(counted, *each).drop("_p", "_n")
 
 
 def class_tally(labelled: DataFrame, size="10 seconds", label_col: str = "label") -> DataFrame:
     """(window_end, positive, negative) per tumbling window with a labelled-or-not row.
 
-    Both counters start at 0, so a window whose rows are all unlabelled shows 0 and 0.
+    Both counters start at 0, so a window whose rows are all unlabelled shows 0 and 0.  A row
+    with a column ``copies`` counts that often; a stream's rows may carry a ``window`` instead
+    of an event time.
     """
     size_ms = tm.to_ms(size)
+    copies = F.col("copies") if "copies" in labelled.columns else F.lit(1)
+    tallies = [
+        F.sum(F.when(F.col(label_col) == label, copies).otherwise(0)).alias(label) for label in (rp.POSITIVE, rp.NEGATIVE)
+    ]
     if labelled.isStreaming:
-        w = F.window("event_time", tm.interval_text(size_ms))
-        return labelled.groupBy(w.alias("window")).agg(
-            F.count_if(F.col(label_col) == rp.POSITIVE).alias("positive"),
-            F.count_if(F.col(label_col) == rp.NEGATIVE).alias("negative"),
-        ).select(
+        at = F.window_time("window") if "window" in labelled.columns else F.col("event_time")
+        return labelled.groupBy(F.window(at, tm.interval_text(size_ms)).alias("window")).agg(*tallies).select(
             tm.epoch_ms(F.col("window.start")).alias("window_start"),
             tm.epoch_ms(F.col("window.end")).alias("window_end"),
             "window",
@@ -130,16 +106,19 @@ def class_tally(labelled: DataFrame, size="10 seconds", label_col: str = "label"
             "negative",
         )
     end = (tm.floor_to(tm.epoch_ms("event_time"), size_ms) + F.lit(size_ms)).alias("window_end")
-    return labelled.groupBy(end).agg(
-        F.count_if(F.col(label_col) == rp.POSITIVE).alias("positive"),
-        F.count_if(F.col(label_col) == rp.NEGATIVE).alias("negative"),
-    )
+    return labelled.groupBy(end).agg(*tallies)
 
 
-def lexicon_scorer(lexicon: DataFrame, text_col: str = "text"):
-    """A scorer for the live sentiment feed: word-list labels added row by row."""
+def lexicon_scorer(lexicon: DataFrame, text_col: str = "text", size="10 seconds"):
+    """A scorer for the live sentiment feed: labels by the word list.
+
+    On a stream, equal texts are scored once per window of ``size``, which must divide the
+    feed's own window.
+    """
 
     def score(rows: DataFrame) -> DataFrame:
+        if rows.isStreaming:
+            rows = rows.select(F.window("event_time", tm.interval_text(tm.to_ms(size))).alias("window"), text_col)
         return score_with_lexicon(rows, lexicon, text_col)
 
     return score

@@ -67,13 +67,14 @@ def test_lexicon_scoring_ignores_case_and_counts_every_occurrence(spark):
     assert out == {1: (1, 2, 0), 2: (2, 1, 4), 3: (1, 1, 4), 4: (0, 0, 4)}
 
 
-def test_large_lexicon_path_matches_inline(spark, monkeypatch):
-    lex = spark.createDataFrame([("good", "positive"), ("bad", "negative")], "word string, polarity string")
-    texts = spark.createDataFrame([(1, "bad bad good"), (2, "good"), (3, None)], "id long, text string")
-    inline = sorted(tuple(r) for r in sn.score_with_lexicon(texts, lex).collect())
-    monkeypatch.setattr(sn, "INLINE_LEXICON_WORDS", 0)
-    joined = sorted(tuple(r) for r in sn.score_with_lexicon(texts, lex).collect())
-    assert inline == joined
+def test_long_word_lists_and_repeated_rows(spark):
+    letters = [chr(97 + i) for i in range(26)]
+    words = [a + b + c for a in letters for b in letters for c in letters]
+    lex = spark.createDataFrame([(w, "negative" if w > "n" else "positive") for w in words], "word string, polarity string")
+    texts = spark.createDataFrame([(1, "zzz zzz aaa"), (1, "zzz zzz aaa"), (2, "abc"), (3, None)], "id long, text string")
+    out = {r["id"]: (r["copies"], r["positive_words"], r["negative_words"], r["class"]) for r in
+           sn.score_with_lexicon(texts, lex).collect()}
+    assert out == {1: (2, 1, 2, 0), 2: (1, 1, 0, 4), 3: (1, 0, 0, 4)}
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -99,10 +100,3 @@ def test_learned_counts_cover_every_english_row(spark, sf001):
     merged = got.merge(expected, on="window_end", how="outer")
     assert len(merged) == len(got) == len(expected)
     assert ((merged.positive + merged.negative) == merged.n).all()
-
-
-def test_set_lookup_path_matches_reference_sql(spark, sf001, monkeypatch):
-    monkeypatch.setattr(sn, "INLINE_LEXICON_WORDS", 0)
-    actual = sentiment.lexicon_sentiment_scores(spark, sf001).toPandas()
-    expected = duck(sf001).execute(sql.text("lexicon_sentiment_scores")).df()
-    assert_same_rows(actual, expected)
