@@ -8,6 +8,7 @@ and the file sinks commit every micro-batch exactly once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postpulse import schema as S
 from postpulse import session as ps
-from postpulse.sources import posts_json, stream, tables, wire
+from postpulse.sources import avro, posts_json, stream, tables, wire
 
 
 @dataclass
@@ -39,8 +40,10 @@ def run_ingest(
     checkpoint_path: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    decode: Callable[[DataFrame], DataFrame] = wire.decode_records,
 ) -> IngestJob:
-    """Start the ingest of a raw record stream (status_wire shape)."""
+    """Start the ingest of a raw record stream (status_wire shape); ``decode`` reads JSON values by default."""
+    decoded = decode(raw)
 
     def start(df: DataFrame, path: str, name: str) -> StreamingQuery:
         w = df.writeStream.format("parquet").outputMode("append").option(
@@ -50,8 +53,8 @@ def run_ingest(
         return w.start(path)
 
     return IngestJob(
-        posts=start(wire.decoded_posts(raw), posts_path, "posts"),
-        quarantine=start(wire.quarantined_records(raw), quarantine_path, "quarantine"),
+        posts=start(wire.accepted(decoded), posts_path, "posts"),
+        quarantine=start(wire.rejected(decoded), quarantine_path, "quarantine"),
     )
 
 
@@ -61,10 +64,19 @@ def read_landed_posts(spark: SparkSession, posts_path: str) -> DataFrame:
 
 def ingest_status_wire(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the folder's raw topic capture through the streaming ingest; return the landed posts."""
+    return _landed(spark, stream.read_status_wire_stream(spark, folder), wire.decode_records)
+
+
+def ingest_status_avro(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the Avro topic of the folder as posts, each record read with its writer's schema; return the landed posts."""
+    schemas = tables.read_table(spark, folder, "status_schemas")
+    raw = stream.read_table_stream(spark, folder, "status_avro")
+    return _landed(spark, raw, lambda records: avro.decode_records(records, schemas))
+
+
+def _landed(spark: SparkSession, raw: DataFrame, decode: Callable[[DataFrame], DataFrame]) -> DataFrame:
     base = ps.scratch_path(spark, "ingest")
-    job = run_ingest(
-        stream.read_status_wire_stream(spark, folder), f"{base}/posts", f"{base}/quarantine", f"{base}/_checkpoints"
-    )
+    job = run_ingest(raw, f"{base}/posts", f"{base}/quarantine", f"{base}/_checkpoints", decode=decode)
     job.await_termination()
     return read_landed_posts(spark, f"{base}/posts")
 

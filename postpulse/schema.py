@@ -70,9 +70,14 @@ SENTIMENT_LEXICON = T.StructType(
     [T.StructField("word", T.StringType()), T.StructField("polarity", T.StringType())]
 )
 
+# Writer schemas of an Avro topic, as a schema registry holds them.
+STATUS_SCHEMAS = T.StructType([T.StructField("schema_id", T.LongType()), T.StructField("schema", T.StringType())])
+
 TABLES = {
     "posts": POSTS,
     "status_wire": STATUS_WIRE,
+    "status_avro": STATUS_WIRE,
+    "status_schemas": STATUS_SCHEMAS,
     "sentiment_replies": SENTIMENT_REPLIES,
     "sentiment_train": SENTIMENT_TRAIN,
     "sentiment_lexicon": SENTIMENT_LEXICON,

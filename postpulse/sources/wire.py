@@ -146,37 +146,41 @@ def status_to_post() -> dict[str, Column]:
     }
 
 
+def posts_columns() -> list[Column]:
+    """All posts columns of a record whose status is in ``_w_value``."""
+    cols = status_to_post()
+    cols["event_time"] = F.col("record_ts")
+    for copied in ("key", "kafka_partition", "kafka_offset"):
+        cols[copied] = F.col(copied)
+    return [cols[f].cast(S.POSTS[f].dataType).alias(f) for f in S.POSTS.fieldNames()]
+
+
 def decode_records(wire: DataFrame) -> DataFrame:
     """Every record with ``reason`` (null when it decodes), the posts columns (null
     when it does not) and the raw ``value``; each record is parsed once."""
     parsed = with_parsed_value(wire)
     typed = F.variant_get(F.col("_status"), "$", S.STATUS_VALUE.simpleString())
     parsed = parsed.withColumn("_w_value", F.when(F.col("reason").isNull(), typed))
-    cols = status_to_post()
-    cols["event_time"] = F.col("record_ts")
-    for copied in ("key", "kafka_partition", "kafka_offset"):
-        cols[copied] = F.col(copied)
-    posts_cols = [cols[f].cast(S.POSTS[f].dataType).alias(f) for f in S.POSTS.fieldNames()]
-    return rows.fence(parsed.select("reason", F.col("value").alias("raw_value"), *posts_cols))
+    return rows.fence(parsed.select("reason", F.col("value").alias("raw_value"), *posts_columns()))
 
 
-def decoded_posts(wire: DataFrame) -> DataFrame:
-    """Records that decode, as posts rows (event_time = the record timestamp)."""
-    return decode_records(wire).where(F.col("reason").isNull()).select(*S.POSTS.fieldNames())
+def accepted(decoded: DataFrame) -> DataFrame:
+    """The posts rows among decoded records."""
+    return decoded.where(F.col("reason").isNull()).select(*S.POSTS.fieldNames())
 
 
-def quarantined_records(wire: DataFrame) -> DataFrame:
-    """Records that do not decode: kafka_partition, kafka_offset, reason, raw value."""
-    return decode_records(wire).where(F.col("reason").isNotNull()).select(
+def rejected(decoded: DataFrame) -> DataFrame:
+    """Records that did not decode: kafka_partition, kafka_offset, reason, raw value."""
+    return decoded.where(F.col("reason").isNotNull()).select(
         "kafka_partition", "kafka_offset", "reason", F.col("raw_value").alias("value")
     )
 
 
-def decode_registry_avro(raw: DataFrame, writer_schema_json: str, value_col: str = "value") -> DataFrame:
-    """Decode schema-registry framed Avro values (magic byte, 4-byte schema id, body)
-    with a supplied writer schema; adds ``status`` as a struct.  Needs the spark-avro
-    package on the classpath."""
-    from pyspark.sql.avro.functions import from_avro
+def decoded_posts(wire: DataFrame) -> DataFrame:
+    """Records that decode, as posts rows (event_time = the record timestamp)."""
+    return accepted(decode_records(wire))
 
-    body = F.expr(f"substring({value_col}, 6, octet_length({value_col}) - 5)")
-    return raw.withColumn("status", from_avro(body, writer_schema_json, {"mode": "PERMISSIVE"}))
+
+def quarantined_records(wire: DataFrame) -> DataFrame:
+    """Records that do not decode, with the reason."""
+    return rejected(decode_records(wire))
