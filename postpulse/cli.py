@@ -6,6 +6,8 @@
         --out /dashboard --checkpoints /checkpoints/dashboard [--labels hashtag-count,user-count]
     python -m postpulse ingest --raw /landing/raw --posts-out /data/posts \\
         --quarantine-out /data/quarantine --checkpoints /checkpoints/ingest
+    python -m postpulse topic --raw /landing/avro --tables /data/social \\
+        --out /dashboard --checkpoints /checkpoints/topic
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse import session
-from postpulse.plans import audit, feeds, history, influence, ingest, sentiment
+from postpulse.plans import audit, feeds, history, influence, ingest, network, sentiment
 
 BATCH_QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "post_rate": feeds.post_rate,
@@ -46,6 +48,9 @@ BATCH_QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "duplicate_deliveries": history.duplicate_deliveries,
     "profile_changes": history.profile_changes,
     "language_by_hour": history.language_by_hour,
+    "hashtag_sentiment": network.hashtag_sentiment,
+    "related_hashtags": network.related_hashtags,
+    "retweet_influence_rank": network.retweet_influence_rank,
     "invalid_posts_quarantine": audit.invalid_posts_quarantine,
     "record_key_audit": audit.record_key_audit,
     "late_rows_dropped": audit.late_rows_dropped,
@@ -86,6 +91,13 @@ def _parser() -> argparse.ArgumentParser:
     ing.add_argument("--checkpoints", required=True)
     ing.add_argument("--trigger-seconds", type=float, default=10.0)
     ing.add_argument("--available-now", action="store_true")
+    topic = sub.add_parser("topic", help="decode the raw Avro topic and publish all feeds")
+    topic.add_argument("--raw", required=True, help="folder receiving raw Avro record files")
+    topic.add_argument("--tables", required=True, help="folder holding status_schemas and sentiment_lexicon")
+    topic.add_argument("--out", required=True)
+    topic.add_argument("--checkpoints", required=True)
+    topic.add_argument("--trigger-seconds", type=float, default=1.0)
+    topic.add_argument("--available-now", action="store_true")
     return p
 
 
@@ -98,8 +110,10 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     if args.command == "run":
         BATCH_QUERIES[args.query](spark, args.tables).write.mode(args.mode).format(args.format).save(args.out)
         return 0
-    from postpulse.sources import stream, tables
+    from postpulse.operators.sentiment import lexicon_scorer
+    from postpulse.sources import avro, stream, tables
     from postpulse.streaming import runner
+    from postpulse.streaming.topic import start_topic
 
     trigger = {"availableNow": True} if args.available_now else {"processingTime": f"{args.trigger_seconds} seconds"}
     if args.command == "dashboard":
@@ -110,6 +124,15 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         posts = stream.read_posts_stream(spark, args.posts, file_glob="*.parquet")
         runner.await_all(runner.start_dashboard(posts, args.out, args.checkpoints, labels, replies, trigger))
         return 0
+    if args.command == "topic":
+        schemas = tables.read_table(spark, args.tables, "status_schemas")
+        start_topic(
+            stream.read_table_stream(spark, args.raw, "status_avro", file_glob="*.parquet"),
+            lambda records: avro.decode_records(records, schemas), args.out, args.checkpoints,
+            args.available_now, args.trigger_seconds,
+            scorer=lexicon_scorer(tables.read_sentiment_lexicon(spark, args.tables)),
+        ).await_termination()
+        return 0
     raw = stream.read_status_wire_stream(spark, args.raw, file_glob="*.parquet")
     job = ingest.run_ingest(raw, args.posts_out, args.quarantine_out, args.checkpoints,
                             available_now=args.available_now,

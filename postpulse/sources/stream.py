@@ -35,12 +35,22 @@ def read_table_stream(
     return reader.option("pathGlobFilter", file_glob or f"{{{table}.{fmt},{table}-*.{fmt}}}").load(folder)
 
 
-def _is_folder(spark: SparkSession, path: str) -> bool:
+def _located(spark: SparkSession, path: str):
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    files, path = _located(spark, path)
     return files.exists(path) and files.getFileStatus(path).isDirectory()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, in whatever file system the path names, unless it exists."""
+    files, path = _located(spark, path)
+    files.mkdirs(path)
+
+
 def read_posts_stream(spark: SparkSession, folder: str, **kw) -> DataFrame:
     return read_table_stream(spark, folder, "posts", **kw)
 
