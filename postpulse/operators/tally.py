@@ -12,8 +12,8 @@ the first original (all of them if there is none).  Then
 Plan, designed so that no group of raw rows is bounded only by the data size:
 
 1. Rows are reduced to panes of gcd(size, hop): per (author, root, pane) the counts
-   o, r and the pane-local ``early`` (retweets before the pane's first original,
-   a window partitioned by author, root *and pane*, so a viral root is split by time).
+   o, r and the pane-local ``early`` (retweets before the pane's first original).  Rows
+   are put in order only within slices of a few milliseconds, so a viral root is split by time.
 2. Per (author, root), over its pane rows only: the prefix sum of r before each pane
    and whether the root ever mixes originals and retweets.
 3. Roots that never mix are additive: they are summed per (author, pane) before the
@@ -30,13 +30,14 @@ Plan, designed so that no group of raw rows is bounded only by the data size:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions import time as tm
 
 PROFILE_FIELDS = ["screen_name", "verified", "followers_count", "profile_image_url"]
 TOTAL_PANE_MS = 60_000
+SLICE_MS = 10  # rows of one root are put in order only within so many milliseconds
 
 
 def credited_rows(posts: DataFrame, identity: str = "profile", verified_only: bool = False) -> DataFrame:
@@ -70,6 +71,29 @@ def identity_keys(identity: str) -> list[str]:
     return list(PROFILE_FIELDS) if identity == "profile" else ["screen_name"]
 
 
+def _panes_by_slices(rows: DataFrame, pane: list[str], aggs: list[Column]) -> DataFrame:
+    """``aggs`` per pane of a root, with ``early``: its retweets before its first original.
+
+    Rows are put in order only within short slices of time, so the rows of a viral post spread over
+    many tasks.  What remains of a pane is one row per slice, however many rows arrive.
+    """
+    orig = ~F.col("is_rt")
+    slice_of = [*pane, "_slice"]
+    rows = rows.withColumn("_slice", tm.floor_to(tm.epoch_ms("event_time"), SLICE_MS))
+    rows = rows.withColumn("_fo", F.min(F.when(orig, F.col("_ord"))).over(Window.partitionBy(*slice_of)))
+    early = F.count_if(F.col("is_rt") & (F.col("_fo").isNull() | (F.col("_ord") < F.col("_fo"))))
+    slices = rows.groupBy(*slice_of).agg(*aggs, early.alias("early"))
+    slices = slices.withColumn(
+        "_first", F.min(F.when(F.col("o") > 0, F.col("_slice"))).over(Window.partitionBy(*pane))
+    )
+    # Slices after the first original have none; slices before it hold retweets only, all early.
+    counted = F.when(F.col("_first").isNull() | (F.col("_slice") <= F.col("_first")), F.col("early")).otherwise(0)
+    last = [F.max("last").alias("last")] if "last" in slices.columns else []
+    return slices.groupBy(*pane).agg(
+        F.sum("o").alias("o"), F.sum("r").alias("r"), F.sum(counted).alias("early"), *last
+    )
+
+
 def retweet_tally(
     posts: DataFrame,
     size="1 hour",
@@ -99,19 +123,11 @@ def retweet_tally(
         "_ord", F.struct(us.alias("us"), F.col("id"))
     )
     orig = ~F.col("is_rt")
-    aggs = [
-        F.count_if(orig).alias("o"),
-        F.count_if(F.col("is_rt")).alias("r"),
-    ]
-    if ordered:
-        first_orig = F.min(F.when(orig, F.col("_ord"))).over(Window.partitionBy(*keys, "root", "pane"))
-        rows = rows.withColumn("_fo", first_orig)
-        aggs.append(
-            F.count_if(F.col("is_rt") & (F.col("_fo").isNull() | (F.col("_ord") < F.col("_fo")))).alias("early")
-        )
+    aggs = [F.count_if(orig).alias("o"), F.count_if(F.col("is_rt")).alias("r")]
     if by_name:
         aggs.append(F.max(F.struct(us.alias("us"), F.col("id"), F.col("_followers").alias("f"))).alias("last"))
-    panes = rows.groupBy(*keys, "root", "pane").agg(*aggs)
+    pane = [*keys, "root", "pane"]
+    panes = _panes_by_slices(rows, pane, aggs) if ordered else rows.groupBy(*pane).agg(*aggs)
 
     per_root = Window.partitionBy(*keys, "root")
     panes = panes.withColumn(

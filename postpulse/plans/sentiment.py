@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from postpulse import session as ps
 from postpulse.operators import classifier as clf
 from postpulse.operators import sentiment as sn
-from postpulse.sources import tables
+from postpulse.sources import files, tables
 
 SENTIMENT_WINDOW = "10 seconds"
 
@@ -86,11 +86,28 @@ def train_sentiment_model(train: DataFrame, model_path: str):
     return model
 
 
-def sentiment_model_train_rows(train: DataFrame, model_path: str) -> DataFrame:
-    """Train, save, and return (sample_id, polarity, predicted) for held-out samples."""
-    model = train_sentiment_model(train, model_path)
+def held_out_predictions(train: DataFrame, model_path: str) -> DataFrame:
+    """(sample_id, polarity, predicted) for the held-out samples."""
     held = train.where(is_held_out() & F.col("text").isNotNull())
-    return clf.predict(model, held).select("sample_id", F.col("polarity").cast("int").alias("polarity"), "predicted")
+    predicted = clf.predict(clf.load(model_path), held)
+    return predicted.select("sample_id", F.col("polarity").cast("int").alias("polarity"), "predicted")
+
+
+def model_of(train: DataFrame) -> str:
+    """The path of the classifier trained on exactly these samples; trains it if there is none yet.
+
+    The name holds a hash of all samples and of the classifier's settings, so changed samples get a
+    model of their own.  A model appears under its name only when it is complete.
+    """
+    spark = train.sparkSession
+    samples = train.select(F.xxhash64("sample_id", "text", "polarity").cast("decimal(38,0)").alias("h"))
+    rows, total = samples.agg(F.count("h"), F.sum("h")).first()
+    path = f"{ps.checkpoint_root(spark)}/sentiment-model-{clf.VERSION}-{rows}-{(total or 0) % 2**64:016x}"
+    if not files.exists(spark, path):
+        draft = ps.scratch_path(spark, "sentiment-draft")
+        train_sentiment_model(train, draft)
+        files.publish(spark, draft, path)
+    return path
 
 
 def sentiment_counts_learned_rows(posts: DataFrame, model_path: str, size=SENTIMENT_WINDOW) -> DataFrame:
@@ -103,11 +120,11 @@ def sentiment_counts_learned_rows(posts: DataFrame, model_path: str, size=SENTIM
 
 
 def sentiment_model_train(spark: SparkSession, folder: str) -> DataFrame:
-    path = ps.scratch_path(spark, "sentiment-model")
-    return sentiment_model_train_rows(tables.read_sentiment_train(spark, folder), path)
+    """Predictions of the trained classifier for held-out samples; the model is kept for later scoring."""
+    train = tables.read_sentiment_train(spark, folder)
+    return held_out_predictions(train, model_of(train))
 
 
 def sentiment_counts_learned(spark: SparkSession, folder: str) -> DataFrame:
-    path = ps.scratch_path(spark, "sentiment-model")
-    train_sentiment_model(tables.read_sentiment_train(spark, folder), path)
-    return sentiment_counts_learned_rows(tables.read_posts(spark, folder), path)
+    model = model_of(tables.read_sentiment_train(spark, folder))
+    return sentiment_counts_learned_rows(tables.read_posts(spark, folder), model)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse import schema as S
+from postpulse.sources import files
 
 
 def read_table_stream(
@@ -30,27 +31,11 @@ def read_table_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     parts = f"{folder.rstrip('/')}/{table}.{fmt}"
-    if not file_glob and _is_folder(spark, parts):
+    if not file_glob and files.is_folder(spark, parts):
         return reader.load(parts)
     return reader.option("pathGlobFilter", file_glob or f"{{{table}.{fmt},{table}-*.{fmt}}}").load(folder)
 
 
-def _located(spark: SparkSession, path: str):
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
-
-
-def _is_folder(spark: SparkSession, path: str) -> bool:
-    files, path = _located(spark, path)
-    return files.exists(path) and files.getFileStatus(path).isDirectory()
-
-
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder, in whatever file system the path names, unless it exists."""
-    files, path = _located(spark, path)
-    files.mkdirs(path)
-
-
 def read_posts_stream(spark: SparkSession, folder: str, **kw) -> DataFrame:
     return read_table_stream(spark, folder, "posts", **kw)
 

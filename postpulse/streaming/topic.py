@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from postpulse.plans.ingest import IngestJob, run_ingest
-from postpulse.sources import stream
+from postpulse.sources import files, stream
 from postpulse.streaming import runner
 
 
@@ -43,7 +43,7 @@ def start_topic(raw: DataFrame, decode: Callable[[DataFrame], DataFrame], output
     spark = raw.sparkSession
     posts = f"{output}/posts.parquet"
     trigger = {"availableNow": True} if available_now else {"processingTime": f"{seconds} seconds"}
-    stream.make_folder(spark, posts)  # the feeds may look before the first records land
+    files.make_folder(spark, posts)  # the feeds may look before the first records land
     ingest = run_ingest(raw, posts, f"{output}/quarantine", f"{checkpoints}/ingest", available_now,
                         trigger.get("processingTime"), decode)
     if available_now:

@@ -98,3 +98,10 @@ def test_sliding_windows_see_partial_histories(spark):
         base + 90_000: (1, 1),   # [30, 90): O1 then R1
         base + 120_000: (1, 0),  # [60, 120): R1 alone
     }
+
+
+def test_a_viral_post_keeps_its_order_across_slices(spark):
+    # 600 retweets 1 ms apart in one pane; the original arrives at 250 ms, before the retweet of that time.
+    rows = [_post(100 + ms, ms, 1) for ms in range(600)] + [_post(1, 250)]
+    assert _tally(spark, rows)["alice"] == (251, 600)
+    assert _tally(spark, rows, ordered=False)["alice"] == (1, 600)
