@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 TOKEN_PATTERN = r"\p{L}+|[\p{So}\p{Sk}]"
 CLASSES = (0, 2, 4)
-VERSION = 2  # raise it when a change here makes saved models stale
-FEATURES = 1 << 18  # width of the hashed tokens; no vocabulary is gathered or cut
+VERSION = 3  # raise it when a change here makes saved models stale
+FEATURES = 1 << 14  # width of the hashed tokens; no vocabulary is gathered or cut
 
 
 def _pipeline(text_col: str) -> Pipeline:

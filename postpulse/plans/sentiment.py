@@ -102,7 +102,7 @@ def model_of(train: DataFrame) -> str:
     spark = train.sparkSession
     samples = train.select(F.xxhash64("sample_id", "text", "polarity").cast("decimal(38,0)").alias("h"))
     rows, total = samples.agg(F.count("h"), F.sum("h")).first()
-    path = f"{ps.checkpoint_root(spark)}/sentiment-model-{clf.VERSION}-{rows}-{(total or 0) % 2**64:016x}"
+    path = f"{ps.checkpoint_root(spark)}/sentiment-model-{clf.VERSION}-{rows}-{int(total or 0) % 2**64:016x}"
     if not files.exists(spark, path):
         draft = ps.scratch_path(spark, "sentiment-draft")
         train_sentiment_model(train, draft)
