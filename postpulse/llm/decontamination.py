@@ -1,13 +1,13 @@
 """Benchmark passages in training texts, also edited ones.
 
-Documents that share a rare word n-gram with a benchmark item are aligned with it by Smith and
-Waterman's local alignment over words.  Which n-grams are rare is counted over the whole corpus: of every few
-neighbouring n-grams of an item the rarest is a seed, so any stretch of the item that a
-document repeats has one, however common its words or however often it was copied.
+Documents that share a word n-gram with a benchmark item are aligned with it by Smith and Waterman's
+local alignment over words.  Every n-gram counts, however common: an edited copy may have kept
+only such ones.  Places with too few of the item's words to reach the wanted score are passed over first.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import repeat
@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.llm.tables import slices, stored, texts
+from postpulse.llm.tables import slices, texts
 
-GRAM, STRETCH = 3, 4  # words of an n-gram; neighbouring n-grams of which the rarest is a seed
+GRAM = 3  # words of an n-gram
 ITEMS = 5000  # benchmark items that one pass over the documents looks for
+HELD = 20_000  # places in documents that wait for their alignment
 MATCH, MISMATCH, GAP = 2, -1, -1
 _SIGNS = bytes(b if b >= 128 or chr(b).isalnum() else 0x20 for b in range(256))
 
@@ -37,7 +38,12 @@ class Items:
         split = [(item, words(text)) for item, text in rows]
         self.number = {w: i for i, w in enumerate(sorted({w for _, ws in split for w in ws}))}
         self.items = [(item, self.numbers(ws)) for item, ws in split if len(ws) >= GRAM]
-        self.codes = np.unique(np.concatenate([self.grams(ids)[1] for _, ids in self.items] or [np.empty(0, dtype=np.int64)]))
+        #: Where each n-gram is: (place of the item in ``items``, place in the item).
+        self.seeds = defaultdict(list)
+        for k, (_, ids) in enumerate(self.items):
+            for at, code in zip(*map(np.ndarray.tolist, self.grams(ids)), strict=True):
+                self.seeds[code].append((k, at))
+        self.codes = np.array(sorted(self.seeds), dtype=np.int64)
 
     def numbers(self, of: list[bytes]) -> np.ndarray:
         """Each word's number, -1 if no item has it."""
@@ -52,18 +58,6 @@ class Items:
             code = code * (len(self.number) + 1) + ids[at + i]
         return at, code
 
-    def choose_seeds(self, documents: dict[int, int]) -> None:
-        """``documents``: in how many documents each n-gram is."""
-        found = defaultdict(set)
-        for k, (_, ids) in enumerate(self.items):
-            _, codes = self.grams(ids)
-            rarity = [(documents.get(c, 0), i) for i, c in enumerate(codes.tolist())]
-            for i in range(max(1, len(rarity) - STRETCH + 1)):
-                at = min(rarity[i : i + STRETCH])[1]
-                found[int(codes[at])].add((k, at))
-        self.seeds = dict(found)
-        self.seed_codes = np.array(sorted(found), dtype=np.int64)
-
 
 def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Which of ``values`` are in the sorted ``known``."""
@@ -108,52 +102,55 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) -> DataFram
 
 
 def _leaks(docs: DataFrame, items: Items, least: float) -> DataFrame:
-    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in slices(batches, "text"):
-            ids, grams = [], []
-            for doc, text in zip(b.column("doc_id").to_pylist(), texts(b), strict=True):
-                _, codes = items.grams(items.numbers(words(text)))
-                if len(codes := np.unique(codes[_among(codes, items.codes)])):
-                    ids.append(doc)
-                    grams.append(codes)
-            yield pa.RecordBatch.from_arrays([pa.array(ids, type=pa.int64()), pa.array(grams, type=pa.list_(pa.int64()))], ["doc_id", "grams"])
-
-    hits = stored(docs.mapInArrow(shared, "doc_id long, grams array<long>"), "benchmark-grams")
-    counts = hits.select(F.explode("grams").alias("gram")).groupBy("gram").count()
-    items.choose_seeds({r["gram"]: r["count"] for r in counts.collect()})  # at most the n-grams of one block of items
-    seeds = docs.sparkSession.createDataFrame([(int(c),) for c in items.seed_codes], "gram long")
-    seeded = hits.select("doc_id", F.explode("grams").alias("gram")).join(F.broadcast(seeds), "gram", "left_semi").select("doc_id").distinct()
+    sent = docs.sparkSession.sparkContext.broadcast(items)
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches, "text"):
-            out = _scores(items, b.column("doc_id").to_pylist(), texts(b), least)
+            out = _scores(sent.value, b.column("doc_id").to_pylist(), texts(b), least)
             yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(out, (pa.int64(), pa.int64(), pa.float64()), strict=True)], ["doc_id", "item_id", "score"])
 
-    return docs.join(stored(seeded, "seeded-documents"), "doc_id", "left_semi").mapInArrow(aligned, "doc_id long, item_id long, score double")
+    return docs.mapInArrow(aligned, "doc_id long, item_id long, score double")
 
 
 def _scores(items: Items, doc_ids: list[int], of: list[str], least: float) -> tuple[list, list, list]:
-    windows = defaultdict(list)  # by item: (row, words around a seed)
+    best: dict[tuple[int, int], float] = {}
+    windows, held = defaultdict(list), 0  # by item: (row, words around its n-grams)
+
+    def align_held() -> None:
+        for k, found in windows.items():
+            for i in range(0, len(found), 2048):
+                some = found[i : i + 2048]
+                for (row, _), score in zip(some, align(items.items[k][1], [w for _, w in some]).tolist(), strict=True):
+                    if score >= least:
+                        best[row, k] = max(score, best.get((row, k), 0))
+        windows.clear()
+
     for row, text in enumerate(of):
         ids = items.numbers(words(text))
         at, codes = items.grams(ids)
-        hit = _among(codes, items.seed_codes)
+        hit = _among(codes, items.codes)
         begins = defaultdict(set)
         for place, code in zip(at[hit].tolist(), codes[hit].tolist(), strict=True):
             for k, offset in items.seeds[code]:
                 begins[k].add(place - offset)
         for k, places in begins.items():
-            length, last = len(items.items[k][1]), None
-            slack = length // 3 + GRAM
-            for begin in sorted(places):
-                if last is None or begin - last > slack // 2:  # a nearer one lies within the last window's slack
-                    windows[k].append((row, ids[max(0, begin - slack) : begin + length + 2 * slack]))
-                    last = begin
-    best: dict[tuple[int, int], float] = {}
-    for k, found in windows.items():
-        for i in range(0, len(found), 2048):
-            some = found[i : i + 2048]
-            for (row, _), score in zip(some, align(items.items[k][1], [w for _, w in some]).tolist(), strict=True):
-                if score >= least:
-                    best[row, k] = max(score, best.get((row, k), 0))
+            item = items.items[k][1]
+            for window in _windows(ids, sorted(places), len(item), least):
+                if np.isin(item, window).mean() >= least:  # no alignment scores more than this share
+                    windows[k].append((row, window))
+                    held += 1
+        if held >= HELD:
+            align_held()
+            held = 0
+    align_held()
     return [doc_ids[r] for r, _ in best], [items.items[k][0] for _, k in best], list(best.values())
+
+
+def _windows(ids: np.ndarray, begins: list[int], length: int, least: float) -> Iterator[np.ndarray]:
+    """The words around each place where an item of ``length`` words may begin, near ones together."""
+    slack = int(MATCH * length * (1 - least) / -GAP) + 1  # more words than this put in would cost too much
+    i = 0
+    while i < len(begins):
+        after = bisect_right(begins, begins[i] + slack)
+        yield ids[max(0, begins[i] - slack) : begins[after - 1] + length + slack]
+        i = after

@@ -42,6 +42,18 @@ def test_verbatim_and_edited_passages_are_found(spark):
     assert leaks(docs.limit(0), benchmark).collect() == [] and leaks(docs, benchmark.limit(0)).collect() == []
 
 
+def test_an_edited_copy_is_found_by_common_words_alone(spark):
+    item = prose(2000, 40).split()
+    edited = [f"new{i}" if i % 6 == 5 else w for i, w in enumerate(item)]
+    # Made up so that the n-grams which the edited copy kept are in many documents, and the others in none.
+    kept = [" ".join(item[i : i + 5]) for i in range(0, 40, 6)]
+    texts = [" ".join(edited)] + [f"{prose(i, 9)} {part} {prose(50 + i, 9)}" for i in range(5) for part in kept]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = leaks(docs, benchmark).collect()
+    assert [(r["doc_id"], r["item_id"]) for r in found] == [(0, 1)] and 0.7 < found[0]["score"] < 0.8
+
+
 LONG = "The house by the river was old, and it is said that the man who lived in it had come from the sea with a ship full of letters for us."
 
 
