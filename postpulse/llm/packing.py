@@ -112,14 +112,15 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4096) -> Da
 
     One row per piece: doc_id, start (tokens of the document before it), length, ids (its tokens as
     little-endian 32-bit numbers), doc_tokens, sequence_id and offset (its place there).  A document is its
-    tokens and then ``end_id``; a null or empty text is that one token.  Repeated doc_ids are not
-    allowed; documents of equal place follow their doc_id.  An empty table gives an empty result.
+    tokens and then ``end_id``; a null or empty text is that one token.  Every row is a document of its own,
+    also one whose doc_id is null or repeated; documents of equal place follow their doc_id.  An empty
+    table gives an empty result.
     """
     spark = docs.sparkSession
-    ready = stored(tokenized(docs, tokenizer, end_id), "tokenized")
+    ready = stored(tokenized(docs, tokenizer, end_id).withColumn("row", F.monotonically_increasing_id()), "tokenized")
     # Ranges of the curve, each ordered by its own task; only sizes are sorted, not the tokens.
     ranged = stored(
-        ready.select("doc_id", "tokens", "place").repartitionByRange("place", "doc_id").withColumn("range", F.spark_partition_id()),
+        ready.select("row", "doc_id", "tokens", "place").repartitionByRange("place", "doc_id", "row").withColumn("range", F.spark_partition_id()),
         "curve-order",
     )
     sums = ranged.groupBy("range").agg(F.sum("tokens").alias("sum")).orderBy("range").collect()  # one row per partition
@@ -127,9 +128,9 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4096) -> Da
     for row in sums:
         firsts.append((row["range"], before))
         before += row["sum"]
-    along = Window.partitionBy("range").orderBy("place", "doc_id")
+    along = Window.partitionBy("range").orderBy("place", "doc_id", "row")
     placed = ranged.join(F.broadcast(spark.createDataFrame(firsts, "range int, first long")), "range").select(
-        "doc_id", (F.col("first") + F.sum("tokens").over(along) - F.col("tokens")).alias("at")
+        "row", (F.col("first") + F.sum("tokens").over(along) - F.col("tokens")).alias("at")
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +142,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 4096) -> Da
                 rows += [(doc, a, e - a, ids[a:e].tobytes(), len(ids), (at + a) // length, (at + a) % length) for a, e in zip(edges, edges[1:])]
             yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(zip(*rows), TYPES, strict=True)], NAMES)
 
-    return ready.select("doc_id", "ids").join(placed, "doc_id").mapInArrow(
+    return ready.select("row", "doc_id", "ids").join(placed, "row").mapInArrow(
         cut, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
     )
 

@@ -5,6 +5,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from postpulse.llm.packing import hilbert, pack
+from tests.llm.conftest import prose
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +28,19 @@ def test_pieces_rebuild_every_document(odd_documents, vocabulary):
         assert ends[-1] == 128 or sequence == max(filled)
 
 
+def test_rows_without_an_id_of_their_own_are_packed_once_each(spark, vocabulary):
+    rows = [(None, prose(1, 90)), (None, None), (7, prose(2, 90)), (7, prose(2, 90)), (7, prose(3, 40)), (8, prose(4, 60))]
+    pieces = pack(spark.createDataFrame(rows, "doc_id long, text string"), vocabulary, end_id=2, length=64).collect()
+    plain, packed = Tokenizer.from_file(vocabulary), []
+    for p in sorted(pieces, key=lambda p: (p["sequence_id"], p["offset"])):
+        assert p["sequence_id"] * 64 + p["offset"] == sum(len(ids) for _, ids in packed)
+        if p["start"] == 0:
+            packed.append((p["doc_id"], []))
+        packed[-1][1].extend(np.frombuffer(p["ids"], "<u4").tolist())
+    expected = [(doc, [*plain.encode(text or "", add_special_tokens=False).ids, 2]) for doc, text in rows]
+    assert sorted(packed, key=str) == sorted(expected, key=str)
+
+
 def test_no_documents(no_documents, vocabulary):
     assert pack(no_documents, vocabulary, end_id=2).collect() == []
 
