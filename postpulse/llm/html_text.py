@@ -32,6 +32,8 @@ FRAME_NAMES = re.compile(
     r"newsletter|notice|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
+# An article named so, in an element named so, is a reader's comment and not the page's own.
+COMMENT_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|repl(?:y|ies))(?:$|[\s_-])", re.I)
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 DROPPED = re.compile(rf"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)", re.I | re.S)
@@ -46,14 +48,17 @@ LINKED, FEW_STOPS, MANY_STOPS = 0.2, 0.30, 0.32  # shares of a block's character
 def blocks(html: str) -> list[tuple[str, float, bool, int]]:
     """(text, link density, framed, article) of each block; article is 0 outside any article."""
     found, text, linked = [], [], 0
-    open_: list[tuple[str, bool, int]] = []  # element, framed, article
+    # Element, framed by an element, article, and the elements that frame it by their names alone.
+    open_: list[tuple[str, bool, int, tuple[tuple[int, str], ...]]] = []
+    outside = ("", False, 0, ())
     link, articles = False, 0
+    around = set()  # elements named like a frame that hold an article
 
     def close_block() -> None:
         nonlocal text, linked
         if joined := " ".join(unescape("".join(text)).split()):
-            _, framed, article = open_[-1] if open_ else ("", False, 0)
-            found.append((joined, linked / len(joined), framed, article))
+            _, framed, article, named = open_[-1] if open_ else outside
+            found.append((joined, linked / len(joined), framed, article, named))
         text, linked = [], 0
 
     for i, part in enumerate(TAG.split(DROPPED.sub(" ", html))):
@@ -76,18 +81,26 @@ def blocks(html: str) -> list[tuple[str, float, bool, int]]:
             if at is not None:
                 del open_[at:]
         elif name not in VOID and part[1] not in "!?":
-            _, framed, article = open_[-1] if open_ else ("", False, 0)
+            _, framed, article, named = open_[-1] if open_ else outside
             if name in ("p", "li") and open_ and open_[-1][0] == name:  # these end where the next begins
                 open_.pop()
-                _, framed, article = open_[-1] if open_ else ("", False, 0)
-            if name in ("article", "main") and not article:
-                articles += 1
-                article = articles
-            names = " ".join("".join(x) for x in NAMED.findall(part)) if "=" in part and name not in ("html", "body", "article", "main") else ""
+                _, framed, article, named = open_[-1] if open_ else outside
+            names = " ".join("".join(x) for x in NAMED.findall(part)) if "=" in part else ""
+            if name in ("article", "main"):
+                if not article:
+                    articles += 1
+                    article = articles
+                if named:
+                    comment = COMMENT_NAMES.search(names)
+                    stay = tuple(n for n in named if comment and COMMENT_NAMES.search(n[1]))
+                    around.update(at for at, _ in set(named) - set(stay))
+                    named = stay
+            elif names and name not in ("html", "body") and FRAME_NAMES.search(names):
+                named = (*named, (i, names))
             own = name in FRAMES and not (name == "header" and article)
-            open_.append((name, framed or own or bool(names and FRAME_NAMES.search(names)), article))
+            open_.append((name, framed or own, article, named))
     close_block()
-    return found
+    return [(text, links, framed or any(at not in around for at, _ in named), article) for text, links, framed, article, named in found]
 
 
 def judge(text: str, link_density: float, framed: bool, article: int) -> bool | None:

@@ -57,11 +57,15 @@ def test_an_edited_copy_is_found_by_common_words_alone(spark):
 LONG = "The house by the river was old, and it is said that the man who lived in it had come from the sea with a ship full of letters for us."
 
 
+
 @pytest.mark.parametrize(("html", "text"), [
     (f"<nav><a href=/>Home</a></nav><article><h1>Old &amp; new</h1><p><b>{LONG}<br>Next.<p>Short.</article><footer>(c) {LONG}</footer>", f"Old & new\n{LONG} Next.\nShort."),
     (f"<div class='cookie-notice'>{LONG}</div><main><p>{LONG}</p><div id=comments><p>{LONG}</p></div></main>", LONG),
     (f"<script>var a = '<p>{LONG}</p>';</script><div><p>Hello</p><p>{LONG}</p></div><!-- <p>no</p> --><form><p>{LONG}</p></form>", f"Hello\n{LONG}"),
     (f"<ul><li><a href=a>{LONG}</a></ul><p>a &lt; b &am", ""),
+    (f"<div class='layout has-sidebar'><p>{LONG}</p><main><div class='content no-sidebar'><article><p>{LONG}</p></article></div></main></div>", f"{LONG}\n{LONG}"),
+    (f"<main><article><p>{LONG}</p></article><div id=comments><article class=comment><p>{LONG}</p></article></div></main>", LONG),
+    (f"<nav><main>{LONG}</main></nav><div class=sidebar><p>{LONG}</p></div>", ""),
     ("", ""),
 ])
 def test_main_text(html, text):
