@@ -2,7 +2,7 @@
 
 The first pass judges each block by its stop-word density, length and link density.  What
 is too short or too unclear to judge gets, in the second pass, the label of the nearest judged
-neighbours.
+neighbours.  Where stop words say nothing, as in a language not listed here, length and links decide.
 """
 
 from __future__ import annotations
@@ -40,6 +40,8 @@ DROPPED = re.compile(rf"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<({SILENT})\b[^>]*
 TAG = re.compile(r"""(<[/!?]?[a-zA-Z](?:[^>"']|"[^"]*"|'[^']*')*(?:>|\Z))""")
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 WORD = re.compile(r"[^\W\d_]+")
+LATIN = re.compile(r"[a-zA-Z\u00c0-\u024f]")
+IDEOGRAPH = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\uf900-\ufaff]")  # says about as much as three letters
 
 SHORT, LONG = 70, 200  # characters
 LINKED, FEW_STOPS, MANY_STOPS = 0.2, 0.30, 0.32  # shares of a block's characters and words
@@ -103,11 +105,16 @@ def blocks(html: str) -> list[tuple[str, float, bool, int]]:
     return [(text, links, framed or any(at not in around for at, _ in named), article) for text, links, framed, article, named in found]
 
 
+def length(text: str) -> int:
+    """Characters, with an ideograph or syllable sign as three."""
+    return len(text) if text.isascii() else len(text) + 2 * len(IDEOGRAPH.findall(text))
+
+
 def judge(text: str, link_density: float, framed: bool, article: int) -> bool | None:
     """True for running text, False for what surrounds it, None where the block alone can't tell."""
-    if framed or link_density > LINKED and not (article and len(text) > LONG):
+    if framed or link_density > LINKED and not article:
         return False
-    if len(text) < SHORT:
+    if length(text) < SHORT or link_density > LINKED and length(text) <= LONG:
         return None
     words = WORD.findall(text.lower())
     stops = sum(map(STOP_WORDS.__contains__, words)) / max(1, len(words))
@@ -121,6 +128,8 @@ def main_text(html: str) -> str:
     """The running text of a page, its blocks in order, joined by line breaks."""
     found = blocks(html)
     labels = [judge(*b) for b in found]
+    if not any(article and not framed for _, _, framed, article in found):
+        _judge_without_stop_words(found, labels)
     kept = []
     for i, (block, label) in enumerate(zip(found, labels, strict=True)):
         if label is None:
@@ -130,6 +139,18 @@ def main_text(html: str) -> str:
     return "\n".join(kept)
 
 
+def _judge_without_stop_words(found: list, labels: list[bool | None]) -> None:
+    """Label long blocks with few links as running text where the stop words can't tell: in other
+    scripts, and on pages most of whose text has too few of them."""
+    unsure = [i for i, (text, links, framed, _) in enumerate(found) if not labels[i] and not framed and links <= LINKED and length(text) >= SHORT]
+    known = sum(length(b[0]) for b, label in zip(found, labels, strict=True) if label)
+    unknown = sum(length(found[i][0]) for i in unsure) > known
+    for i in unsure:
+        letters = "".join(WORD.findall(found[i][0]))
+        if unknown or 2 * len(LATIN.findall(letters)) < len(letters):
+            labels[i] = True
+
+
 def _inherited(found: list, labels: list[bool | None], i: int) -> bool:
     """Label of the nearest judged neighbour; in an article, of the nearest one inside it that isn't framed."""
     article = found[i][3]

@@ -56,6 +56,8 @@ def test_an_edited_copy_is_found_by_common_words_alone(spark):
 
 LONG = "The house by the river was old, and it is said that the man who lived in it had come from the sea with a ship full of letters for us."
 
+CHINESE = "河边的房子很旧，据说住在里面的人是从海上来的，他的船上装满了写给我们的信。"
+TURKISH = "Nehir kıyısındaki ev çok eskiydi ve içinde yaşayan adamın denizden, bize yazılmış mektuplarla dolu bir gemiyle geldiği söylenir."
 
 
 @pytest.mark.parametrize(("html", "text"), [
@@ -66,6 +68,9 @@ LONG = "The house by the river was old, and it is said that the man who lived in
     (f"<div class='layout has-sidebar'><p>{LONG}</p><main><div class='content no-sidebar'><article><p>{LONG}</p></article></div></main></div>", f"{LONG}\n{LONG}"),
     (f"<main><article><p>{LONG}</p></article><div id=comments><article class=comment><p>{LONG}</p></article></div></main>", LONG),
     (f"<nav><main>{LONG}</main></nav><div class=sidebar><p>{LONG}</p></div>", ""),
+    ("<article><p>See the <a href=r>annual report</a>.</p><p>Short.</p></article>", "See the annual report.\nShort."),
+    (f"<div><p>{CHINESE}</p><p><a href=a>{CHINESE}</a></p></div>", CHINESE),
+    (f"<div><p>{TURKISH}</p><p>{TURKISH}</p></div>", f"{TURKISH}\n{TURKISH}"),
     ("", ""),
 ])
 def test_main_text(html, text):
