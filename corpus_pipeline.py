@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postpulse.llm import secrets
 from postpulse.llm.decontamination import leaks
@@ -27,8 +28,8 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     while name in docs.columns:
         name += "_"
     model = train(docs, per_language=1000)
-    if not model.languages:  # nothing to learn from, so nothing to judge by
-        return docs
+    if not model.languages:  # nothing to learn from, but a text still needs a letter
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     return identify(docs, model, name).filter(f"`{name}`.lang_pred != '{UNKNOWN}'").drop(name)
 
 

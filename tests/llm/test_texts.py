@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import known_languages
 from postpulse.llm.decontamination import leaks
 from postpulse.llm.html_text import extract, main_text
 from postpulse.llm.language import codewords, identify, train
@@ -22,6 +23,11 @@ def test_nothing_to_learn_from(odd_documents, no_documents):
     assert {r["language"]["lang_pred"] for r in identify(odd_documents, train(no_documents)).collect()} == {"und"}
 
 
+def test_texts_without_letters_are_dropped_without_labels_too(spark):
+    docs = spark.createDataFrame([(1, None, None), (2, "", None), (3, "12 % 34", None), (4, "你好", None), (5, "3 é", None)], "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in known_languages(spark, docs, "").collect()) == [4, 5]
+
+
 @pytest.mark.parametrize("languages", [1, 2, 4, 9, 30])
 def test_codewords_differ(languages):
     assert len({tuple(row) for row in codewords(languages).tolist()}) == languages
