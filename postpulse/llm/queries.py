@@ -12,7 +12,9 @@ from postpulse.llm.decontamination import leaks
 from postpulse.llm.language import identify, train
 from postpulse.llm.near_duplicates import near_duplicates
 from postpulse.llm.packing import pack
+from postpulse.llm.pieces import decode, encode
 from postpulse.llm.scoring import score_texts
+from postpulse.llm.search import search
 from postpulse.llm.sharding import assign_shards
 from postpulse.llm.topk import top_k
 
@@ -115,3 +117,21 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     found = score_texts(_table(spark, folder, "documents"), learn=~held_out, group="lang")
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def piece_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents with a SentencePiece model and decode the ids again, as digests of both."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    encoded = encode(_table(spark, folder, "documents").select("doc_id", "text"), model).drop("text")
+    return decode(encoded, model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the 20 documents that match each benchmark item best by their words."""
+    return search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=20)
