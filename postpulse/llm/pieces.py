@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from postpulse.llm.tables import slices, texts
 
 SPACE = "▁"  # stands for a space in pieces
-KEPT_WORDS = 500_000
+KEPT_WORDS, KEPT_PAIRS = 200_000, 2_000_000
 
 
 class Encoder:
@@ -37,15 +37,21 @@ class Encoder:
         self.scores = {piece: self.library.get_score(i) for piece, i in self.ids.items()}
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.has_bytes = self.library.is_byte(self.bytes[0])
+        # Pieces that merging can reach, numbered by length; characters the model lacks follow as they are met.
+        self.pieces = sorted((p for p in self.ids if len(self._merged(p)) == 1), key=len)
+        self.sizes = [len(p) for p in self.pieces]
+        self.numbers = {p: n for n, p in enumerate(self.pieces)}
+        self.shorter = [next((self.numbers[p[:n]] for n in range(len(p) - 1, 0, -1) if p[:n] in self.numbers), -1) for p in self.pieces]
         self.starts = ahocorasick.Automaton()
-        for piece in self.ids:
-            self.starts.add_word(piece, piece)
+        for piece, number in self.numbers.items():
+            self.starts.add_word(piece, (number, len(piece) - 1))
         self.starts.make_automaton()
-        # Texts can be cut where no piece crosses: before a space, and around other white space.
-        crossed = any(SPACE in p.lstrip(SPACE) or re.search(r"\s", p) for p in self.ids)
-        self.cut = re.compile(r"(?s).+" if crossed else rf"{SPACE}*[^{SPACE}\s]+|{SPACE}+|\s")
+        self.fits: dict[tuple[int, int], bool] = {}
+        # Texts can be cut where no piece crosses: before spaces, and around breaks that only stand alone.
+        breaks = "".join(c for c in "\n\t" if not any(c in p for p in self.ids if len(p) > 1))
+        crossed = any(SPACE in p.lstrip(SPACE) for p in self.ids)
+        self.cut = re.compile("(?s).+" if crossed else f"{SPACE}*[^{SPACE}{breaks}]+|[{SPACE}]+|[{SPACE}{breaks}]")
         self.words: dict[str, bytes] = {}
-        self.merged = lru_cache(1 << 20)(self._merged)
 
     def _merged(self, text: str) -> tuple[str, ...]:
         """The pieces of a short text, by merging."""
@@ -57,28 +63,46 @@ class Encoder:
             at = min(pairs)[1]
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
-    def _shorter(self, piece: str) -> int:
-        """Length of the next shorter piece with the same beginning; 0 if there is none."""
-        return next((n for n in range(len(piece) - 1, 0, -1) if n == 1 or piece[:n] in self.ids and len(self.merged(piece[:n])) == 1), 0)
-
-    def pieces(self, text: str) -> list[str]:
-        longest = np.ones(len(text), np.int32)
-        for end, piece in self.starts.iter(text):
-            if len(self.merged(piece)) == 1:
-                longest[end + 1 - len(piece)] = len(piece)  # longer ones end later
-        open_ends = np.ones(len(text) + 1, bool)
-        found: list[str] = []
-        at, size = 0, int(longest[0])
+    def _fit(self, before: int, piece: int) -> bool:
+        """Whether merging both anew keeps them apart as they are."""
+        pair = (before, piece)
+        if pair not in self.fits:
+            if len(self.fits) >= KEPT_PAIRS:
+                self.fits.clear()
+            first, second = self.pieces[before], self.pieces[piece]
+            self.fits[pair] = self._merged(first + second) == (first, second)
+        return self.fits[pair]
+
+    def _character(self, character: str) -> int:
+        if character not in self.numbers:
+            self.numbers[character] = len(self.pieces)
+            self.pieces.append(character)
+            self.sizes.append(1)
+            self.shorter.append(-1)
+        return self.numbers[character]
+
+    def split(self, text: str) -> list[int]:
+        """The numbers of the pieces that merging the text would end with."""
+        longest = [-1] * len(text) + [0]
+        for end, (number, before) in self.starts.iter(text):
+            longest[end - before] = number  # longer ones end later
+        open_ends = bytearray(b"\1" * len(longest))
+        found: list[int] = []
+        at, piece = 0, longest[0]
         while at < len(text):
-            piece = text[at:at + size]
-            if open_ends[at + size] and (not found or self.merged(found[-1] + piece) == (found[-1], piece)):
+            if piece < 0:
+                piece = self._character(text[at])
+            end = at + self.sizes[piece]
+            if open_ends[end] and (not found or self._fit(found[-1], piece)):
                 found.append(piece)
-                at += size
-                size = int(longest[at]) if at < len(text) else 0
-            elif not (size := self._shorter(piece)):
-                open_ends[at] = False
-                at -= len(found[-1])
-                size = len(found.pop())
+                at, piece = end, longest[end]
+                continue
+            piece = self.shorter[piece]
+            while piece < 0:  # nothing fits here: never come back, and shorten the piece before
+                open_ends[at] = 0
+                piece = found.pop()
+                at -= self.sizes[piece]
+                piece = self.shorter[piece]
         return found
 
     def _ids(self, piece: str) -> list[int]:
@@ -91,7 +115,7 @@ class Encoder:
         for word in self.cut.findall(self.library.normalize(text)):
             ids = self.words.get(word)
             if ids is None:
-                ids = np.array([i for p in self.pieces(word) for i in self._ids(p)], np.int32).tobytes()
+                ids = np.array([i for n in self.split(word) for i in self._ids(self.pieces[n])], np.int32).tobytes()
                 if len(self.words) >= KEPT_WORDS:
                     self.words.clear()
                 if len(word) < 100:
