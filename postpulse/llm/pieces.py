@@ -16,6 +16,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -157,7 +158,9 @@ def decode(encoded: DataFrame, model: bytes, ids: str = "ids", text: str = "deco
         library = encoder(model).library
         for batch in batches:
             for part in slices(iter([batch]), ids, size=4 << 20):
-                column = pa.array([library.decode(i) if i else "" for i in part.column(ids).to_pylist()], pa.string())
+                ends = np.cumsum(pc.fill_null(pc.list_value_length(part.column(ids)), 0))
+                lists = np.split(part.column(ids).flatten().to_numpy(), ends[:-1])
+                column = pa.array([library.decode(i.tolist()) if len(i) else "" for i in lists], pa.string())
                 yield pa.RecordBatch.from_arrays([*part.columns, column], [*part.schema.names, text])
 
     return encoded.mapInArrow(run, T.StructType([*encoded.schema.fields, T.StructField(text, T.StringType())]))
