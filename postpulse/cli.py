@@ -79,6 +79,8 @@ def _parser() -> argparse.ArgumentParser:
     dash = sub.add_parser("dashboard", help="run the dashboard feeds continuously")
     dash.add_argument("--posts", required=True, help="folder receiving posts files")
     dash.add_argument("--tables", help="folder holding sentiment_replies.parquet for the sentiment feed")
+    dash.add_argument("--replies", help="folder receiving the scorer's reply files, which the sentiment feed waits for")
+    dash.add_argument("--word-list", action="store_true", help="label posts by the sentiment_lexicon of --tables instead of replies")
     dash.add_argument("--out", required=True)
     dash.add_argument("--checkpoints", required=True)
     dash.add_argument("--labels", help="comma-separated feed labels (default: all)")
@@ -117,12 +119,18 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
 
     trigger = {"availableNow": True} if args.available_now else {"processingTime": f"{args.trigger_seconds} seconds"}
     if args.command == "dashboard":
-        replies = tables.read_sentiment_replies(spark, args.tables) if args.tables else None
+        replies = scorer = None
+        if args.word_list:
+            scorer = lexicon_scorer(tables.read_sentiment_lexicon(spark, args.tables))
+        elif args.replies:
+            replies = stream.read_table_stream(spark, args.replies, "sentiment_replies", file_glob="*.parquet")
+        elif args.tables:
+            replies = tables.read_sentiment_replies(spark, args.tables)
         labels = args.labels.split(",") if args.labels else None
-        if replies is None and (labels is None or "sentiment-analysis" in labels):
-            raise SystemExit("the sentiment feed needs --tables with sentiment_replies.parquet")
+        if replies is None and scorer is None and (labels is None or "sentiment-analysis" in labels):
+            raise SystemExit("the sentiment feed needs --replies, or --tables with sentiment_replies.parquet")
         posts = stream.read_posts_stream(spark, args.posts, file_glob="*.parquet")
-        runner.await_all(runner.start_dashboard(posts, args.out, args.checkpoints, labels, replies, trigger))
+        runner.await_all(runner.start_dashboard(posts, args.out, args.checkpoints, labels, replies, trigger, scorer=scorer))
         return 0
     if args.command == "topic":
         schemas = tables.read_table(spark, args.tables, "status_schemas")

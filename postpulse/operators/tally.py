@@ -33,6 +33,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postpulse import schema as S
 from postpulse.functions import time as tm
 
 PROFILE_FIELDS = ["screen_name", "verified", "followers_count", "profile_image_url"]
@@ -280,41 +281,20 @@ def mixed_root_windows(
     )
 
 
-def windowed_events(posts: DataFrame, size="1 hour", hop="30 seconds", verified_only: bool = False) -> DataFrame:
-    """Streaming half of the tally: o originals and r retweets per (window, author profile, root, instant, id).
+def tally_of_panes(panes: DataFrame) -> DataFrame:
+    """The ordered tally per window and author profile, from the pane counts of closed windows.
 
-    Rows are grouped by the window itself, so a late row still counts in each window that is
-    open.  The counts only add up, so no state row holds a list.  In append mode all rows of a
-    window arrive in the micro-batch that closes it, ready for ``tally_of_events``.
+    ``panes`` has window_end, author (a profile as JSON), root, pane, o, r and early, as
+    ``streaming.open_posts`` emits them, and is read once.
     """
-    rows = credited_rows(posts, "profile", verified_only).withColumn("us", tm.epoch_us("event_time"))
-    window = F.window("event_time", tm.interval_text(tm.to_ms(size)), tm.interval_text(tm.to_ms(hop)))
-    counted = rows.groupBy(window.alias("window"), *PROFILE_FIELDS, "root", "us", "id").agg(
-        F.count_if(~F.col("is_rt")).alias("o"), F.count_if(F.col("is_rt")).alias("r")
-    )
-    return counted.select(tm.epoch_ms(F.col("window.end")).alias("window_end"), *PROFILE_FIELDS, "root", "us", "id", "o", "r")
-
-
-def tally_of_events(events: DataFrame, size="1 hour", hop="30 seconds") -> DataFrame:
-    """The ordered tally per window and author profile, from the rows of ``windowed_events``.
-
-    The retweets before a root's first original are found pane by pane and then over the
-    root's pane totals, so a viral root is split by time.  ``events`` is read once.
-    """
-    root = ["window_end", *PROFILE_FIELDS, "root"]
-    pane = tm.floor_to(F.floor(F.col("us") / 1000).cast("long"), tm.pane_size(tm.to_ms(size), tm.to_ms(hop)))
-    order = F.struct("us", "id")
-    first = F.min(F.when(F.col("o") > 0, order)).over(Window.partitionBy(*root, "pane"))
-    panes = (
-        events.withColumn("pane", pane).withColumn("early", F.when(first.isNull() | (order < first), F.col("r")).otherwise(0))
-        .groupBy(*root, "pane").agg(*(F.sum(c).alias(c) for c in ("o", "r", "early")))
-    )
+    root = ["window_end", "author", "root"]
     first_pane = F.min(F.when(F.col("o") > 0, F.col("pane"))).over(Window.partitionBy(*root))
     roots = (
         panes.withColumn("early", F.when(F.col("pane") > first_pane, 0).otherwise(F.col("early")))
         .groupBy(*root).agg(*(F.sum(c).alias(c) for c in ("o", "r", "early")))
     )
-    return roots.groupBy("window_end", *PROFILE_FIELDS).agg(
+    tallied = roots.groupBy("window_end", "author").agg(
         F.sum(F.col("o") + F.col("early")).alias("nb_tweets"),
         F.sum(F.when(F.col("o") > 0, F.col("r")).otherwise(0)).alias("nb_rt"),
     )
+    return tallied.select("window_end", F.from_json("author", S.USER).alias("a"), "nb_tweets", "nb_rt").select("window_end", "a.*", "nb_tweets", "nb_rt")

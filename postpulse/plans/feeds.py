@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions import text as tx
 from postpulse.functions import time as tm
-from postpulse.operators import ranking, running, sketches, windows
+from postpulse.operators import leaders, ranking, running, sketches, windows
 from postpulse.sources import tables
 
 # Window, hop and top-N settings of the dashboard feeds.
@@ -111,11 +111,11 @@ def top_of_counts(counts: DataFrame, entity: str, n: int) -> DataFrame:
 
 
 def top_hashtags_rows(posts: DataFrame, size=HASHTAG_WINDOW, hop=HASHTAG_HOP, n=HASHTAG_TOP) -> DataFrame:
-    return top_of_counts(windowed_hashtag_counts_rows(posts, size, hop), "hashtag", n)
+    return top_of_counts(leaders.leading_counts(hashtag_rows(posts), "hashtag", size, hop, n), "hashtag", n)
 
 
 def top_users_rows(posts: DataFrame, size=USER_WINDOW, hop=USER_HOP, n=USER_TOP) -> DataFrame:
-    return top_of_counts(windowed_user_counts_rows(posts, size, hop), "user_name", n)
+    return top_of_counts(leaders.leading_counts(user_rows(posts), "user_name", size, hop, n), "user_name", n)
 
 
 def top_languages_rows(posts: DataFrame, size=LANG_WINDOW, hop=LANG_HOP, n=LANG_TOP) -> DataFrame:

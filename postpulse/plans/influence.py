@@ -56,9 +56,9 @@ def _profile_scores(tallied: DataFrame) -> DataFrame:
     )
 
 
-def influential_users_of_events(events: DataFrame, size=INFLUENCE_WINDOW, hop=INFLUENCE_HOP, n=INFLUENCE_TOP) -> DataFrame:
-    """Leaderboards of closed windows, from the events that a stream counted in them."""
-    return _cut(_profile_scores(tally.tally_of_events(events, size, hop)), n, ["window_end"])
+def influential_users_of_panes(panes: DataFrame, n=INFLUENCE_TOP) -> DataFrame:
+    """Leaderboards of closed windows, from the pane counts that a stream emits for them."""
+    return _cut(_profile_scores(tally.tally_of_panes(panes)), n, ["window_end"])
 
 
 def influential_users_rows(posts: DataFrame, size=INFLUENCE_WINDOW, hop=INFLUENCE_HOP,

@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions import time as tm
-from postpulse.operators import sentiment, tally, windows
+from postpulse.operators import sentiment, windows
 from postpulse.plans import feeds as bf
 from postpulse.plans import influence as inf
 from postpulse.plans import sentiment as sp
 from postpulse.session import stored
-from postpulse.streaming import gauge, messages as M
+from postpulse.streaming import gauge, live_replies, messages as M, open_posts
+
+REPLY_DELAY = "5 seconds"  # how late a scorer's reply may arrive in the stream of replies
 
 
 @dataclass(frozen=True)
@@ -95,13 +97,13 @@ def _top_feed(label: str, query: str, grace_ms: int, entity: str, counts, size,
 
 def _influence_feed() -> RankedFeed:
     def closed(posts: DataFrame) -> DataFrame:
-        return tally.windowed_events(posts, inf.INFLUENCE_WINDOW, inf.INFLUENCE_HOP, verified_only=True)
+        return open_posts.closed_panes(posts, inf.INFLUENCE_WINDOW, inf.INFLUENCE_HOP, verified_only=True)
 
     def publish(rows: DataFrame) -> DataFrame:
         return M.influence_messages(M.ranked_to_arrays(rows, inf.LEADERBOARD_COLUMNS))
 
     return _ranked(M.INFLUENCIAL_USERS, "influential_users", 1000, inf.influential_users_rows, closed,
-                   inf.influential_users_of_events, publish)
+                   inf.influential_users_of_panes, publish)
 
 
 # ----------------------------------------------------------------------------- sentiment
@@ -112,9 +114,12 @@ def sentiment_typed(posts: DataFrame, replies: DataFrame | None = None, scorer=N
 
     Labels come from ``scorer`` (a function adding ``label`` to English rows: the word
     list, the trained model or a remote client, all applied row by row with no join)
-    or, without one, from the scorer's recorded ``replies`` joined on post id.  A stream
-    decodes the replies once, when it starts.
+    or, without one, from the scorer's ``replies`` joined on post id.  These are a stream of their
+    own, or a table of recorded replies, which a stream of posts decodes once, when it starts.
     """
+    if scorer is None and replies is not None and replies.isStreaming:
+        late = replies.withWatermark("requested_at", REPLY_DELAY)
+        return live_replies.live_sentiment_counts(posts, late, sp.SENTIMENT_WINDOW).select("window_end", "positive", "negative")
     if scorer is not None:
         labelled = scorer(sentiment.english_rows(posts).select("id", "event_time", "text"))
     elif replies is not None:
