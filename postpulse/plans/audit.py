@@ -80,24 +80,24 @@ def stream_time(posts: DataFrame) -> DataFrame:
 
 def late_rows_dropped_rows(posts: DataFrame, size="10 minutes", hop="10 seconds", grace="100 milliseconds") -> DataFrame:
     """(row, window) pairs a live feed drops: window end <= partition stream time - grace."""
+    rows = stream_time(posts.select("kafka_partition", "kafka_offset", "id", "event_time"))
+    return missed_windows(rows.drop("_us"), size, hop, grace)
+
+
+def missed_windows(rows: DataFrame, size, hop, grace) -> DataFrame:
+    """One row per window that had closed when a row with its ``stream_time_us`` arrived; other columns stay."""
     size_us, hop_us, grace_us = (tm.to_ms(x) * 1000 for x in (size, hop, grace))
     if size_us % hop_us:
         raise ValueError("the hop must divide the window size")
-    rows = stream_time(posts.select("kafka_partition", "kafka_offset", "id", "event_time"))
-    t = F.col("_us")
+    t = tm.epoch_us("event_time")
     first_end = tm.floor_to(t, hop_us) + F.lit(hop_us)
     last_end = tm.floor_to(t, hop_us) + F.lit(size_us)
     limit = tm.floor_to(F.col("stream_time_us") - F.lit(grace_us), hop_us)
     upper = F.least(last_end, limit)
     late = rows.where(F.col("stream_time_us").isNotNull() & (first_end <= upper))
-    return late.select(
-        "kafka_partition",
-        "kafka_offset",
-        "id",
-        "event_time",
-        F.explode(F.sequence(first_end, upper, F.lit(hop_us))).alias("_end_us"),
-    ).select(
-        "kafka_partition", "kafka_offset", "id", "event_time", F.expr("_end_us div 1000").alias("window_end")
+    kept = [c for c in rows.columns if c != "stream_time_us"]
+    return late.select(*kept, F.explode(F.sequence(first_end, upper, F.lit(hop_us))).alias("_end_us")).select(
+        *kept, F.expr("_end_us div 1000").alias("window_end")
     )
 
 

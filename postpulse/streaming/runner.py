@@ -60,13 +60,6 @@ def _for_sink(rows: DataFrame, sink: str) -> DataFrame:
     return rows.select("key", "value") if sink == "kafka" else rows
 
 
-def _prepare(spark: SparkSession) -> None:
-    # RocksDB keeps large window state off the JVM heap; the gauge's stateful
-    # processor requires it.
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != gauge.ROCKSDB_PROVIDER:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", gauge.ROCKSDB_PROVIDER)
-
-
 def start_dashboard(
     posts: DataFrame,
     output: str,
@@ -84,7 +77,7 @@ def start_dashboard(
     ``sink='kafka'``, where ``sink_options`` carries the broker and topic.  The
     sentiment feed labels posts with ``scorer`` when given, else with ``replies``.
     """
-    _prepare(posts.sparkSession)
+    gauge.use_rocksdb(posts.sparkSession)
     trigger = trigger or {"processingTime": "1 second"}
     started = {}
     for label in labels or list(FEEDS):
@@ -108,7 +101,7 @@ def start_typed_tables(
     scorer=None,
 ) -> dict[str, StreamingQuery]:
     """Start the chosen feeds (all by default) appending typed rows to ``output/<query>``."""
-    _prepare(posts.sparkSession)
+    gauge.use_rocksdb(posts.sparkSession)
     trigger = trigger or {"processingTime": "1 second"}
     started = {}
     for query in queries or list(BY_QUERY):
