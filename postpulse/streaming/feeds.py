@@ -22,6 +22,7 @@ from postpulse.plans import feeds as bf
 from postpulse.plans import influence as inf
 from postpulse.plans import sentiment as sp
 from postpulse.session import stored
+from postpulse.streaming.handover import Handover
 from postpulse.streaming import gauge, live_replies, messages as M, open_posts
 
 REPLY_DELAY = "5 seconds"  # how late a scorer's reply may arrive in the stream of replies
@@ -35,6 +36,7 @@ class Feed:
     typed: Callable[..., DataFrame]
     messages: Callable[..., DataFrame]
     needs_replies: bool = False
+    reach_ms: int = 0  # how far before a moment the windows open at it begin; 0 if none is open at a full hour
 
 
 # ----------------------------------------------------------------------------- rate
@@ -55,15 +57,23 @@ def rate_messages(posts: DataFrame, **_) -> DataFrame:
 # ----------------------------------------------------------------------------- gauge
 
 
-def gauge_typed(posts: DataFrame, **_) -> DataFrame:
+def gauge_typed(posts: DataFrame, handover: Handover | None = None, **_) -> DataFrame:
+    """Windows with the running peak; after a ``handover`` the peak starts from the stored history's."""
     if not posts.isStreaming:
         return bf.rate_gauge_rows(posts)
-    counts = windows.windowed_counts(posts.select("event_time"), [], bf.GAUGE_WINDOW, bf.GAUGE_HOP)
-    return gauge.running_peak_stream(counts.select("window_end", F.col("count").alias("ratio")))
 
+    def counted(rows: DataFrame) -> DataFrame:
+        counts = windows.windowed_counts(rows.select("event_time"), [], bf.GAUGE_WINDOW, bf.GAUGE_HOP)
+        return counts.select("window_end", F.col("count").alias("ratio"))
 
-def gauge_messages(posts: DataFrame, **_) -> DataFrame:
-    return M.gauge_messages(gauge_typed(posts), tm.to_ms(bf.GAUGE_WINDOW))
+    if handover is None:
+        return gauge.running_peak_stream(counted(posts))
+    before = counted(handover.history).where(F.col("window_end") <= handover.at_ms)
+    return gauge.running_peak_stream(handover.published(counted(posts)), before)
+
+
+def gauge_messages(posts: DataFrame, handover: Handover | None = None, **_) -> DataFrame:
+    return M.gauge_messages(gauge_typed(posts, handover), tm.to_ms(bf.GAUGE_WINDOW))
 
 
 # ----------------------------------------------------------------------------- ranked feeds
@@ -78,10 +88,10 @@ class RankedFeed(Feed):
     publish: Callable[[DataFrame], DataFrame] | None = None
 
 
-def _ranked(label: str, query: str, grace_ms: int, typed, closed, rank, publish) -> RankedFeed:
+def _ranked(label: str, query: str, grace_ms: int, typed, closed, rank, publish, size) -> RankedFeed:
     return RankedFeed(
         label, query, grace_ms, lambda posts, **_: typed(posts), lambda posts, **_: publish(typed(posts)),
-        closed=closed, rank=rank, publish=publish,
+        reach_ms=tm.to_ms(size), closed=closed, rank=rank, publish=publish,
     )
 
 
@@ -92,7 +102,7 @@ def _top_feed(label: str, query: str, grace_ms: int, entity: str, counts, size,
     def publish(rows: DataFrame) -> DataFrame:
         return M.top_messages(M.ranked_to_arrays(rows, [entity, "count"]), label, tm.to_ms(size))
 
-    return _ranked(label, query, grace_ms, lambda posts: rank(counts(posts)), counts, rank, publish)
+    return _ranked(label, query, grace_ms, lambda posts: rank(counts(posts)), counts, rank, publish, size)
 
 
 def _influence_feed() -> RankedFeed:
@@ -103,7 +113,7 @@ def _influence_feed() -> RankedFeed:
         return M.influence_messages(M.ranked_to_arrays(rows, inf.LEADERBOARD_COLUMNS))
 
     return _ranked(M.INFLUENCIAL_USERS, "influential_users", 1000, inf.influential_users_rows, closed,
-                   inf.influential_users_of_panes, publish)
+                   inf.influential_users_of_panes, publish, inf.INFLUENCE_WINDOW)
 
 
 # ----------------------------------------------------------------------------- sentiment
@@ -149,7 +159,7 @@ FEEDS: dict[str, Feed] = {
     f.label: f
     for f in [
         Feed(M.TWEET_COUNT, "post_rate", 0, rate_typed, rate_messages),
-        Feed(M.TWEET_COUNT_GAUGE, "rate_gauge", 0, gauge_typed, gauge_messages),
+        Feed(M.TWEET_COUNT_GAUGE, "rate_gauge", 0, gauge_typed, gauge_messages, reach_ms=tm.to_ms(bf.GAUGE_WINDOW)),
         _top_feed(M.HASHTAG_COUNT, "top_hashtags", 100, "hashtag", bf.windowed_hashtag_counts_rows, bf.HASHTAG_WINDOW, bf.HASHTAG_TOP),
         _top_feed(M.USER_COUNT, "top_users", 100, "user_name", bf.windowed_user_counts_rows, bf.USER_WINDOW, bf.USER_TOP),
         _top_feed(M.LANGUAGE_COUNT, "top_languages", 500, "lang", bf.windowed_language_counts_rows, bf.LANG_WINDOW, bf.LANG_TOP),

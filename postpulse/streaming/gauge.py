@@ -36,6 +36,9 @@ def running_peak_processor() -> StatefulProcessor:
         def init(self, handle: StatefulProcessorHandle) -> None:
             self.peak = handle.getValueState("peak", T.StructType([T.StructField("value", T.LongType())]))
 
+        def handleInitialState(self, key, initialState, timerValues):
+            self.peak.update((int(initialState["ratio"].iloc[0]),))
+
         def handleInputRows(self, key, rows, timerValues):
             batch = pd.concat(list(rows), ignore_index=True).sort_values("window_end", kind="stable")
             before = int(self.peak.get()[0]) if self.peak.exists() else 0
@@ -52,12 +55,20 @@ def running_peak_processor() -> StatefulProcessor:
     return RunningPeak()
 
 
-def running_peak_stream(counts: DataFrame) -> DataFrame:
-    """(window_end, ratio) closed-window stream -> (window_end, ratio, max)."""
+def running_peak_stream(counts: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """(window_end, ratio) closed-window stream -> (window_end, ratio, max).
+
+    ``before`` is a table of earlier windows (ratio), whose peak the stream starts from.
+    """
+    start = None
+    if before is not None:
+        peak = before.agg(F.max("ratio").alias("ratio")).where(F.col("ratio").isNotNull())
+        start = peak.select(F.lit(0).alias("_k"), "ratio").groupBy("_k")
     keyed = counts.select(F.lit(0).alias("_k"), "window_end", "ratio")
     return keyed.groupBy("_k").transformWithStateInPandas(
         statefulProcessor=running_peak_processor(),
         outputStructType="window_end long, ratio long, max long",
         outputMode="Append",
         timeMode="None",
+        initialState=start,
     )

@@ -20,6 +20,7 @@ from postpulse.functions import time as tm
 from postpulse.streaming import gauge
 from postpulse.streaming import messages as M
 from postpulse.streaming.feeds import BY_QUERY, FEEDS, Feed, RankedFeed
+from postpulse.streaming.handover import Handover
 
 BATCH = "micro_batch"  # partition column of the tables of ranked feeds
 
@@ -37,10 +38,10 @@ def _writer(df: DataFrame, name: str, checkpoint: str, trigger: dict, sink: str,
 
 
 def _start(feed: Feed, posts: DataFrame, as_messages: bool, name: str, checkpoint: str, trigger: dict, sink: str,
-           options: dict, **labelling) -> StreamingQuery:
-    live = _watermarked(posts, feed)
+           options: dict, handover: Handover | None = None, **labelling) -> StreamingQuery:
+    live = _watermarked(handover.carried_into(posts, feed.reach_ms, checkpoint) if handover else posts, feed)
     if not isinstance(feed, RankedFeed):
-        rows = (feed.messages if as_messages else feed.typed)(live, **labelling)
+        rows = (feed.messages if as_messages else feed.typed)(live, handover=handover, **labelling)
         return _writer(_for_sink(rows, sink), name, checkpoint, trigger, sink, options).start()
 
     def write(closed: DataFrame, batch: int) -> None:
@@ -52,7 +53,8 @@ def _start(feed: Feed, posts: DataFrame, as_messages: bool, name: str, checkpoin
             (rows.withColumn(BATCH, F.lit(batch)).write.format(sink).partitionBy(BATCH).mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").options(**options).save())
 
-    counted = feed.closed(live).writeStream.queryName(name).outputMode("append")
+    closed = handover.published(feed.closed(live)) if handover else feed.closed(live)
+    counted = closed.writeStream.queryName(name).outputMode("append")
     return counted.option("checkpointLocation", checkpoint).trigger(**trigger).foreachBatch(write).start()
 
 
@@ -70,12 +72,15 @@ def start_dashboard(
     sink: str = "parquet",
     sink_options: dict | None = None,
     scorer=None,
+    handover: Handover | None = None,
 ) -> dict[str, StreamingQuery]:
     """Start the chosen feeds (all by default) writing (label, key, value) messages.
 
     ``output`` is a folder for file sinks (one subfolder per feed) or ignored for
     ``sink='kafka'``, where ``sink_options`` carries the broker and topic.  The
-    sentiment feed labels posts with ``scorer`` when given, else with ``replies``.
+    sentiment feed labels posts with ``scorer`` when given, else with ``replies``.  With a
+    ``handover``, at a full hour, the feeds go on from stored history: windows open at that moment count
+    its posts too.
     """
     gauge.use_rocksdb(posts.sparkSession)
     trigger = trigger or {"processingTime": "1 second"}
@@ -86,7 +91,7 @@ def start_dashboard(
         if sink != "kafka":
             opts["path"] = f"{output}/{label}"
         started[label] = _start(feed, posts, True, f"dashboard-{label}", f"{checkpoint_root}/{label}", trigger, sink, opts,
-                                replies=replies, scorer=scorer)
+                                handover, replies=replies, scorer=scorer)
     return started
 
 
