@@ -145,8 +145,15 @@ def _compile(schema, named: dict[str, Reader], space: str) -> Reader:
 
 @lru_cache(maxsize=256)
 def reader(schema: str) -> Reader:
-    """A function that reads one value of a schema given as JSON."""
-    return _compile(json.loads(schema), {}, "")
+    """A function that reads one value of a schema given as JSON; with a broken schema it reads none."""
+    try:
+        return _compile(json.loads(schema), {}, "")
+    except (KeyError, TypeError, ValueError, AttributeError, RecursionError):
+
+        def unreadable(data, at):
+            raise Malformed("schema")
+
+        return unreadable
 
 
 def read(schema: str, data: bytes, start: int = 0):

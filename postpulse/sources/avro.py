@@ -21,14 +21,30 @@ from postpulse.sources.wire import posts_columns
 FRAME = 5  # bytes before the body
 
 
+def _conformed(value: object, kind: pa.DataType) -> object:
+    """The value as ``kind``; null where a writer's schema has something else in its place."""
+    if pa.types.is_struct(kind):
+        return {f.name: _conformed(value.get(f.name), f.type) for f in kind} if isinstance(value, dict) else None
+    if pa.types.is_list(kind):
+        return [_conformed(v, kind.value_type) for v in value] if isinstance(value, list) else None
+    if pa.types.is_boolean(kind) or isinstance(value, bool):
+        return value if pa.types.is_boolean(kind) and isinstance(value, bool) else None
+    if pa.types.is_integer(kind):
+        return value if isinstance(value, int) else None
+    if pa.types.is_floating(kind):
+        return float(value) if isinstance(value, (int, float)) else None
+    return value if isinstance(value, str) else None
+
+
 @F.arrow_udf(S.STATUS_VALUE)
 def _status(schema: pa.Array, value: pa.Array) -> pa.Array:
     """The status of each framed value, read with its writer's schema; null if there is none."""
+    kind = to_arrow_type(S.STATUS_VALUE)
     statuses = [
-        None if s is None or v is None else avro.read(s, v, FRAME)
+        None if s is None or v is None else _conformed(avro.read(s, v, FRAME), kind)
         for s, v in zip(schema.to_pylist(), value.to_pylist())
     ]
-    return pa.array(statuses, to_arrow_type(S.STATUS_VALUE))
+    return pa.array(statuses, kind)
 
 
 def _schema_id(value: Column) -> Column:

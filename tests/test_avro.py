@@ -76,6 +76,23 @@ def test_reasons_and_missing_fields(spark):
     assert (post.id, post.text, post.lang, post.user, post.hashtags) == (9, " x ", None, None, None)
 
 
+def test_odd_schemas_stop_no_other_record(spark):
+    # Made-up registry entries: an id as text, a text as a number, no record at all, and schemas that are none.
+    def record(*fields):
+        return json.dumps({"type": "record", "name": "S", "fields": [{"name": n, "type": t} for n, t in fields]})
+
+    odd = ["", "{", '"status"', "[]", '{"type": "record", "name": "S", "fields": [{"name": "Id"}]}', '{"type": "array", "items": "long"}',
+           record(("Id", "string")), record(("Id", "long"), ("Text", "long"), ("User", "string"), ("HashtagEntities", "long")), record(("Id", "long"))]
+    schemas = spark.createDataFrame(list(enumerate(odd)), S.STATUS_SCHEMAS)
+    bodies = [b"\x02"] * 5 + [b"\x00", text("12"), b"\x0e\x02" + text("u") + b"\x02", b"\x10"]
+    at = dt.datetime(2024, 1, 1)
+    rows = [(None, b"\x00" + i.to_bytes(4, "big") + body, "t", 0, i, at) for i, body in enumerate(bodies)]
+    decoded = records.decode_records(spark.createDataFrame(rows, S.STATUS_WIRE), schemas)
+    assert [r[0] for r in decoded.orderBy("kafka_offset").select("reason").collect()] == ["bad_body"] * 6 + ["no_id", None, None]
+    posts = wire.accepted(decoded).orderBy("id").select("id", "text", "user", "hashtags").collect()
+    assert [tuple(p) for p in posts] == [(7, None, None, None), (8, None, None, None)]
+
+
 def test_every_record_lands_or_is_quarantined(spark, sf001):
     raw, schemas = (tables.read_table(spark, sf001, t) for t in ("status_avro", "status_schemas"))
     landed = ingest.ingest_status_avro(spark, sf001)
