@@ -1,14 +1,18 @@
 """Benchmark passages in training texts, also edited ones.
 
-Documents that share a word n-gram with a benchmark item are aligned with it by Smith and Waterman's
-local alignment over words.  Every n-gram counts, however common: an edited copy may have kept
-only such ones.  Places with too few of the item's words to reach the wanted score are passed over first.
+An edited copy keeps some of its item's neighbouring words together: every break costs the alignment a
+point, so a copy above the wanted score has few of them.  These word pairs are the seeds.  As many of an
+item's commonest pairs as a copy can do without are left out, so the rare ones decide.  Where enough
+seeds of an item lie close to one diagonal, Smith and Waterman's local alignment over words gives the score.
+No copy above the wanted score is missed.
 """
 
 from __future__ import annotations
 
+import math
+import re
 from bisect import bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import repeat
 
@@ -19,51 +23,85 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.tables import slices, texts
 
-GRAM = 3  # words of an n-gram
-ITEMS = 5000  # benchmark items that one pass over the documents looks for
+SHORTEST = 3  # words of an item
+TOGETHER = 3  # seeds near one diagonal that lead to an alignment; fewer if a copy may keep fewer
+ITEMS = 100_000  # benchmark items that one pass over the documents looks for
 HELD = 20_000  # places in documents that wait for their alignment
 MATCH, MISMATCH, GAP = 2, -1, -1
 _SIGNS = bytes(b if b >= 128 or chr(b).isalnum() else 0x20 for b in range(256))
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese put no spaces between words; their punctuation is no word.
+_UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])|[\u3000-\u303f\uff00-\uff0f\uff1a-\uff20]")
 
 
 def words(text: str) -> list[bytes]:
-    """Lower-cased words; ASCII punctuation separates them."""
+    """Lower-cased words; ASCII punctuation separates them.  Characters of scripts without spaces are words."""
+    if not text.isascii():
+        text = _UNSPACED.sub(lambda m: f" {m[1] or ''} ", text)
     return text.lower().encode("utf-8", "replace").translate(_SIGNS).split()
 
 
 class Items:
-    """A block of benchmark items with their words and n-grams as numbers."""
+    """A block of benchmark items with their words as numbers, and the seeds that lead to them."""
 
-    def __init__(self, rows: list[tuple[int, str]]) -> None:
+    def __init__(self, rows: list[tuple[int, str]], least: float) -> None:
         split = [(item, words(text)) for item, text in rows]
-        self.number = {w: i for i, w in enumerate(sorted({w for _, ws in split for w in ws}))}
-        self.items = [(item, self.numbers(ws)) for item, ws in split if len(ws) >= GRAM]
-        #: Where each n-gram is: (place of the item in ``items``, place in the item).
-        self.seeds = defaultdict(list)
+        count = Counter(w for _, ws in split for w in ws)
+        self.number = {w: i for i, w in enumerate(sorted(count))}
+        often = np.array([count[w] for w in self.number], dtype=np.float64)
+        self.items = [(item, self.numbers(ws)) for item, ws in split if len(ws) >= SHORTEST]
+        self.times = [Counter(ids.tolist()) for _, ids in self.items]
+        self.lengths = np.array([len(ids) for _, ids in self.items], dtype=np.int64)
+        self.needed = np.ones(len(self.items), dtype=np.int64)
+        seeds = []
         for k, (_, ids) in enumerate(self.items):
-            for at, code in zip(*map(np.ndarray.tolist, self.grams(ids)), strict=True):
-                self.seeds[code].append((k, at))
-        self.codes = np.array(sorted(self.seeds), dtype=np.int64)
+            # Of L words, a copy keeps (2 * least - 1) * L - 1 pairs or more.  If that may be none, words are seeds.
+            kept = math.ceil((2 * least - 1) * len(ids) - 1 - 1e-9)
+            pairs = kept >= 1
+            codes = self.pairs(ids) if pairs else self.singles(ids)
+            kept = kept if pairs else max(1, math.ceil(least * len(ids) - 1e-9))
+            self.needed[k] = min(TOGETHER, kept)
+            common = often[ids[:-1]] * often[ids[1:]] if pairs else often[ids]
+            rare = np.argsort(common, kind="stable")[: len(codes) - (kept - self.needed[k])]
+            seeds.append(np.stack([codes[rare], np.full(len(rare), k), rare]))
+        found = np.concatenate([np.empty((3, 0), dtype=np.int64), *seeds], axis=1)
+        self.codes, self.seed_item, self.seed_at = found[:, np.argsort(found[0], kind="stable")]
 
     def numbers(self, of: list[bytes]) -> np.ndarray:
         """Each word's number, -1 if no item has it."""
         return np.fromiter(map(self.number.get, of, repeat(-1)), dtype=np.int64, count=len(of))
 
-    def grams(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places and codes of the n-grams made of known words only."""
-        known = ids >= 0
-        at = np.flatnonzero(np.logical_and.reduce([known[i : len(ids) - GRAM + 1 + i] for i in range(GRAM)])) if len(ids) >= GRAM else np.empty(0, dtype=np.int64)
-        code = np.zeros(len(at), dtype=np.int64)
-        for i in range(GRAM):  # wraps around for huge vocabularies, which only adds a rare false seed
-            code = code * (len(self.number) + 1) + ids[at + i]
-        return at, code
-
-
-def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Which of ``values`` are in the sorted ``known``."""
-    if not len(known):
-        return np.zeros(len(values), dtype=bool)
-    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+    def pairs(self, ids: np.ndarray) -> np.ndarray:
+        """A code for each word and its follower; -1 unless both are known."""
+        return np.where((ids[:-1] >= 0) & (ids[1:] >= 0), ids[:-1] * len(self.number) + ids[1:], -1)
+
+    def singles(self, ids: np.ndarray) -> np.ndarray:
+        return np.where(ids >= 0, ids + len(self.number) ** 2, -1)
+
+    def places(self, ids: np.ndarray, row: np.ndarray, least: float) -> Iterator[tuple[int, int, list[int]]]:
+        """(item's index, row, places where it may begin) for all that the texts' words lead to often enough."""
+        codes = np.concatenate([self.pairs(ids), self.singles(ids)])
+        at = np.concatenate([np.arange(len(ids) - 1), np.arange(len(ids))])
+        first, last = np.searchsorted(self.codes, codes), np.searchsorted(self.codes, codes, side="right")
+        times = last - first
+        hit = np.flatnonzero(times)
+        times = times[hit]
+        seed = np.repeat(first[hit] - np.cumsum(times) + times, times) + np.arange(times.sum())
+        at = np.repeat(at[hit], times)
+        item, begin = self.seed_item[seed], at - self.seed_at[seed]
+        group = item * (row[-1] + 1) + row[at]
+        order = np.lexsort((begin, group))
+        item, begin, group = item[order], begin[order], group[order]
+        last = np.arange(len(group)) + self.needed[item] - 1
+        inside = last < len(group)
+        last = np.minimum(last, len(group) - 1)
+        near = np.flatnonzero(inside & (group[last] == group) & (begin[last] - begin <= _slack(self.lengths[item], least)))
+        for found in np.split(near, np.flatnonzero(np.diff(group[near])) + 1) if len(near) else ():
+            yield int(item[found[0]]), int(group[found[0]] % (row[-1] + 1)), begin[found].tolist()
+
+
+def _slack(length, least: float):
+    """More words than this put in or left out would cost too much."""
+    return (MATCH * length * (1 - least) / -GAP + 1) // 1
 
 
 def align(item: np.ndarray, windows: list[np.ndarray]) -> np.ndarray:
@@ -87,7 +125,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) -> DataFram
     """doc_id, item_id and score of every document that repeats at least ``least`` of a benchmark item.
 
     ``benchmark`` has item_id and text.  Null and empty texts repeat nothing; items of fewer than
-    three words are too short to look for.  Repeated documents or items each get their
+    three words are too short to look for.  A character of a script without spaces is a word.  Repeated documents or items each get their
     row.  The items are taken in blocks of bounded size, each against all documents.
     """
     spark = docs.sparkSession
@@ -97,7 +135,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.6) -> DataFram
     found = spark.createDataFrame([], "doc_id long, item_id long, score double")
     for block in range(blocks):
         rows = benchmark.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        found = found.unionByName(_leaks(docs, Items([(r["item_id"], r["text"]) for r in rows]), least))
+        found = found.unionByName(_leaks(docs, Items([(r["item_id"], r["text"]) for r in rows], least), least))
     return found
 
 
@@ -105,7 +143,7 @@ def _leaks(docs: DataFrame, items: Items, least: float) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(items)
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in slices(batches, "text"):
+        for b in slices(batches, "text", size=1 << 20):
             out = _scores(sent.value, b.column("doc_id").to_pylist(), texts(b), least)
             yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(out, (pa.int64(), pa.int64(), pa.float64()), strict=True)], ["doc_id", "item_id", "score"])
 
@@ -125,20 +163,18 @@ def _scores(items: Items, doc_ids: list[int], of: list[str], least: float) -> tu
                         best[row, k] = max(score, best.get((row, k), 0))
         windows.clear()
 
-    for row, text in enumerate(of):
-        ids = items.numbers(words(text))
-        at, codes = items.grams(ids)
-        hit = _among(codes, items.codes)
-        begins = defaultdict(set)
-        for place, code in zip(at[hit].tolist(), codes[hit].tolist(), strict=True):
-            for k, offset in items.seeds[code]:
-                begins[k].add(place - offset)
-        for k, places in begins.items():
-            item = items.items[k][1]
-            for window in _windows(ids, sorted(places), len(item), least):
-                if np.isin(item, window).mean() >= least:  # no alignment scores more than this share
-                    windows[k].append((row, window))
-                    held += 1
+    each = [items.numbers(words(text)) for text in of]
+    apart = np.array([-1])  # no pair reaches from one text into the next
+    ids = np.concatenate([part for text in each for part in (text, apart)])
+    sizes = [len(text) + 1 for text in each]
+    starts = np.cumsum([0, *sizes])
+    for k, row, begins in items.places(ids, np.repeat(np.arange(len(each)), sizes), least):
+        times, length = items.times[k], int(items.lengths[k])
+        for window in _windows(each[row], [b - int(starts[row]) for b in begins], length, least):
+            # No alignment scores more than the share of the item's words that are there.
+            if sum(map(times.__getitem__, times.keys() & window.tolist())) >= least * length - 1e-9:
+                windows[k].append((row, window))
+                held += 1
         if held >= HELD:
             align_held()
             held = 0
@@ -148,7 +184,7 @@ def _scores(items: Items, doc_ids: list[int], of: list[str], least: float) -> tu
 
 def _windows(ids: np.ndarray, begins: list[int], length: int, least: float) -> Iterator[np.ndarray]:
     """The words around each place where an item of ``length`` words may begin, near ones together."""
-    slack = int(MATCH * length * (1 - least) / -GAP) + 1  # more words than this put in would cost too much
+    slack = int(_slack(length, least))
     i = 0
     while i < len(begins):
         after = bisect_right(begins, begins[i] + slack)

@@ -1,10 +1,13 @@
 """Language identification, decontamination and page texts."""
 
+import random
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import known_languages
-from postpulse.llm.decontamination import leaks
+from postpulse.llm.decontamination import align, leaks
 from postpulse.llm.html_text import extract, main_text
 from postpulse.llm.language import codewords, identify, train
 from tests.llm.conftest import prose
@@ -60,6 +63,32 @@ def test_an_edited_copy_is_found_by_common_words_alone(spark):
     assert [(r["doc_id"], r["item_id"]) for r in found] == [(0, 1)] and 0.7 < found[0]["score"] < 0.8
 
 
+def test_every_random_edit_above_the_limit_is_found(spark):
+    rng = random.Random(4)
+    common = [f"w{int(rng.paretovariate(0.9)) % 400}" for _ in range(5000)]  # a few words are in every text
+    items = [[*rng.choices(common, k=rng.randint(3, 60))] for _ in range(40)] + [list("河边的房子很旧据说住在里面的人是从海上来的")]
+
+    def edited(item):
+        share, out = rng.random() * 0.5, []
+        for word in item:
+            draw = rng.random()
+            out += [] if draw < share / 3 else [rng.choice(common)] if draw < 2 * share / 3 else [word, rng.choice(common)] if draw < share else [word]
+        return [*rng.choices(common, k=30), *out, *rng.choices(common, k=30)]
+
+    docs = [edited(rng.choice(items)) for _ in range(400)]
+    number = {w: i for i, w in enumerate(sorted({w for text in items + docs for w in text}))}
+    ids = [np.array([number[w] for w in text]) for text in docs]
+    expected = {}
+    for k, item in enumerate(items):
+        for d, score in enumerate(align(np.array([number[w] for w in item]), ids).tolist()):
+            if score >= 0.6:
+                expected[d, k] = score
+    rows = spark.createDataFrame([(d, " ".join(text)) for d, text in enumerate(docs)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, ("" if k == 40 else " ").join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["score"] for r in leaks(rows, benchmark, least=0.6).collect()}
+    assert len(expected) > 150 and found == expected
+
+
 LONG = "The house by the river was old, and it is said that the man who lived in it had come from the sea with a ship full of letters for us."
 
 CHINESE = "河边的房子很旧，据说住在里面的人是从海上来的，他的船上装满了写给我们的信。"
