@@ -35,9 +35,12 @@ FRAME_NAMES = re.compile(
 # An article named so, in an element named so, is a reader's comment and not the page's own.
 COMMENT_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|repl(?:y|ies))(?:$|[\s_-])", re.I)
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+RUNNING = ("p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "li")  # an article's own, whatever its class
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-DROPPED = re.compile(rf"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)", re.I | re.S)
-TAG = re.compile(r"""(<[/!?]?[a-zA-Z](?:[^>"']|"[^"]*"|'[^']*')*(?:>|\Z))""")
+# Inside a tag a quote opens a value only after an equals sign; elsewhere it is an ordinary character.
+ATTRIBUTES = r"""(?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
+DROPPED = re.compile(rf"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?\]\]>|<svg\b{ATTRIBUTES}(?<=/)>|<({SILENT})\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)", re.I | re.S)
+TAG = re.compile(rf"(<[/!?]?[a-zA-Z]{ATTRIBUTES}(?:>|\Z))")
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 WORD = re.compile(r"[^\W\d_]+")
 LATIN = re.compile(r"[a-zA-Z\u00c0-\u024f]")
@@ -97,7 +100,7 @@ def blocks(html: str) -> list[tuple[str, float, bool, int]]:
                     stay = tuple(n for n in named if comment and COMMENT_NAMES.search(n[1]))
                     around.update(at for at, _ in set(named) - set(stay))
                     named = stay
-            elif names and name not in ("html", "body") and FRAME_NAMES.search(names):
+            elif names and name not in ("html", "body", *(RUNNING if article else ())) and FRAME_NAMES.search(names):
                 named = (*named, (i, names))
             own = name in FRAMES and not (name == "header" and article)
             open_.append((name, framed or own, article, named))
@@ -130,13 +133,8 @@ def main_text(html: str) -> str:
     labels = [judge(*b) for b in found]
     if not any(article and not framed for _, _, framed, article in found):
         _judge_without_stop_words(found, labels)
-    kept = []
-    for i, (block, label) in enumerate(zip(found, labels, strict=True)):
-        if label is None:
-            label = _inherited(found, labels, i)
-        if label:
-            kept.append(block[0])
-    return "\n".join(kept)
+    inherited = _inherited(found, labels)
+    return "\n".join(block[0] for block, label, near in zip(found, labels, inherited, strict=True) if (near if label is None else label))
 
 
 def _judge_without_stop_words(found: list, labels: list[bool | None]) -> None:
@@ -151,26 +149,31 @@ def _judge_without_stop_words(found: list, labels: list[bool | None]) -> None:
             labels[i] = True
 
 
-def _inherited(found: list, labels: list[bool | None], i: int) -> bool:
-    """Label of the nearest judged neighbour; in an article, of the nearest one inside it that isn't framed."""
-    article = found[i][3]
+def _inherited(found: list, labels: list[bool | None]) -> list[bool]:
+    """For each block the label of the nearest judged neighbour; in an article, of the nearest one inside it
+    that isn't framed.  One sweep finds the neighbours before all blocks, one those behind."""
+    def sweep(order: range) -> list[tuple[int, bool] | None]:
+        near: list[tuple[int, bool] | None] = [None] * len(found)
+        last: dict[int, int] = {}  # by article; 0 for the last judged block anywhere
+        for i in order:
+            _, _, framed, article = found[i]
+            if (at := last.get(article)) is not None:
+                near[i] = (-abs(at - i), labels[at])
+            if labels[i] is not None:
+                last[0] = i
+                if article and not framed:
+                    last[article] = i
+        return near
 
-    def nearest(step: int) -> tuple[int, bool] | None:
-        k = i + step
-        while 0 <= k < len(found):
-            if labels[k] is not None and (not article or found[k][3] == article and not found[k][2]):
-                return abs(k - i), labels[k]
-            k += step
-        return None
-
-    sides = [s for s in (nearest(-1), nearest(1)) if s]
-    if not sides:
-        return bool(article)
-    return max(sides, key=lambda s: (-s[0], s[1]))[1]
+    sides = zip(sweep(range(len(found))), sweep(range(len(found) - 1, -1, -1)), found, strict=True)
+    return [max(near)[1] if (near := [s for s in (before, behind) if s]) else bool(block[3]) for before, behind, block in sides]
 
 
 def extract(pages: DataFrame) -> DataFrame:
-    """page_id, url and text of every page; a null or empty page has an empty text."""
+    """page_id, url and text of every page; a null or empty page has an empty text.
+
+    Repeated pages are pages of their own, and an empty table gives an empty result.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches, "html"):

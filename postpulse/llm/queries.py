@@ -40,7 +40,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     embeddings = _table(spark, folder, "embeddings").filter(
         "embedding IS NOT NULL AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))"
     )
-    vectors = embeddings.select("vec_id", F.expr("transform(embedding, x -> cast(floor(64 * cast(x AS double)) AS int))").alias("values"))
+    vectors = embeddings.select("vec_id", F.expr("transform(embedding, x -> cast(floor(64 * cast(x AS double)) AS bigint))").alias("values"))
     asked = vectors.filter("vec_id % 20 = 0").withColumnRenamed("vec_id", "query_id")
     return top_k(vectors, asked, k=20)
 
@@ -78,7 +78,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     listed = F.coalesce("all", F.array().cast("array<struct<start:int,place:int,span:string>>"))
     base = F.filter(listed, lambda s: s["place"] <= 3)
     counts = {f"n_{k}": F.size(F.array_remove(F.transform(base, lambda s: s["place"] != F.lit(i)), True)).cast("long") for i, k in enumerate(("assign", "access", "hex"), 1)}
-    return docs.select("doc_id").join(found, "doc_id", "left").select(
+    return docs.select("doc_id").join(found.withColumnRenamed("doc_id", "found_in"), F.col("doc_id").eqNullSafe(F.col("found_in")), "left").select(
         "doc_id",
         *(c.alias(n) for n, c in counts.items()),
         F.sha2(F.array_join(F.transform(base, lambda s: s["span"]), ","), 256).alias("base_sha256"),

@@ -21,23 +21,28 @@ KINDS = {
     "token": r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])([A-Za-z0-9+/_=-]{20,}+)",
 }
 SHORTEST = 6  # characters of an assigned value
+PLAIN = "^([A-Z]?[a-z]{1,15}|[A-Z]{1,15})$"  # an assigned word of prose, as in "her secret: garden walls"
 
 
 def candidates(docs: DataFrame, repository: str = "source", owner: str = "source") -> DataFrame:
-    """Every match: doc_id, kind, start and end in code points, value, repository and owner."""
+    """Every match: doc_id, copy, kind, start and end in code points, value, repository and owner.
+
+    ``copy`` is a hash of the text, which tells apart different texts under one doc_id.  Equal rows
+    have their matches listed once.
+    """
     texts = docs.select("doc_id", F.col(repository).alias("repository"), F.col(owner).alias("owner"), "text").filter("text IS NOT NULL")
     matched = texts.withColumns({k: F.regexp_extract_all("text", F.lit(p), F.lit(0)) for k, p in KINDS.items()})
     matched = matched.filter(" OR ".join(f"size({k}) > 0" for k in KINDS))
     found = F.concat(*(_found(F.col("text"), k, p) for k, p in KINDS.items()))
+    rows = matched.withColumn("copy", F.xxhash64("text")).select("doc_id", "repository", "owner", "copy", F.inline(found)).filter("match IS NOT NULL").distinct()
     # The text before a match is known by its length; running totals turn lengths into positions.
-    before = Window.partitionBy("doc_id", "repository", "owner", "kind", "copy").orderBy("at")
-    rows = matched.withColumn("copy", F.xxhash64("text")).select("doc_id", "repository", "owner", "copy", F.inline(found)).filter("match IS NOT NULL")
+    before = Window.partitionBy("doc_id", "repository", "owner", "copy", "kind").orderBy("at")
     ends = F.sum(F.col("gap") + F.length("match")).over(before)
     return (
         rows.withColumn("end", ends.cast("int")).withColumn("start", F.col("end") - F.length("match"))
         .withColumn("value", F.when(F.col("kind") == "assign", F.regexp_extract("match", KINDS["assign"], 1)).otherwise(F.col("match")))
         .filter((F.col("kind") != "assign") | (F.length("value") >= SHORTEST))
-        .select("doc_id", "repository", "owner", "kind", "start", "end", "value")
+        .select("doc_id", "copy", "repository", "owner", "kind", "start", "end", "value")
     )
 
 
@@ -55,34 +60,48 @@ def _found(text: Column, kind: str, pattern: str) -> Column:
 def scan(docs: DataFrame, repository: str = "source", owner: str = "source", most: int = 3) -> DataFrame:
     """Candidates with ``live``: true if at most ``most`` repositories and owners have the value.
 
-    Kind ``token`` is reported only where it is live and overlaps no other span; the other kinds
-    always are.  Null texts have no candidates; a null repository or owner counts as none, so such a
-    value looks live.  Copies of a document under the same doc_id are reported once.
+    A word of prose after a colon is no live value.  Kind ``token`` is reported only where it is live and
+    overlaps no other span; the other kinds always are.  Null texts have no candidates; a null
+    repository or owner counts as none, so such a value looks live.  Equal rows are reported once, and
+    different texts under one doc_id, also a null one, each have their spans.  An empty table has none.
     """
     found = stored(candidates(docs, repository, owner).distinct(), "secret-candidates")
     owned = found.groupBy(F.xxhash64("value").alias("hash")).agg(
         F.countDistinct("repository").alias("repositories"), F.countDistinct("owner").alias("owners")
     )
     judged = found.withColumn("hash", F.xxhash64("value")).join(owned, "hash").withColumn(
-        "live", (F.col("repositories") <= most) & (F.col("owners") <= most)
+        "live", (F.col("repositories") <= most) & (F.col("owners") <= most) & ~((F.col("kind") == "assign") & F.col("value").rlike(PLAIN))
     )
     named = F.col("kind") != "token"
-    order = Window.partitionBy("doc_id").orderBy("start", "end")
+    order = Window.partitionBy("doc_id", "copy").orderBy("start", "end")
     covered = F.coalesce(F.max(F.when(named, F.col("end"))).over(order.rowsBetween(Window.unboundedPreceding, 0)), F.lit(-1))
     follows = F.coalesce(F.min(F.when(named, F.col("start"))).over(order.rowsBetween(0, Window.unboundedFollowing)), F.lit(2**31 - 1))
     alone = (covered <= F.col("start")) & (follows >= F.col("end"))
     return (
         judged.withColumn("alone", alone).filter(named | (F.col("alone") & F.col("live")))
-        .select("doc_id", "kind", "start", "end", "value", "repositories", "owners", "live")
+        .select("doc_id", "copy", "kind", "start", "end", "value", "repositories", "owners", "live").distinct()
     )
 
 
 def redact(docs: DataFrame, mark: str = "[SECRET]", **options) -> DataFrame:
-    """``docs`` with every live-looking value replaced by ``mark``; no row is dropped."""
-    live = scan(docs, **options).filter("live").groupBy("doc_id").agg(F.collect_set("value").alias("values"))
-    longest = F.array_sort("secrets.values", lambda a, b: F.length(b) - F.length(a))
-    any_of = F.concat(F.lit(r"\Q"), F.array_join(longest, r"\E|\Q"), F.lit(r"\E"))
-    redacted = F.regexp_replace("docs.text", any_of, F.lit(mark.replace("$", r"\$")))
-    text = F.when(F.col("secrets.values").isNull(), F.col("docs.text")).otherwise(redacted).alias("text")
-    joined = docs.alias("docs").join(live.alias("secrets"), F.col("docs.doc_id") == F.col("secrets.doc_id"), "left")
+    """``docs`` with ``mark`` in place of each live-looking value that was found; no row is dropped.
+
+    The same characters elsewhere in a text stay.
+    """
+    span = F.struct((F.col("end") - F.length("value")).alias("start"), "end")
+    live = scan(docs, **options).filter("live").groupBy("doc_id", "copy").agg(F.array_sort(F.collect_set(span)).alias("spans"))
+
+    whole, spans = F.col("docs.text"), F.col("secrets.spans")
+
+    def masked(done: Column, span: Column) -> Column:
+        """The text up to the end of a span; one that overlaps the span before adds no second mark."""
+        text = F.concat(done["text"], F.substr(whole, done["at"] + 1, span["start"] - done["at"]), F.lit(mark))
+        text = F.when(span["start"] >= done["at"], text).otherwise(done["text"])
+        return F.struct(text.alias("text"), F.greatest(done["at"], span["end"]).alias("at"))
+
+    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
+    rest = lambda done: F.concat(done["text"], F.substr(whole, done["at"] + 1, F.length(whole)))
+    text = F.when(spans.isNull(), whole).otherwise(F.aggregate(spans, start, masked, rest)).alias("text")
+    same = F.col("docs.doc_id").eqNullSafe(F.col("secrets.doc_id")) & (F.xxhash64("docs.text") == F.col("secrets.copy"))
+    joined = docs.alias("docs").join(live.alias("secrets"), same, "left")
     return joined.select(*(text if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns))

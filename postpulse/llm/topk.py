@@ -19,24 +19,28 @@ from pyspark.sql import functions as F
 from postpulse.llm.tables import stored
 
 BLOCK = 1 << 16  # rows of an index block
-QUERIES = 64  # queries that meet a block in one step
+QUERIES = 4096  # queries that meet a copy of a block at most
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """query_id, rank, vec_id and score: the ``k`` highest scores of each query.
 
-    ``vectors`` has vec_id and values (array of int), ``queries`` query_id and values.
+    ``vectors`` has vec_id and values (array of long), ``queries`` query_id and values.
     Ties go to the smaller vec_id; a query never meets the row of its own id.  Vectors of
     unequal length are padded with zeros.  Null values take no part.  A query gets fewer than
-    ``k`` rows if there are fewer candidates, and an empty table gives an empty result.
+    ``k`` rows if there are fewer candidates, and an empty table gives an empty result.  Equal
+    query rows count once, and different ones of one id each get their ranks; repeated vectors are
+    candidates of their own.  Scores must fit a long.
     """
-    vectors, queries = vectors.filter("values IS NOT NULL"), queries.filter("values IS NOT NULL")
+    vectors, queries = vectors.filter("values IS NOT NULL"), queries.select("query_id", "values").filter("values IS NOT NULL").distinct()
     blocks = -(-vectors.count() // BLOCK) or 1
-    groups = -(-queries.count() // QUERIES) or 1
+    # Queries go to the index: each block is copied only as often as its queries or idle cores ask for.
+    busy = 4 * vectors.sparkSession.sparkContext.defaultParallelism
+    groups = max(-(-queries.count() // QUERIES), -(-busy // blocks))
     index = stored(build_index(vectors, blocks), "bit-slices")
     asked = (
         queries.groupBy(F.pmod(F.xxhash64("query_id"), F.lit(groups)).alias("group"))
-        .agg(F.collect_list("query_id").alias("ids"), F.collect_list("values").alias("asked"))
+        .agg(F.collect_list(F.struct("query_id", "values")).alias("asked"))
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     )
 
@@ -44,15 +48,15 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         for b in batches:
             for row in range(b.num_rows):
                 block = _Block(*(b.column(c)[row].as_py() for c in ("vec_ids", "lows", "widths", "slices")))
-                ids = b.column("ids")[row].as_py()
-                for query, values in zip(ids, b.column("asked")[row].as_py(), strict=True):
-                    found, scores = block.best(np.array(values, dtype=np.int64), k, query)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), query)), pa.array(found), pa.array(scores)], ["query_id", "vec_id", "score"])
+                for asked in b.column("asked")[row].as_py():
+                    found, scores = block.best(np.array(asked["values"], dtype=np.int64), k, asked["query_id"])
+                    own = [pa.array(np.full(len(found), n, dtype=np.int64)) for n in (asked["query_id"], hash(tuple(asked["values"])))]
+                    yield pa.RecordBatch.from_arrays([*own, pa.array(found), pa.array(scores)], ["query_id", "asked", "vec_id", "score"])
 
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = Window.partitionBy("query_id", "asked").orderBy(F.desc("score"), "vec_id")
     return (
         asked.join(index, "block").repartition("block", "group")
-        .mapInArrow(run, "query_id long, vec_id long, score long")
+        .mapInArrow(run, "query_id long, asked long, vec_id long, score long")
         .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
     )
@@ -98,7 +102,7 @@ class _Block:
         """Bit slices, least significant first, of score minus the returned constant (never negative)."""
         query = np.resize(np.r_[query, np.zeros(max(0, len(self.lows) - len(query)), dtype=np.int64)], len(self.lows))
         constant = int(query @ self.lows)
-        columns: list[list[np.ndarray]] = [[] for _ in range(80)]
+        columns: list[list[np.ndarray]] = [[] for _ in range(140)]
         for q, plain, inverse in zip(query.tolist(), self.slices, self.complements, strict=True):
             if q < 0:  # -u equals the complement of u's bits, less the largest value
                 constant += q * ((1 << len(plain)) - 1)

@@ -1,6 +1,7 @@
 """Language identification, decontamination and page texts."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -106,12 +107,21 @@ TURKISH = "Nehir kıyısındaki ev çok eskiydi ve içinde yaşayan adamın deni
     ("<article><p>See the <a href=r>annual report</a>.</p><p>Short.</p></article>", "See the annual report.\nShort."),
     (f"<div><p>{CHINESE}</p><p><a href=a>{CHINESE}</a></p></div>", CHINESE),
     (f"<div><p>{TURKISH}</p><p>{TURKISH}</p></div>", f"{TURKISH}\n{TURKISH}"),
+    (f"<article><h1>Title</h1><p>{LONG}<svg class=icon /></p><p>{LONG}<svg viewBox='0 0 > 1'><path d='M0'/></svg></p></article>", f"Title\n{LONG}\n{LONG}"),
+    (f"<article><p title=\"5\" tall\">{LONG}</p><p data-a = 'x > y'>It's {LONG}</p></article>", f"{LONG}\nIt's {LONG}"),
+    (f"<article><p class=share-price>{LONG}</p><div class=share><p>{LONG}</p></div></article>", LONG),
     ("", ""),
 ])
 def test_main_text(html, text):
     assert main_text(html) == text
 
 
+def test_many_short_blocks_take_little_time():
+    start = time.process_time()
+    assert main_text("<article>" + "<p>Short.</p>" * 80_000 + "</article>").count("\n") == 79_999
+    assert time.process_time() - start < 20
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, None, None, 3), (1, "u", f"<p>{LONG}</p>", 4), (2, "v", "<p>", 5)], "page_id long, url string, html string, text int")
     assert sorted((r["page_id"], r["url"] or "", r["text"]) for r in extract(pages).collect()) == [(1, "", ""), (1, "u", LONG), (2, "v", "")]

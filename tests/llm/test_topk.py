@@ -27,3 +27,12 @@ def test_few_or_no_candidates(spark):
     asked = vectors.withColumnRenamed("vec_id", "query_id")
     assert {tuple(r) for r in topk.top_k(vectors, asked).collect()} == {(1, 1, 2, 3), (2, 1, 1, 3)}
     assert topk.top_k(vectors.limit(0), asked).collect() == []
+
+
+def test_large_values_and_repeated_rows(spark):
+    rows = [(1, [2**33, 1]), (2, [-(2**20), 5]), (3, [7, 2**25]), (3, [7, 2**25]), (4, [1, 1])]
+    vectors = spark.createDataFrame(rows, "vec_id long, values array<long>")
+    asked = spark.createDataFrame([rows[4], rows[4], rows[2]], "query_id long, values array<long>")
+    found = [tuple(r) for r in topk.top_k(vectors, asked, k=3).orderBy("query_id", "rank").collect()]
+    assert found == [(3, 1, 1, 7 * 2**33 + 2**25), (3, 2, 2, -7 * 2**20 + 5 * 2**25), (3, 3, 4, 7 + 2**25),
+                     (4, 1, 1, 2**33 + 1), (4, 2, 3, 7 + 2**25), (4, 3, 3, 7 + 2**25)]
