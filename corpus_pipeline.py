@@ -34,9 +34,12 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near-copies."""
+    """Keep the document with the smallest doc_id of each group of near-copies, and one of equal texts under one doc_id."""
     copies = near_duplicates(docs, words=4, reach=4).filter("doc_id != component_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.groupBy("doc_id").count().filter("count > 1").select("doc_id").alias("repeated")
+    kept, same = kept.alias("kept"), F.col("kept.doc_id").eqNullSafe(F.col("repeated.doc_id"))
+    return kept.join(repeated, same, "left_anti").unionByName(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
