@@ -99,9 +99,11 @@ def redact(docs: DataFrame, mark: str = "[SECRET]", **options) -> DataFrame:
         text = F.when(span["start"] >= done["at"], text).otherwise(done["text"])
         return F.struct(text.alias("text"), F.greatest(done["at"], span["end"]).alias("at"))
 
+    def finished(done: Column) -> Column:
+        return F.concat(done["text"], F.substr(whole, done["at"] + 1, F.length(whole)))
+
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-    rest = lambda done: F.concat(done["text"], F.substr(whole, done["at"] + 1, F.length(whole)))
-    text = F.when(spans.isNull(), whole).otherwise(F.aggregate(spans, start, masked, rest)).alias("text")
+    text = F.when(spans.isNull(), whole).otherwise(F.aggregate(spans, start, masked, finished)).alias("text")
     same = F.col("docs.doc_id").eqNullSafe(F.col("secrets.doc_id")) & (F.xxhash64("docs.text") == F.col("secrets.copy"))
     joined = docs.alias("docs").join(live.alias("secrets"), same, "left")
     return joined.select(*(text if c == "text" else F.col(f"docs.`{c}`") for c in docs.columns))
