@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse import session
-from postpulse.plans import audit, feeds, history, influence, ingest, network, sentiment
+from postpulse.plans import accounts, archive, audit, cells, corrections, feeds, history, influence, ingest, network, reach, sentiment
 
 BATCH_QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "post_rate": feeds.post_rate,
@@ -61,6 +61,11 @@ BATCH_QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "sentiment_counts_lexicon": sentiment.sentiment_counts_lexicon,
     "sentiment_model_train": sentiment.sentiment_model_train,
     "sentiment_counts_learned": sentiment.sentiment_counts_learned,
+    "posts_history": archive.posts_history,
+    "account_history": accounts.account_history,
+    "hashtag_corrections": corrections.hashtag_corrections,
+    "hashtag_reach": reach.hashtag_reach,
+    "map_cells": cells.map_cells,
     "wire_quarantine": ingest.wire_quarantine,
     "posts_json_roundtrip": ingest.posts_json_roundtrip,
 }
@@ -120,6 +125,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     trigger = {"availableNow": True} if args.available_now else {"processingTime": f"{args.trigger_seconds} seconds"}
     if args.command == "dashboard":
         replies = scorer = None
+        if args.word_list and not args.tables:
+            raise SystemExit("--word-list needs --tables with sentiment_lexicon.parquet")
         if args.word_list:
             scorer = lexicon_scorer(tables.read_sentiment_lexicon(spark, args.tables))
         elif args.replies:
