@@ -1,89 +1,86 @@
 """Context-tree weighting over the bytes of words.
 
 A word is coded byte by byte, each byte as eight binary decisions, and ends with a space; the
-empty word ends a text.  The contexts of a byte are the bytes before it in its word: none, the last
-one, two or three, and the whole beginning of the word.  Each context keeps a
-Krichevsky-Trofimov estimate at each binary decision.  Going from the shortest context to the longest, an
-estimate is mixed with what the shorter contexts say; its weight is the posterior
-probability that the context needs an estimate of its own, given the training counts.
+empty word ends a text.  The contexts of a byte are the bytes before it back to the space that
+precedes its word, at every length from none to ``DEPTH``.  Each context keeps a Krichevsky-Trofimov
+estimate at each binary decision.  Going from the shortest context to the longest, an estimate is
+mixed with what the shorter contexts say; its weight is the posterior probability that the context
+needs an estimate of its own, given the training counts.  A context that holds the same counts as the
+next shorter one adds nothing and is passed over.
+
+A context and the byte after it form one 64-bit key, the latest byte of the context first.  Contexts
+that end alike are therefore neighbours in the order of keys, at every length.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-DEPTHS = 4  # contexts that words share: none to three bytes
-# Chance given beforehand to a decision always going one way, in contexts that words share and in whole beginnings.
-SURE, SURE_OWN = 0.2, 0.9
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+DEPTH = 7  # bytes of the longest context; with the byte after it, they fill a key
+SHORT = 2  # contexts up to this length are few enough to be looked up in every task
+SHORTENED = ~np.uint64((1 << (64 - 8 * SHORT)) - 256)  # the bits of a key that such a context fills, and its byte
+# Chance given beforehand to a decision always going one way, after short contexts and after longer ones.
+SURE, SURE_LONG = 0.2, 0.9
 
 
 class Positions:
-    """Every byte to code in a list of words, with its contexts."""
+    """Every byte to code in a list of words, as a key with its context."""
 
     def __init__(self, words: list[bytes]) -> None:
-        text = np.frombuffer(b" " + b"".join(w + b" " for w in words), dtype=np.uint8)
-        lengths = np.array([len(w) + 1 for w in words], dtype=np.int64)
-        self.starts = np.cumsum(lengths) - lengths
-        self.lengths, self.byte = lengths, text[1:].astype(np.uint64)
-        at = np.arange(len(self.byte)) - np.repeat(self.starts, lengths)
-        before = text[:-1].astype(np.uint64)
-        #: Contexts by depth.  From three bytes on they are hashed to 16 bits, which bounds their tables.
-        self.shared, last = [np.zeros_like(before), before], before
-        for depth in range(2, DEPTHS):
-            earlier = np.r_[np.zeros(min(depth - 1, len(before)), dtype=np.uint64), before[: 1 - depth]]
-            last = last | np.where(at >= depth - 1, earlier << np.uint64(8 * (depth - 1)), np.uint64(0))
-            self.shared.append(last if depth == 2 else (last * _FACTOR) >> np.uint64(48))
-        self.last = last
-        powers = np.cumprod(np.full(int(lengths.max(initial=1)), _FACTOR, dtype=np.uint64))
-        sums = np.cumsum(before * powers[at])  # modulo 2^64
-        base = np.r_[np.uint64(0), sums][self.starts]
-        self.whole = np.where(at >= 3, (sums - np.repeat(base, lengths)) * _FACTOR, np.uint64(0))
-
-
-class Counts:
-    """Training counts of (context, byte) pairs, for sums over any binary decision."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        order = np.argsort(keys)
-        self.keys, self.sums = keys[order], np.r_[0.0, np.cumsum(counts[order], dtype=np.float64)]
-
-    def between(self, low: np.ndarray, width: int) -> np.ndarray:
-        ends = np.searchsorted(self.keys, low + np.uint64(width - 1), side="right")
-        return self.sums[ends] - self.sums[np.searchsorted(self.keys, low)]
-
-
-def pairs(context: np.ndarray, byte: np.ndarray) -> np.ndarray:
-    return (context << np.uint64(8)) | byte
-
-
-def refine(prior: np.ndarray, counts: Counts, keys: np.ndarray) -> np.ndarray:
-    """Probability of a one at each of the eight decisions of each pair, one context deeper than ``prior``."""
-    out = np.empty_like(prior)
-    total = counts.between(keys >> np.uint64(8) << np.uint64(8), 256)
-    for bit in range(8):
-        width = 128 >> bit
-        ones = counts.between((keys & ~np.uint64(2 * width - 1)) + np.uint64(width), width)
-        out[bit] = _weighted(prior[bit], total - ones, ones, SURE)
-        total = np.where(keys & np.uint64(width) > 0, ones, total - ones)
-    return out
-
-
-def log10_in_own_context(prior: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """log10 probability of each pair's byte, for sorted distinct pairs that hold all training counts of their contexts."""
-    if not len(keys):
-        return np.zeros(0)
-    out, sums = np.zeros(len(keys)), np.r_[0, np.cumsum(counts)]
-    for bit in range(8):
-        one = (keys >> np.uint64(7 - bit)) & np.uint64(1) > 0
-        node = keys >> np.uint64(8 - bit)
-        starts = np.flatnonzero(np.r_[True, node[1:] != node[:-1]])
-        sizes = np.diff(np.r_[starts, len(keys)])
-        total = sums[starts + sizes] - sums[starts]
-        ones = np.add.reduceat(counts * one, starts)
-        p = np.repeat(_weighted(prior[bit, starts], total - ones, ones, SURE_OWN), sizes)
-        out += np.log10(np.where(one, p, 1 - p))
-    return out
+        text = np.frombuffer(b" " + b"".join(w + b" " for w in words), dtype=np.uint8).astype(np.uint64)
+        self.lengths = np.array([len(w) + 1 for w in words], dtype=np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        at = np.arange(len(text) - 1) - np.repeat(self.starts, self.lengths)
+        self.keys = text[1:].copy()
+        for back in range(min(DEPTH, len(text) - 1)):
+            self.keys[back:] |= np.where(at[back:] >= back, text[: len(text) - 1 - back] << np.uint64(56 - 8 * back), np.uint64(0))
+
+
+class Ones:
+    """For sorted distinct keys, the probability of a one at each of the eight decisions of the byte."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, short: Ones | None = None) -> None:
+        """``counts`` are training counts, 0 for keys that are only asked about.
+
+        Without ``short`` the keys hold contexts up to ``SHORT`` bytes and their counts.  With it, they are
+        all keys of some contexts that are one byte longer, and ``short`` gives what the shorter ones say.
+        """
+        self.keys, self.counts = keys, counts
+        if short is None:
+            self.ones, self.total = np.full((8, len(keys)), 0.5), np.full(len(keys), np.inf)
+            depths = range(SHORT + 1)
+        else:
+            known = np.searchsorted(short.keys, keys & SHORTENED)
+            self.ones, self.total = short.ones[:, known], short.total[known]
+            depths = range(SHORT + 1, DEPTH + 1)
+        for depth in depths:
+            self._refine(depth)
+
+    def _refine(self, depth: int) -> None:
+        """Mix in the estimates of the contexts of ``depth`` bytes."""
+        context = self.keys >> np.uint64(64 - 8 * depth) if depth else np.zeros_like(self.keys)
+        group = np.cumsum(np.r_[False, context[1:] != context[:-1]][: len(context)])
+        total = np.bincount(group, self.counts)[group] if len(group) else self.total
+        rows = np.flatnonzero((total > 0) & (total < self.total))
+        self.total = total
+        if not len(rows):
+            return
+        pairs, first, where = np.unique(group[rows] << 8 | (self.keys[rows] & np.uint64(255)).astype(np.int64), return_index=True, return_inverse=True)
+        counts, first = np.bincount(where, self.counts[rows]), rows[first]
+        for bit in range(8):
+            node = pairs >> (8 - bit)
+            starts = np.flatnonzero(np.r_[True, node[1:] != node[:-1]])
+            ones = np.add.reduceat(counts * (pairs >> (7 - bit) & 1), starts)
+            mixed = _weighted(self.ones[bit, first[starts]], np.add.reduceat(counts, starts) - ones, ones, SURE if depth <= SHORT else SURE_LONG)
+            self.ones[bit, rows] = np.repeat(mixed, np.diff(np.r_[starts, len(pairs)]))[where]
+
+    def log10(self) -> np.ndarray:
+        """log10 probability of each key's byte after its context."""
+        out = np.zeros(len(self.keys))
+        for bit in range(8):
+            taken = (self.keys >> np.uint64(7 - bit)) & np.uint64(1) > 0
+            out += np.log10(np.where(taken, self.ones[bit], 1 - self.ones[bit]))
+        return out
 
 
 def _weighted(prior: np.ndarray, zeros: np.ndarray, ones: np.ndarray, sure: float) -> np.ndarray:
@@ -97,15 +94,6 @@ def _weighted(prior: np.ndarray, zeros: np.ndarray, ones: np.ndarray, sure: floa
     return out
 
 
-def log10_of_bytes(ones: np.ndarray, byte: np.ndarray) -> np.ndarray:
-    """log10 probability of each byte from the probabilities of a one at its eight decisions."""
-    out = np.zeros(len(byte))
-    for bit in range(8):
-        taken = (byte >> np.uint64(7 - bit)) & np.uint64(1) > 0
-        out += np.log10(np.where(taken, ones[bit], 1 - ones[bit]))
-    return out
-
-
 def _log_estimate(zeros: np.ndarray, ones: np.ndarray, sure: float) -> np.ndarray:
     """Log probability of a sequence with these counts: the Krichevsky-Trofimov estimate, mixed with
     the chance ``sure`` that all decisions go one way, either one."""
