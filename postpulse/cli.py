@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from postpulse import session
-from postpulse.plans import accounts, archive, audit, cells, corrections, feeds, history, influence, ingest, network, reach, sentiment
+from postpulse.plans import accounts, archive, audit, cells, coordination, corrections, feeds, history, influence, ingest, network, reach, sentiment
 
 BATCH_QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "post_rate": feeds.post_rate,
@@ -51,6 +51,7 @@ BATCH_QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "hashtag_sentiment": network.hashtag_sentiment,
     "related_hashtags": network.related_hashtags,
     "retweet_influence_rank": network.retweet_influence_rank,
+    "coordinated_accounts": coordination.coordinated_accounts,
     "invalid_posts_quarantine": audit.invalid_posts_quarantine,
     "record_key_audit": audit.record_key_audit,
     "late_rows_dropped": audit.late_rows_dropped,
