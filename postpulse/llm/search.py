@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.llm.tables import slices, stored
+from postpulse.llm.tables import slices
+from postpulse.session import stored
 
 # Letters and digits of ASCII and all bytes of other characters make words; only A to Z are lower-cased.
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()

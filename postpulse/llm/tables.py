@@ -1,24 +1,10 @@
-"""Helpers the corpus operators share: intermediate tables and batch access."""
+"""Helpers the corpus operators share: texts without nulls and batches of bounded size."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from postpulse import session
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared scratch folder and read back.
-
-    Cuts the lineage at a table that outlives lost executors, and keeps later steps from
-    repeating the work behind it.
-    """
-    path = session.scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def texts(batch: pa.RecordBatch, column: str = "text") -> list[str]:
