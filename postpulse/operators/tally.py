@@ -14,18 +14,13 @@ Plan, designed so that no group of raw rows is bounded only by the data size:
 1. Rows are reduced to panes of gcd(size, hop): per (author, root, pane) the counts
    o, r and the pane-local ``early`` (retweets before the pane's first original).  Rows
    are put in order only within slices of a few milliseconds, so a viral root is split by time.
-2. Per (author, root), over its pane rows only: the prefix sum of r before each pane
-   and whether the root ever mixes originals and retweets.
-3. Roots that never mix are additive: they are summed per (author, pane) before the
-   pane rows are expanded to the windows that contain them.
-4. Mixed roots are expanded per (author, root, pane) and reduced per window with
-   plain long aggregates.  With prefix(p) the retweets of the root before pane p,
-   prefix is non-decreasing in p, and so is prefix(p) + early(p) over the panes
-   holding an original; hence
-   e = min(prefix + early over panes with an original) - min(prefix),
-   and every per-window aggregate has a fixed-width buffer (hash aggregation,
-   no sort-based fallback).
-5. Both paths are summed per (window, author).
+2. What a root adds to its author's tally changes only at windows where one of its panes enters
+   or leaves.  With prefix(p) the retweets of the root before pane p, prefix(p) + early(p) is
+   non-decreasing over the panes holding an original; hence
+   e = (prefix + early) of the first such pane still in the window - retweets that have left it.
+3. The changes are summed per author and window end, then added up in order of time.  That gives
+   stretches of neighbouring windows with one tally (``windows.stretches``).  They become one row per
+   window last, without a shuffle.
 """
 
 from __future__ import annotations
@@ -35,6 +30,7 @@ from pyspark.sql import functions as F
 
 from postpulse import schema as S
 from postpulse.functions import time as tm
+from postpulse.operators import windows
 
 PROFILE_FIELDS = ["screen_name", "verified", "followers_count", "profile_image_url"]
 TOTAL_PANE_MS = 60_000
@@ -95,190 +91,101 @@ def _panes_by_slices(rows: DataFrame, pane: list[str], aggs: list[Column]) -> Da
     )
 
 
-def retweet_tally(
-    posts: DataFrame,
-    size="1 hour",
-    hop="30 seconds",
-    identity: str = "profile",
-    verified_only: bool = False,
-    ordered: bool = True,
-) -> DataFrame:
-    """(window_end, *author keys, nb_tweets, nb_rt[, nb_followers]) per window and author.
+def _panes(posts: DataFrame, pane_ms: int, identity: str, verified_only: bool, ordered: bool) -> DataFrame:
+    """o, r[, early, tweets_before][, last] per author, root and pane.
 
-    ``size=None`` tallies the whole input as one window (window_end is null).
-    ``identity='screen_name'`` identifies authors by name alone and adds
-    nb_followers, the follower count of the name's last row in the window.
+    ``tweets_before``, of panes with an original, counts the root's retweets before it in the whole history.
     """
     keys = identity_keys(identity)
-    by_name = identity == "screen_name"
-    whole = size is None
-    if whole:
-        size_ms = hop_ms = pane_ms = TOTAL_PANE_MS
-    else:
-        size_ms, hop_ms = tm.to_ms(size), tm.to_ms(hop)
-        pane_ms = tm.pane_size(size_ms, hop_ms)
-
     rows = credited_rows(posts, identity, verified_only)
     us = tm.epoch_us("event_time")
     rows = rows.withColumn("pane", tm.floor_to(tm.epoch_ms("event_time"), pane_ms)).withColumn(
         "_ord", F.struct(us.alias("us"), F.col("id"))
     )
-    orig = ~F.col("is_rt")
-    aggs = [F.count_if(orig).alias("o"), F.count_if(F.col("is_rt")).alias("r")]
-    if by_name:
+    aggs = [F.count_if(~F.col("is_rt")).alias("o"), F.count_if(F.col("is_rt")).alias("r")]
+    if identity == "screen_name":
         aggs.append(F.max(F.struct(us.alias("us"), F.col("id"), F.col("_followers").alias("f"))).alias("last"))
-    pane = [*keys, "root", "pane"]
-    panes = _panes_by_slices(rows, pane, aggs) if ordered else rows.groupBy(*pane).agg(*aggs)
-
-    per_root = Window.partitionBy(*keys, "root")
-    panes = panes.withColumn(
-        "mixed",
-        (F.max((F.col("o") > 0).cast("int")).over(per_root) + F.max((F.col("r") > 0).cast("int")).over(per_root))
-        == 2,
-    )
-    if ordered:
-        before = per_root.orderBy("pane").rowsBetween(Window.unboundedPreceding, -1)
-        panes = panes.withColumn("r_before", F.coalesce(F.sum("r").over(before), F.lit(0)))
-
-    def to_windows(frame: DataFrame, cols: list[str]) -> DataFrame:
-        if whole:
-            return frame.select(F.lit(None).cast("long").alias("window_end"), *cols)
-        ends = tm.window_ends_of_pane(F.col("pane"), size_ms, hop_ms)
-        return frame.select(F.explode(ends).alias("window_end"), *cols)
-
-    last_cols = ["last"] if by_name else []
-
-    # Additive roots: only originals (o tweets) or only retweets, which are all early (r tweets when
-    # ordered).  The same columns as for mixed roots let both branches share one scan.
-    simple_tweets = F.col("o") + F.col("early") if ordered else F.col("o")
-    simple = (
-        panes.where(~F.col("mixed"))
-        .groupBy(*keys, "pane")
-        .agg(F.sum(simple_tweets).alias("tweets"), *[F.max(c).alias(c) for c in last_cols])
-    )
-    simple_w = to_windows(simple, keys + ["pane", "tweets"] + last_cols).select(
-        "window_end", *keys, "tweets", F.lit(0).cast("long").alias("rts"), *last_cols
-    )
+    pane = ["root", *keys, "pane"]
+    if not ordered:
+        return rows.groupBy(*pane).agg(*aggs)
+    before = Window.partitionBy("root", *keys).orderBy("pane").rowsBetween(Window.unboundedPreceding, -1)
+    tweets_before = F.coalesce(F.sum("r").over(before), F.lit(0)) + F.col("early")
+    return _panes_by_slices(rows, pane, aggs).withColumn("tweets_before", F.when(F.col("o") > 0, tweets_before))
 
-    if not whole:
-        swept = mixed_root_windows(panes.where(F.col("mixed")), keys, size_ms, hop_ms, ordered, last_cols)
-        out_aggs = [F.sum("tweets").cast("long").alias("nb_tweets"), F.sum("rts").cast("long").alias("nb_rt")]
-        if by_name:
-            out_aggs.append(F.max("last").getField("f").alias("nb_followers"))
-        return simple_w.unionByName(swept).groupBy("window_end", *keys).agg(*out_aggs)
 
-    mixed_cols = keys + ["root", "pane", "o", "r"] + (["early", "r_before"] if ordered else []) + last_cols
-    mixed = to_windows(panes.where(F.col("mixed")), mixed_cols)
-    per_root_aggs = [F.sum("o").alias("o_w"), F.sum("r").alias("r_w")]
+def tally_stretches(
+    posts: DataFrame, size="1 hour", hop="30 seconds", identity: str = "profile", verified_only: bool = False, ordered: bool = True
+) -> DataFrame:
+    """The tally of ``retweet_tally``, with one row for neighbouring windows in which an author's is the same.
+
+    ``first_end`` and ``last_end`` are the ends of the first and the last of these windows.
+    """
+    keys, size_ms, hop_ms = identity_keys(identity), tm.to_ms(size), tm.to_ms(hop)
+    panes = _panes(posts, tm.pane_size(size_ms, hop_ms), identity, verified_only, ordered)
+    last = [c for c in panes.columns if c == "last"]
+    changes = _changes(panes, keys, size_ms, hop_ms, ordered, last)
+    found = windows.stretches(changes, keys, ["nb_tweets", "nb_rt"], "rows", hop_ms, last)
+    return found.withColumn("nb_followers", F.col("last.f")).drop("last") if last else found
+
+
+def _changes(panes: DataFrame, keys: list[str], size_ms: int, hop_ms: int, ordered: bool, last: list[str]) -> DataFrame:
+    """By how much each root changes its author's tally, at the window ends where a pane enters or leaves."""
+    enters = tm.first_window_end(F.col("pane"), size_ms, hop_ms)
+    leaves = tm.last_window_end(F.col("pane"), size_ms, hop_ms) + F.lit(hop_ms)
+    entering = {"window_end": enters, "o": F.col("o"), "r": F.col("r")} | {c: F.col(c) for c in last}
+    leaving = {"window_end": leaves, "o": -F.col("o"), "r": -F.col("r")} | {c: F.lit(None).cast(panes.schema[c].dataType) for c in last}
     if ordered:
-        per_root_aggs += [
-            F.min("r_before").alias("first_before"),
-            F.min(F.when(F.col("o") > 0, F.col("r_before") + F.col("early"))).alias("tweets_before_first"),
-        ]
-    per_root_aggs += [F.max(c).alias(c) for c in last_cols]
-    mixed_w = mixed.groupBy("window_end", *keys, "root").agg(*per_root_aggs)
+        entering |= {"left": F.lit(0).cast("long"), "tweets_before": F.lit(None).cast("long")}
+        leaving |= {"left": F.col("r"), "tweets_before": F.col("tweets_before")}
+    both = F.array(*(F.struct(*(value.alias(name) for name, value in event.items())) for event in (entering, leaving)))
+    events = panes.where(enters < leaves).select("root", *keys, F.inline(both))
+
+    # Events of one window end count together.  The root comes first, because numbers sort faster than names.
+    root = Window.partitionBy("root", *keys)
+    in_time = root.orderBy("window_end")
+    upto = in_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    originals, retweets = F.sum("o").over(upto), F.sum("r").over(upto)
+    early = []
     if ordered:
-        e_w = F.when(F.col("tweets_before_first").isNull(), F.col("r_w")).otherwise(
-            F.col("tweets_before_first") - F.col("first_before")
-        )
-        tweets = F.col("o_w") + e_w
-    else:
-        tweets = F.col("o_w")
-    mixed_w = mixed_w.select(
-        "window_end",
-        *keys,
-        tweets.alias("tweets"),
-        F.when(F.col("o_w") > 0, F.col("r_w")).otherwise(F.lit(0)).cast("long").alias("rts"),
-        *last_cols,
-    )
-
-    out_aggs = [F.sum("tweets").cast("long").alias("nb_tweets"), F.sum("rts").cast("long").alias("nb_rt")]
-    if by_name:
-        out_aggs.append(F.max("last").getField("f").alias("nb_followers"))
-    return simple_w.unionByName(mixed_w).groupBy("window_end", *keys).agg(*out_aggs)
+        later = root.orderBy(F.desc("window_end")).rangeBetween(Window.unboundedPreceding, -1)
+        events = events.withColumn("_first", F.min("tweets_before").over(later))
+        early = [(F.col("_first") - F.sum("left").over(upto)).alias("early")]
+    held = events.select("root", *keys, "window_end", (F.col("o") + F.col("r")).alias("rows"), *last, originals.alias("o"), retweets.alias("r"), *early)
+    present = F.col("o") > 0
+    tweets = F.when(present, F.col("o") + F.col("early")).otherwise(F.col("r")) if ordered else F.col("o")
+    held = held.withColumn("nb_tweets", tweets).withColumn("nb_rt", F.when(present, F.col("r")).otherwise(0))
+    change = [(F.col(c) - F.lag(c, 1, 0).over(in_time)).alias(c) for c in ("nb_tweets", "nb_rt")]
+    return held.select(*keys, "window_end", "rows", *last, *change)
 
 
-def mixed_root_windows(
-    mixed: DataFrame, keys: list[str], size_ms: int, hop_ms: int, ordered: bool, last_cols: list[str]
+def retweet_tally(
+    posts: DataFrame,
+    size="1 hour",
+    hop="30 seconds",
+    identity: str = "profile",
+    verified_only: bool = False,
+    ordered: bool = True,
 ) -> DataFrame:
-    """(window_end, *keys, tweets, rts[, last]) per window and mixed root, each window built once.
-
-    Input: one row per (author, root, pane) with o, r (and early, r_before when
-    ordered).  Windows of a root are owned by their first pane of the root: pane i
-    emits the window ends from its first window up to its last one, skipping those
-    that already hold the root's previous pane.  Each pane also emits one *enter*
-    event at its first window end carrying the root's running totals through it.
-    Ordered by window end within the root, the running maximum of those totals is
-    the total through the window's last pane; minus the totals before the owning
-    pane it is the window's o and r.  The retweets before the window's first
-    original are those of the window's panes before the first pane with an original
-    plus that pane's ``early``: a forward-looking minimum over the pane rows finds it.
-
-    So a root that lives in k panes emits (number of its windows + k) rows instead of
-    k times the windows per pane, and both window functions run on the partitioning
-    (author, root) of the pane rows, so this path adds no shuffle of its own.
-    """
-    by_pane = Window.partitionBy(*keys, "root").orderBy("pane")
-    before = by_pane.rowsBetween(Window.unboundedPreceding, -1)
-    after = by_pane.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    first_end = tm.first_window_end(F.col("pane"), size_ms, hop_ms)
-    last_end = tm.last_window_end(F.col("pane"), size_ms, hop_ms)
-    frame = mixed.withColumn("o_before", F.coalesce(F.sum("o").over(before), F.lit(0)))
-    if not ordered:
-        frame = frame.withColumn("r_before", F.coalesce(F.sum("r").over(before), F.lit(0)))
-    frame = frame.withColumn("_prev_last", F.lag(last_end).over(by_pane))
-    carried = ["o_before", "r_before"]
-    if ordered:
-        first_orig = F.struct(F.col("pane").alias("p"), (F.col("r_before") + F.col("early")).alias("v"))
-        frame = frame.withColumn("_next_orig", F.min(F.when(F.col("o") > 0, first_orig)).over(after))
-        carried.append("_next_orig")
+    """(window_end, *author keys, nb_tweets, nb_rt[, nb_followers]) per window and author.
 
-    own_from = F.greatest(first_end, F.coalesce(F.col("_prev_last") + F.lit(hop_ms), first_end))
-    owned = F.when(own_from <= last_end, F.sequence(own_from, last_end, F.lit(hop_ms))).otherwise(
-        F.array().cast("array<bigint>")
-    )
-    last_types = {c: frame.schema[c].dataType for c in last_cols}
-    enter = F.struct(
-        first_end.alias("e"),
-        F.lit(True).alias("enter"),
-        (F.col("o_before") + F.col("o")).alias("o_cum"),
-        (F.col("r_before") + F.col("r")).alias("r_cum"),
-        *[F.col(c).alias(c) for c in last_cols],
-    )
+    ``size=None`` tallies the whole input as one window (window_end is null).
+    ``identity='screen_name'`` identifies authors by name alone and adds
+    nb_followers, the follower count of the name's last row in the window.
+    """
+    if size is not None:
+        return windows.each_window(tally_stretches(posts, size, hop, identity, verified_only, ordered), tm.to_ms(hop))
 
-    def own(e):
-        return F.struct(
-            e.alias("e"),
-            F.lit(False).alias("enter"),
-            F.lit(None).cast("bigint").alias("o_cum"),
-            F.lit(None).cast("bigint").alias("r_cum"),
-            *[F.lit(None).cast(last_types[c]).alias(c) for c in last_cols],
-        )
-
-    events = frame.select(
-        *keys, "root", *carried, F.explode(F.concat(F.array(enter), F.transform(owned, own))).alias("ev")
-    ).select(*keys, "root", *carried, "ev.*")
-
-    upto = Window.partitionBy(*keys, "root").orderBy("e").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    o_w = F.max("o_cum").over(upto) - F.col("o_before")
-    r_w = F.max("r_cum").over(upto) - F.col("r_before")
-    swept = events.select(
-        "e", "enter", *keys, *carried, o_w.alias("o_w"), r_w.alias("r_w"),
-        *[F.max(c).over(upto).alias(c) for c in last_cols],
-    ).where(~F.col("enter"))
-    if ordered:
-        nxt = F.col("_next_orig")
-        in_window = nxt.isNotNull() & (tm.first_window_end(nxt.getField("p"), size_ms, hop_ms) <= F.col("e"))
-        tweets = F.col("o_w") + F.when(in_window, nxt.getField("v") - F.col("r_before")).otherwise(F.col("r_w"))
-    else:
-        tweets = F.col("o_w")
-    return swept.select(
-        F.col("e").alias("window_end"),
-        *keys,
-        tweets.cast("long").alias("tweets"),
-        F.when(F.col("o_w") > 0, F.col("r_w")).otherwise(F.lit(0)).cast("long").alias("rts"),
-        *last_cols,
+    keys = identity_keys(identity)
+    panes = _panes(posts, TOTAL_PANE_MS, identity, verified_only, ordered)
+    last = [F.max(c).alias(c) for c in panes.columns if c == "last"]
+    first = [F.min("tweets_before").alias("early")] if ordered else []
+    roots = panes.groupBy("root", *keys).agg(F.sum("o").alias("o"), F.sum("r").alias("r"), *first, *last)
+    tweets = F.col("o") + F.coalesce("early", "r") if ordered else F.col("o")
+    tallied = roots.groupBy(*keys).agg(
+        F.sum(tweets).alias("nb_tweets"), F.sum(F.when(F.col("o") > 0, F.col("r")).otherwise(0)).alias("nb_rt"), *last
     )
+    followers = [F.col("last.f").alias("nb_followers")] if last else []
+    return tallied.select(F.lit(None).cast("long").alias("window_end"), *keys, "nb_tweets", "nb_rt", *followers)
 
 
 def tally_of_panes(panes: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 hand-traced cases."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from postpulse import schema as S
 from postpulse.operators import tally
 from postpulse.plans import influence, sql
+from postpulse.sources import tables
 from tests.helpers import assert_same_rows, duck
 
 SCORE_COLS = ["indice_influence", "rt_moyen"]
@@ -105,3 +107,11 @@ def test_a_viral_post_keeps_its_order_across_slices(spark):
     rows = [_post(100 + ms, ms, 1) for ms in range(600)] + [_post(1, 250)]
     assert _tally(spark, rows)["alice"] == (251, 600)
     assert _tally(spark, rows, ordered=False)["alice"] == (1, 600)
+
+
+@pytest.mark.parametrize("ordered", [True])
+def test_nothing_is_shuffled_once_per_window(spark, sf001, ordered):
+    rows = influence.retweet_tally_rows(tables.read_posts(spark, sf001), ordered=ordered)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    steps = re.findall(r"Exchange|Generate explode", plan)
+    assert steps[:2] == ["Generate explode", "Exchange"]  # the last step stands first
