@@ -109,7 +109,7 @@ def test_a_viral_post_keeps_its_order_across_slices(spark):
     assert _tally(spark, rows, ordered=False)["alice"] == (1, 600)
 
 
-@pytest.mark.parametrize("ordered", [True])
+@pytest.mark.parametrize("ordered", [True, False])
 def test_nothing_is_shuffled_once_per_window(spark, sf001, ordered):
     rows = influence.retweet_tally_rows(tables.read_posts(spark, sf001), ordered=ordered)
     plan = rows._jdf.queryExecution().executedPlan().toString()
