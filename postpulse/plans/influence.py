@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions import scores
-from postpulse.operators import ranking, tally
+from postpulse.functions import time as tm
+from postpulse.operators import ranking, tally, windows
 from postpulse.sources import tables
 
 INFLUENCE_WINDOW, INFLUENCE_HOP, INFLUENCE_TOP = "1 hour", "30 seconds", 30
 
+BLOCKS_PER_WINDOW = 10  # windows that start within a tenth of their length are ranked with one common bar
+
 LEADERBOARD_COLUMNS = ["screen_name", "nb_followers", "nb_tweets", "nb_rt", "indice_influence", "rt_moyen"]
 
 
@@ -34,9 +37,16 @@ def leaderboard_order() -> list:
     ]
 
 
-def _cut(scored: DataFrame, n: int, group: list[str]) -> DataFrame:
-    ranked = ranking.top_n(scored, group, leaderboard_order(), n)
-    return ranked.select(*group, F.col("rank").cast("int").alias("rank"), *LEADERBOARD_COLUMNS)
+def _board(ranked: DataFrame) -> DataFrame:
+    return ranked.select("window_end", F.col("rank").cast("int").alias("rank"), *LEADERBOARD_COLUMNS)
+
+
+def _cut_stretches(scored: DataFrame, n: int, size, hop) -> DataFrame:
+    """Leaderboards per window, from scores that hold for stretches of windows."""
+    hop_ms = tm.to_ms(hop)
+    block_ms = hop_ms * max(1, tm.to_ms(size) // hop_ms // BLOCKS_PER_WINDOW)
+    place = F.struct((F.lit(0.0) - F.col("indice_influence")).alias("index"), "screen_name", "nb_followers", "nb_tweets", "nb_rt")
+    return _board(ranking.top_n_of_stretches(scored, leaderboard_order(), place, n, hop_ms, block_ms))
 
 
 def retweet_tally_rows(posts: DataFrame, size=INFLUENCE_WINDOW, hop=INFLUENCE_HOP, ordered=True) -> DataFrame:
@@ -47,30 +57,27 @@ def retweet_tally_rows(posts: DataFrame, size=INFLUENCE_WINDOW, hop=INFLUENCE_HO
 
 def influence_scores_rows(posts: DataFrame, size=INFLUENCE_WINDOW, hop=INFLUENCE_HOP, ordered=True) -> DataFrame:
     """Scores of every verified original author profile per window, before the cut."""
-    return _profile_scores(tally.retweet_tally(posts, size, hop, identity="profile", verified_only=True, ordered=ordered))
-
-
-def _profile_scores(tallied: DataFrame) -> DataFrame:
-    return _scored(tallied, "followers_count").select(
-        "window_end", "screen_name", "profile_image_url", *LEADERBOARD_COLUMNS[1:]
-    )
+    scored = _scored(tally.tally_stretches(posts, size, hop, verified_only=True, ordered=ordered), "followers_count")
+    return windows.each_window(scored, tm.to_ms(hop)).select("window_end", "screen_name", "profile_image_url", *LEADERBOARD_COLUMNS[1:])
 
 
 def influential_users_of_panes(panes: DataFrame, n=INFLUENCE_TOP) -> DataFrame:
     """Leaderboards of closed windows, from the pane counts that a stream emits for them."""
-    return _cut(_profile_scores(tally.tally_of_panes(panes)), n, ["window_end"])
+    ranked = ranking.top_n(_scored(tally.tally_of_panes(panes), "followers_count"), ["window_end"], leaderboard_order(), n)
+    return _board(ranked)
 
 
 def influential_users_rows(posts: DataFrame, size=INFLUENCE_WINDOW, hop=INFLUENCE_HOP,
                            n=INFLUENCE_TOP, ordered=True) -> DataFrame:
-    return _cut(influence_scores_rows(posts, size, hop, ordered), n, ["window_end"])
+    t = tally.tally_stretches(posts, size, hop, verified_only=True, ordered=ordered)
+    return _cut_stretches(_scored(t, "followers_count"), n, size, hop)
 
 
 def influence_by_screen_name_rows(posts: DataFrame, size=INFLUENCE_WINDOW, hop=INFLUENCE_HOP,
                                   n=INFLUENCE_TOP) -> DataFrame:
     """Leaderboard with authors identified by screen name; followers of the last row."""
-    t = tally.retweet_tally(posts, size, hop, identity="screen_name", verified_only=True, ordered=True)
-    return _cut(_scored(t, "nb_followers"), n, ["window_end"])
+    t = tally.tally_stretches(posts, size, hop, identity="screen_name", verified_only=True)
+    return _cut_stretches(_scored(t, "nb_followers"), n, size, hop)
 
 
 def influence_leaderboard_total_rows(posts: DataFrame, n=INFLUENCE_TOP) -> DataFrame:

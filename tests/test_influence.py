@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postpulse import schema as S
-from postpulse.operators import tally
+from postpulse.operators import ranking, tally
 from postpulse.plans import influence, sql
 from postpulse.sources import tables
 from tests.helpers import assert_same_rows, duck
@@ -115,3 +115,12 @@ def test_nothing_is_shuffled_once_per_window(spark, sf001, ordered):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     steps = re.findall(r"Exchange|Generate explode", plan)
     assert steps[:2] == ["Generate explode", "Exchange"]  # the last step stands first
+
+
+@pytest.mark.parametrize("size,hop", [("1 hour", "30 seconds"), ("50 seconds", "20 seconds"), ("1 minute", "1 minute"), ("10 seconds", "25 seconds")])
+def test_leaderboards_rank_all_scores(spark, sf001, size, hop):
+    posts = tables.read_posts(spark, sf001)
+    scores = influence.influence_scores_rows(posts, size, hop)
+    ranked = ranking.top_n(scores, ["window_end"], influence.leaderboard_order(), 5).drop("profile_image_url")
+    found = influence.influential_users_rows(posts, size, hop, 5)
+    assert_same_rows(found.toPandas(), ranked.select(found.columns).toPandas())
