@@ -117,10 +117,13 @@ def test_nothing_is_shuffled_once_per_window(spark, sf001, ordered):
     assert steps[:2] == ["Generate explode", "Exchange"]  # the last step stands first
 
 
-@pytest.mark.parametrize("size,hop", [("1 hour", "30 seconds"), ("50 seconds", "20 seconds"), ("1 minute", "1 minute"), ("10 seconds", "25 seconds")])
-def test_leaderboards_rank_all_scores(spark, sf001, size, hop):
+@pytest.mark.parametrize("size,hop,ordered", [
+    ("1 hour", "30 seconds", True), ("1 hour", "30 seconds", False), ("50 seconds", "20 seconds", True),
+    ("1 minute", "1 minute", True), ("10 seconds", "25 seconds", True),
+])
+def test_leaderboards_rank_all_scores(spark, sf001, size, hop, ordered):
     posts = tables.read_posts(spark, sf001)
-    scores = influence.influence_scores_rows(posts, size, hop)
+    scores = influence.influence_scores_rows(posts, size, hop, ordered)
     ranked = ranking.top_n(scores, ["window_end"], influence.leaderboard_order(), 5).drop("profile_image_url")
-    found = influence.influential_users_rows(posts, size, hop, 5)
+    found = influence.influential_users_rows(posts, size, hop, 5, ordered)
     assert_same_rows(found.toPandas(), ranked.select(found.columns).toPandas())
