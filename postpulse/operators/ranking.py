@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from postpulse.functions import time as tm
 from postpulse.operators import windows
 
+BLOCKS_PER_WINDOW = 10  # windows that start within a tenth of their length are ranked with one common bar
+
 
 def top_n(
     df: DataFrame,
@@ -28,13 +30,14 @@ def top_n(
 
 
 def top_n_of_stretches(
-    found: DataFrame, order: list[Column], place: Column, n: int, hop_ms: int, block_ms: int
+    found: DataFrame, order: list[Column], place: Column, n: int, size_ms: int, hop_ms: int
 ) -> DataFrame:
     """The first ``n`` rows of each window, from rows that hold for all windows from first_end to last_end.
 
     Only rows that can be among the first are ranked window by window.  Within a block of windows, the
     others come after ``n`` rows that hold in the whole block.  ``place`` is ``order`` as one ascending column.
     """
+    block_ms = hop_ms * max(1, size_ms // hop_ms // BLOCKS_PER_WINDOW)
     block = F.explode(F.sequence(tm.floor_to(F.col("first_end"), block_ms), tm.floor_to(F.col("last_end"), block_ms), F.lit(block_ms)))
     parts = found.withColumn("_place", place).withColumn("_block", block)
     first = F.col("_block") + F.pmod("first_end", F.lit(hop_ms))

@@ -123,15 +123,14 @@ def tally_stretches(
     keys, size_ms, hop_ms = identity_keys(identity), tm.to_ms(size), tm.to_ms(hop)
     panes = _panes(posts, tm.pane_size(size_ms, hop_ms), identity, verified_only, ordered)
     last = [c for c in panes.columns if c == "last"]
-    changes = _changes(panes, keys, size_ms, hop_ms, ordered, last)
+    enters, leaves = tm.first_window_end(F.col("pane"), size_ms, hop_ms), tm.last_window_end(F.col("pane"), size_ms, hop_ms) + F.lit(hop_ms)
+    changes = _changes(panes, keys, enters, leaves, ordered, last)
     found = windows.stretches(changes, keys, ["nb_tweets", "nb_rt"], "rows", hop_ms, last)
     return found.withColumn("nb_followers", F.col("last.f")).drop("last") if last else found
 
 
-def _changes(panes: DataFrame, keys: list[str], size_ms: int, hop_ms: int, ordered: bool, last: list[str]) -> DataFrame:
+def _changes(panes: DataFrame, keys: list[str], enters: Column, leaves: Column, ordered: bool, last: list[str]) -> DataFrame:
     """By how much each root changes its author's tally, at the window ends where a pane enters or leaves."""
-    enters = tm.first_window_end(F.col("pane"), size_ms, hop_ms)
-    leaves = tm.last_window_end(F.col("pane"), size_ms, hop_ms) + F.lit(hop_ms)
     entering = {"window_end": enters, "o": F.col("o"), "r": F.col("r")} | {c: F.col(c) for c in last}
     leaving = {"window_end": leaves, "o": -F.col("o"), "r": -F.col("r")} | {c: F.lit(None).cast(panes.schema[c].dataType) for c in last}
     if ordered:
@@ -188,20 +187,15 @@ def retweet_tally(
     return tallied.select(F.lit(None).cast("long").alias("window_end"), *keys, "nb_tweets", "nb_rt", *followers)
 
 
-def tally_of_panes(panes: DataFrame) -> DataFrame:
-    """The ordered tally per window and author profile, from the pane counts of closed windows.
+def tally_of_panes(panes: DataFrame, hop_ms: int) -> DataFrame:
+    """The ordered tally of ``tally_stretches`` per author profile, from the pane counts of closed windows.
 
-    ``panes`` has window_end, author (a profile as JSON), root, pane, o, r and early, as
-    ``streaming.open_posts`` emits them, and is read once.
+    ``panes`` has first_end, last_end, author (a profile as JSON), root, pane, o, r and early, as
+    ``streaming.open_posts`` emits them.
     """
-    root = ["window_end", "author", "root"]
-    first_pane = F.min(F.when(F.col("o") > 0, F.col("pane"))).over(Window.partitionBy(*root))
-    roots = (
-        panes.withColumn("early", F.when(F.col("pane") > first_pane, 0).otherwise(F.col("early")))
-        .groupBy(*root).agg(*(F.sum(c).alias(c) for c in ("o", "r", "early")))
-    )
-    tallied = roots.groupBy("window_end", "author").agg(
-        F.sum(F.col("o") + F.col("early")).alias("nb_tweets"),
-        F.sum(F.when(F.col("o") > 0, F.col("r")).otherwise(0)).alias("nb_rt"),
-    )
-    return tallied.select("window_end", F.from_json("author", S.USER).alias("a"), "nb_tweets", "nb_rt").select("window_end", "a.*", "nb_tweets", "nb_rt")
+    before = Window.partitionBy("root", "author").orderBy("pane").rowsBetween(Window.unboundedPreceding, -1)
+    tweets_before = F.coalesce(F.sum("r").over(before), F.lit(0)) + F.col("early")
+    panes = panes.withColumn("tweets_before", F.when(F.col("o") > 0, tweets_before))
+    changes = _changes(panes, ["author"], F.col("first_end"), F.col("last_end") + F.lit(hop_ms), True, [])
+    found = windows.stretches(changes, ["author"], ["nb_tweets", "nb_rt"], "rows", hop_ms)
+    return found.withColumn("a", F.from_json("author", S.USER)).select("first_end", "last_end", "a.*", "nb_tweets", "nb_rt")

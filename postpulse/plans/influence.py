@@ -16,8 +16,6 @@ from postpulse.sources import tables
 
 INFLUENCE_WINDOW, INFLUENCE_HOP, INFLUENCE_TOP = "1 hour", "30 seconds", 30
 
-BLOCKS_PER_WINDOW = 10  # windows that start within a tenth of their length are ranked with one common bar
-
 LEADERBOARD_COLUMNS = ["screen_name", "nb_followers", "nb_tweets", "nb_rt", "indice_influence", "rt_moyen"]
 
 
@@ -43,10 +41,8 @@ def _board(ranked: DataFrame) -> DataFrame:
 
 def _cut_stretches(scored: DataFrame, n: int, size, hop) -> DataFrame:
     """Leaderboards per window, from scores that hold for stretches of windows."""
-    hop_ms = tm.to_ms(hop)
-    block_ms = hop_ms * max(1, tm.to_ms(size) // hop_ms // BLOCKS_PER_WINDOW)
     place = F.struct((F.lit(0.0) - F.col("indice_influence")).alias("index"), "screen_name", "nb_followers", "nb_tweets", "nb_rt")
-    return _board(ranking.top_n_of_stretches(scored, leaderboard_order(), place, n, hop_ms, block_ms))
+    return _board(ranking.top_n_of_stretches(scored, leaderboard_order(), place, n, tm.to_ms(size), tm.to_ms(hop)))
 
 
 def retweet_tally_rows(posts: DataFrame, size=INFLUENCE_WINDOW, hop=INFLUENCE_HOP, ordered=True) -> DataFrame:
@@ -63,8 +59,8 @@ def influence_scores_rows(posts: DataFrame, size=INFLUENCE_WINDOW, hop=INFLUENCE
 
 def influential_users_of_panes(panes: DataFrame, n=INFLUENCE_TOP) -> DataFrame:
     """Leaderboards of closed windows, from the pane counts that a stream emits for them."""
-    ranked = ranking.top_n(_scored(tally.tally_of_panes(panes), "followers_count"), ["window_end"], leaderboard_order(), n)
-    return _board(ranked)
+    scored = _scored(tally.tally_of_panes(panes, tm.to_ms(INFLUENCE_HOP)), "followers_count")
+    return _cut_stretches(scored, n, INFLUENCE_WINDOW, INFLUENCE_HOP)
 
 
 def influential_users_rows(posts: DataFrame, size=INFLUENCE_WINDOW, hop=INFLUENCE_HOP,

@@ -3,9 +3,9 @@ posts DataFrame that is either a batch over history or a watermarked stream.
 
 Batch forms reuse the plans in ``postpulse.plans``; stream forms use window()
 aggregations in append mode, so each window is published once, when the watermark
-(event time minus the feed's grace) passes its end.  Feeds that rank entities keep only
-counts in their state (``closed``).  All counts of a window leave it in one micro-batch,
-which is ranked by the batch plan (``rank``).
+(event time minus the feed's grace) passes its end.  Feeds that rank entities keep panes
+in their state, not windows (``closed``).  All panes of a window leave it in the micro-batch that closes
+the window, and are ranked there (``rank``).
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from postpulse.plans import influence as inf
 from postpulse.plans import sentiment as sp
 from postpulse.session import stored
 from postpulse.streaming.handover import Handover
-from postpulse.streaming import gauge, live_replies, messages as M, open_posts
+from postpulse.streaming import gauge, live_replies, messages as M, open_counts, open_posts
 
 REPLY_DELAY = "5 seconds"  # how late a scorer's reply may arrive in the stream of replies
 
@@ -95,14 +95,17 @@ def _ranked(label: str, query: str, grace_ms: int, typed, closed, rank, publish,
     )
 
 
-def _top_feed(label: str, query: str, grace_ms: int, entity: str, counts, size, n: int) -> RankedFeed:
-    def rank(counted: DataFrame) -> DataFrame:
-        return bf.top_of_counts(counted, entity, n)
+def _top_feed(label: str, query: str, grace_ms: int, entity: str, typed, rows, size, hop, n: int) -> RankedFeed:
+    def closed(posts: DataFrame) -> DataFrame:
+        return open_counts.closed_counts(rows(posts), entity, size, hop)
+
+    def rank(panes: DataFrame) -> DataFrame:
+        return bf.top_of_panes(panes, entity, size, hop, n)
 
     def publish(rows: DataFrame) -> DataFrame:
         return M.top_messages(M.ranked_to_arrays(rows, [entity, "count"]), label, tm.to_ms(size))
 
-    return _ranked(label, query, grace_ms, lambda posts: rank(counts(posts)), counts, rank, publish, size)
+    return _ranked(label, query, grace_ms, typed, closed, rank, publish, size)
 
 
 def _influence_feed() -> RankedFeed:
@@ -160,9 +163,9 @@ FEEDS: dict[str, Feed] = {
     for f in [
         Feed(M.TWEET_COUNT, "post_rate", 0, rate_typed, rate_messages),
         Feed(M.TWEET_COUNT_GAUGE, "rate_gauge", 0, gauge_typed, gauge_messages, reach_ms=tm.to_ms(bf.GAUGE_WINDOW)),
-        _top_feed(M.HASHTAG_COUNT, "top_hashtags", 100, "hashtag", bf.windowed_hashtag_counts_rows, bf.HASHTAG_WINDOW, bf.HASHTAG_TOP),
-        _top_feed(M.USER_COUNT, "top_users", 100, "user_name", bf.windowed_user_counts_rows, bf.USER_WINDOW, bf.USER_TOP),
-        _top_feed(M.LANGUAGE_COUNT, "top_languages", 500, "lang", bf.windowed_language_counts_rows, bf.LANG_WINDOW, bf.LANG_TOP),
+        _top_feed(M.HASHTAG_COUNT, "top_hashtags", 100, "hashtag", bf.top_hashtags_rows, bf.hashtag_rows, bf.HASHTAG_WINDOW, bf.HASHTAG_HOP, bf.HASHTAG_TOP),
+        _top_feed(M.USER_COUNT, "top_users", 100, "user_name", bf.top_users_rows, bf.user_rows, bf.USER_WINDOW, bf.USER_HOP, bf.USER_TOP),
+        _top_feed(M.LANGUAGE_COUNT, "top_languages", 500, "lang", bf.top_languages_rows, bf.language_rows, bf.LANG_WINDOW, bf.LANG_HOP, bf.LANG_TOP),
         _influence_feed(),
         Feed(M.SENTIMENT_ANALYSIS, "sentiment_counts", 500, sentiment_typed, sentiment_messages, needs_replies=True),
         Feed(M.TWEET_LOCATION, "geo_posts", 0, location_typed, location_messages),

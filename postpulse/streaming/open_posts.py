@@ -3,8 +3,8 @@
 Sliding windows overlap: a one-hour window that starts every 30 seconds shares its posts with 119
 others.  Here a post is stored once, not once per window.  Posts lie in buckets, dealt by root and
 pane, so that a viral post's retweets spread over all buckets.  A timer wakes a bucket when a window
-ends.  The bucket then counts the posts of each closed window pane by pane and forgets posts
-that no open window needs.  A late post joins the others and counts in every window still open.
+ends.  The bucket then counts the posts of closed windows pane by pane, each pane once for all of them,
+and forgets posts that no open window needs.  A late post joins the others and counts in every window still open.
 """
 
 from __future__ import annotations
@@ -16,35 +16,20 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from postpulse.functions import time as tm
 from postpulse.operators import tally
+from postpulse.streaming.open_panes import pane_keeper
 
 POST = "author string, root long, us long, id long, is_rt boolean"
-PANES = "window_end long, author string, root long, pane long, o long, r long, early long"
+PANES = "first_end long, last_end long, author string, root long, pane long, o long, r long, early long"
 
 
 def pane_counter(size_ms: int, hop_ms: int) -> StatefulProcessor:
-    """A processor that emits, for each closed window, the counts of its panes per author and root.
-
-    The class is built inside this function so that it is shipped to the Python workers by value.
-    """
+    """A processor that emits the counts per author and root of each pane in the windows that close."""
     pane_ms = tm.pane_size(size_ms, hop_ms)
 
-    class PaneCounter(StatefulProcessor):
+    class PaneCounter(pane_keeper(size_ms, hop_ms)):
         def init(self, handle: StatefulProcessorHandle) -> None:
-            self.handle = handle
+            super().init(handle)
             self.posts = handle.getListState("posts", POST)
-            self.due = handle.getValueState("due", "at long")
-
-        def wake(self, first_pane: int, watermark: int) -> None:
-            """Set the timer to the first window end after the watermark that concerns a pane from ``first_pane`` on."""
-            first_end = -(-(first_pane + pane_ms - size_ms) // hop_ms) * hop_ms + size_ms
-            at = max(first_end, watermark // hop_ms * hop_ms + hop_ms)
-            if self.due.exists():
-                before = int(self.due.get()[0])
-                if before <= at:
-                    return
-                self.handle.deleteTimer(before)
-            self.handle.registerTimer(at)
-            self.due.update((at,))
 
         def handleInputRows(self, key, rows, timerValues):
             first = None
@@ -57,11 +42,10 @@ def pane_counter(size_ms: int, hop_ms: int) -> StatefulProcessor:
             yield pd.DataFrame()
 
         def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-            watermark, due = timerValues.getCurrentWatermarkInMs(), int(self.due.get()[0])
-            self.due.clear()
+            watermark, due = self.woken(timerValues)
             posts = pd.DataFrame(list(self.posts.get()), columns=["author", "root", "us", "id", "is_rt"])
             posts["pane"] = posts["us"] // 1000 // pane_ms * pane_ms
-            needed = posts["pane"] // hop_ms * hop_ms + size_ms > watermark
+            needed = self.needed(posts["pane"], watermark)
             if needed.any():
                 if 2 * needed.sum() < len(posts):  # rewritten rarely, so each post is written about twice
                     kept = posts.loc[needed, ["author", "root", "us", "id", "is_rt"]]
@@ -76,21 +60,13 @@ def pane_counter(size_ms: int, hop_ms: int) -> StatefulProcessor:
             posts["r"] = 1 - posts["o"]
             posts["early"] = posts["r"].where(posts.groupby(pane)["o"].cumsum() == 0, 0)
             counts = posts.groupby(pane, as_index=False)[["o", "r", "early"]].sum()
-            first = (-(-(counts["pane"] + pane_ms - size_ms) // hop_ms) * hop_ms + size_ms).clip(lower=due)
-            last = (counts["pane"] // hop_ms * hop_ms + size_ms).clip(upper=watermark // hop_ms * hop_ms)
-            times = ((last - first) // hop_ms + 1).clip(lower=0)
-            out = counts.loc[counts.index.repeat(times)]
-            out = out.assign(window_end=first.loc[out.index] + out.groupby(level=0).cumcount() * hop_ms)
-            yield out[["window_end", *pane, "o", "r", "early"]]
-
-        def close(self) -> None:
-            pass
+            yield self.closed(counts, due, watermark)[["first_end", "last_end", *pane, "o", "r", "early"]]
 
     return PaneCounter()
 
 
 def closed_panes(posts: DataFrame, size="1 hour", hop="30 seconds", verified_only: bool = False, buckets: int = 64) -> DataFrame:
-    """The pane counts of every closed window, ready for ``tally.tally_of_panes``.
+    """The pane counts of the windows that close, ready for ``tally.tally_of_panes``.
 
     ``posts`` is a watermarked stream.  ``buckets`` spreads the state; it must stay the same for a
     checkpoint, so choose some times the cores that the feed will ever have.

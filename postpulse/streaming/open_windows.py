@@ -12,19 +12,29 @@ from pyspark.sql import functions as F
 
 from postpulse import session as ps
 from postpulse.functions import time as tm
+from postpulse.operators import windows
+from postpulse.plans import feeds as bf
 from postpulse.sources import stream
 from postpulse.streaming import messages as M
 from postpulse.streaming import runner
 
-COUNTING_FEEDS = {M.HASHTAG_COUNT: "hashtag", M.USER_COUNT: "user_name", M.LANGUAGE_COUNT: "lang"}
+COUNTING_FEEDS = {
+    M.HASHTAG_COUNT: (bf.HASHTAG_WINDOW, bf.HASHTAG_HOP), M.USER_COUNT: (bf.USER_WINDOW, bf.USER_HOP), M.LANGUAGE_COUNT: (bf.LANG_WINDOW, bf.LANG_HOP),
+}
 
 
 def read_open_windows(spark: SparkSession, checkpoint_root: str, labels: list[str] | None = None) -> DataFrame:
     """(feed, window_end, name, count) of the hashtag, user and language feeds started with this checkpoint folder."""
     def counts(label: str) -> DataFrame:
-        state = spark.read.format("statestore").load(f"{checkpoint_root}/{label}")
-        window, name = (F.col("key").getField(f.name) for f in state.schema["key"].dataType.fields)
-        return state.select(F.lit(label).alias("feed"), tm.epoch_ms(window.getField("end")).alias("window_end"), name.alias("name"), F.col("value.count").alias("count"))
+        size_ms, hop_ms = map(tm.to_ms, COUNTING_FEEDS[label])
+        counted, due = (spark.read.format("statestore").option("stateVarName", v).load(f"{checkpoint_root}/{label}") for v in ("counts", "due"))
+        held = counted.select("key", F.inline(F.arrays_zip("list_element.pane", "list_element.name", "list_element.count")))
+        # A bucket has published the windows before the one that it waits for.
+        first = F.greatest(tm.first_window_end(F.col("pane"), size_ms, hop_ms), F.col("value.at"))
+        panes = held.join(due.select("key", "value"), "key").select(
+            first.alias("first_end"), tm.last_window_end(F.col("pane"), size_ms, hop_ms).alias("last_end"), "name", "count")
+        found = windows.each_window(windows.count_stretches(panes, ["name"], "count", hop_ms), hop_ms)
+        return found.select(F.lit(label).alias("feed"), "window_end", "name", "count")
 
     return reduce(DataFrame.unionByName, map(counts, labels or COUNTING_FEEDS))
 

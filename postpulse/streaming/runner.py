@@ -45,7 +45,14 @@ def _start(feed: Feed, posts: DataFrame, as_messages: bool, name: str, checkpoin
         return _writer(_for_sink(rows, sink), name, checkpoint, trigger, sink, options).start()
 
     def write(closed: DataFrame, batch: int) -> None:
-        ranked = feed.rank(closed)
+        closed.persist()  # the ranking reads it twice
+        try:
+            ranked = feed.rank(closed)
+            publish(handover.published(ranked) if handover else ranked, batch)
+        finally:
+            closed.unpersist()
+
+    def publish(ranked: DataFrame, batch: int) -> None:
         rows = _for_sink(feed.publish(ranked) if as_messages else ranked, sink)
         if sink == "kafka":
             rows.write.format(sink).options(**options).save()
@@ -53,8 +60,7 @@ def _start(feed: Feed, posts: DataFrame, as_messages: bool, name: str, checkpoin
             (rows.withColumn(BATCH, F.lit(batch)).write.format(sink).partitionBy(BATCH).mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").options(**options).save())
 
-    closed = handover.published(feed.closed(live)) if handover else feed.closed(live)
-    counted = closed.writeStream.queryName(name).outputMode("append")
+    counted = feed.closed(live).writeStream.queryName(name).outputMode("append")
     return counted.option("checkpointLocation", checkpoint).trigger(**trigger).foreachBatch(write).start()
 
 

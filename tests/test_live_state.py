@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postpulse import schema as S
 from postpulse.operators import tally
 from postpulse.sources import stream, tables
-from postpulse.streaming import live_replies, runner
+from postpulse.streaming import gauge, live_replies, open_posts, runner
 from tests.test_streaming import BASE_MS, END_OF_INPUT, T0, _row, _write_batches
 
 
@@ -45,3 +45,32 @@ def test_influence_feed_stores_each_post_once(spark, sf0001):
     runner.await_all(runner.start_dashboard(live, f"{base}/m", f"{base}/c", ["influencial-users"], trigger={"availableNow": True}))
     state = spark.read.format("statestore").option("stateVarName", "posts").load(f"{base}/c/influencial-users")
     assert state.count() == tally.credited_rows(recent, "profile", verified_only=True).count() > 0
+
+
+def test_counting_feed_stores_each_pane_once(spark):
+    base = tempfile.mkdtemp(prefix="open-counts-", dir="/tmp")
+    _write_batches(spark, f"{base}/posts", [[_row(1, 1000), _row(2, 1500), _row(3, 11_000)], [_row(4, 12_000)]])
+    live = stream.read_posts_stream(spark, f"{base}/posts", max_files_per_trigger=1, file_glob="*.parquet")
+    runner.await_all(runner.start_dashboard(live, f"{base}/m", f"{base}/c", ["language-count"], trigger={"availableNow": True}))
+    state = spark.read.format("statestore").option("stateVarName", "counts").load(f"{base}/c/language-count")
+    held = state.select(F.inline(F.arrays_zip("list_element.pane", "list_element.name", "list_element.count")))
+    # Each post lies in 60 windows; the state holds one entry per pane, language and micro-batch.
+    assert held.count() == 2
+    assert held.agg(F.sum("count")).first()[0] == 4
+
+
+def test_influence_feed_emits_a_pane_once_for_all_windows_that_close_together(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="closed-panes-", dir="/tmp")
+    posts = tables.read_posts(spark, sf0001)
+    posts.coalesce(1).write.parquet(f"{base}/posts")
+    end = posts.agg(F.max("event_time")).first()[0] + dt.timedelta(days=1)
+    _write_batches(spark, f"{base}/posts", [[_row(90, end)], [_row(91, end)]])
+    live = stream.read_posts_stream(spark, f"{base}/posts", max_files_per_trigger=1, file_glob="*.parquet").withWatermark("event_time", "1 second")
+    gauge.use_rocksdb(spark)
+    panes = open_posts.closed_panes(live, verified_only=True)
+    panes.writeStream.option("checkpointLocation", f"{base}/c").trigger(availableNow=True).start(f"{base}/out", "parquet").awaitTermination()
+    found = spark.read.parquet(f"{base}/out")
+    # The windows close in two micro-batches, the last ones at the end of the input.
+    assert found.groupBy("author", "root", "pane").count().where("count > 2").isEmpty()
+    counted = found.agg(F.sum((F.col("o") + F.col("r")) * ((F.col("last_end") - F.col("first_end")) / 30_000 + 1))).first()[0]
+    assert counted == 120 * tally.credited_rows(posts, "profile", verified_only=True).count() > 0
