@@ -32,6 +32,15 @@ def test_every_pair_that_meets_often_enough_is_found(spark, least):
     assert found
 
 
+def test_retweeting_a_post_over_and_over_counts_once_a_minute(spark):
+    # Made-up retweets: two accounts retweet three posts every second for two minutes, a third one 60 s later.
+    rows = [(who, post, (start + s) * 1_000_000) for who, start in (("a", 0), ("b", 0), ("c", 179)) for post in range(3) for s in range(120)]
+    retweets = spark.createDataFrame(rows, "account string, original long, at long")
+    assert coordination._visits(retweets, 60_000_000).where("account != 'c'").count() == 2 * 3 * 2
+    assert sorted(map(tuple, coordination.coordinated_pairs(retweets).collect())) == [("a", "b", 3), ("a", "c", 3), ("b", "c", 3)]
+    assert [tuple(r) for r in coordination.coordinated_pairs(retweets, near_seconds=59).collect()] == [("a", "b", 3)]
+
+
 def test_no_retweets_give_no_groups(spark, sf0001):
     assert coordination.coordinated_accounts_rows(tables.read_posts(spark, sf0001).where("false")).isEmpty()
 
