@@ -20,9 +20,11 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 def use_rocksdb(spark: SparkSession) -> None:
     """Keep the state of new queries in RocksDB: large window state stays off the JVM heap, and stateful
-    processors require it."""
+    processors require it.  Its files take disk only as they fill: each feed has a store per partition, and
+    reserving space for all of them takes far more than small states need."""
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB_PROVIDER:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
 
 
 def running_peak_processor() -> StatefulProcessor:

@@ -74,3 +74,9 @@ def test_influence_feed_emits_a_pane_once_for_all_windows_that_close_together(sp
     assert found.groupBy("author", "root", "pane").count().where("count > 2").isEmpty()
     counted = found.agg(F.sum((F.col("o") + F.col("r")) * ((F.col("last_end") - F.col("first_end")) / 30_000 + 1))).first()[0]
     assert counted == 120 * tally.credited_rows(posts, "profile", verified_only=True).count() > 0
+
+
+def test_state_stores_reserve_no_disk(spark):
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "true")
+    gauge.use_rocksdb(spark)
+    assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.allowFAllocate") == "false"
