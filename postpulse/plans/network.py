@@ -66,16 +66,18 @@ def retweet_influence_rank_rows(posts: DataFrame, damping: float = DAMPING, tole
     to every account, so influence is proportional to the solution without it: each account starts
     with 1 and passes ``damping`` of what arrives on to those it retweets.  Each round passes on only
     what arrived in the round before, and is written so that a lost executor repeats one round.
+    Nothing arrives at accounts that only retweet others, so they and their links leave after the first round.
     """
     links = stored(retweet_links(posts), "retweet-links")
     given = links.groupBy("retweeter").agg(F.sum("weight").alias("given"))
-    shares = links.join(given, "retweeter").select(
+    shares = stored(links.join(given, "retweeter").select(
         "retweeter", "author", (F.lit(damping) * F.col("weight") / F.col("given")).alias("share")
-    )
-    shares = stored(shares, "retweet-shares")
-    ends = links.select(F.explode(F.array("retweeter", "author")).alias("screen_name"))
-    one = F.lit(1.0)
-    state = stored(ends.distinct().select("screen_name", one.alias("influence"), one.alias("arrived")), "influence")
+    ), "retweet-shares")
+    first = shares.groupBy(F.col("author").alias("screen_name")).agg(F.sum("share").alias("arrived"))
+    state = stored(first.select("screen_name", (1 + F.col("arrived")).alias("influence"), "arrived"), "influence")
+    retweeted = state.select("screen_name")
+    only_retweet = links.select(F.col("retweeter").alias("screen_name")).distinct().join(retweeted, "screen_name", "left_anti")
+    shares = stored(shares.join(retweeted, F.col("retweeter") == F.col("screen_name"), "left_semi"), "retweet-shares")
     while not state.where(F.col("arrived") > tolerance * F.col("influence")).isEmpty():
         sent = state.where("arrived > 0").join(shares, F.col("screen_name") == F.col("retweeter")).select(
             F.col("author").alias("screen_name"), (F.col("arrived") * F.col("share")).alias("arrived")
@@ -84,6 +86,7 @@ def retweet_influence_rank_rows(posts: DataFrame, damping: float = DAMPING, tole
         before = state.select("screen_name", "influence", F.lit(0.0).alias("arrived"))
         state = stored(before.unionByName(arrivals).groupBy("screen_name").agg(
             F.sum("influence").alias("influence"), F.sum("arrived").alias("arrived")), "influence")
+    state = stored(state.select("screen_name", "influence").unionByName(only_retweet.withColumn("influence", F.lit(1.0))), "influence")
     retweeters = links.groupBy(F.col("author").alias("screen_name")).agg(F.count(F.lit(1)).alias("retweeters"))
     total = state.agg(F.sum("influence")).first()[0]
     return state.join(retweeters, "screen_name", "left").select(

@@ -42,3 +42,22 @@ def test_influence_solves_the_network(spark, request, folder):
 def test_no_retweets_give_no_accounts(spark, sf0001):
     nothing = tables.read_posts(spark, sf0001).where("false")
     assert network.retweet_influence_rank_rows(nothing).isEmpty()
+
+
+def test_accounts_that_only_retweet_leave_after_the_first_round(spark, monkeypatch):
+    # Made-up accounts: a and b retweet each other, the others only retweet a.
+    links = [("a", "b", 1), ("b", "a", 1), *((f"fan{i}", "a", 1) for i in range(5))]
+    monkeypatch.setattr(network, "retweet_links", lambda posts: spark.createDataFrame(posts, "retweeter string, author string, weight long"))
+    sizes, store = [], network.stored
+
+    def stored(df, name):
+        kept = store(df, name)
+        if name == "influence":
+            sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(network, "stored", stored)
+    got = {r.screen_name: r.influence for r in network.retweet_influence_rank_rows(links).collect()}
+    assert len(sizes) > 3 and set(sizes[:-1]) == {2} and sizes[-1] == 7
+    a, b = np.linalg.solve([[1, -0.85], [-0.85, 1]], [1 + 5 * 0.85, 1])
+    assert np.allclose([got["a"], got["b"], got["fan0"]], np.array([a, b, 1]) / (a + b + 5), rtol=1e-4)
